@@ -33,6 +33,11 @@ from pyspark.sql import functions as F
 ROWS_PER_BLOCK = 1 << 20
 MAX_BLOCKS = 1 << 16
 
+# Session settings that override the defaults above (for example to test many
+# small blocks, or to size blocks for a cluster's executors).
+ROWS_PER_BLOCK_CONF = "spark.tidemark.rowsPerBlock"
+MAX_BLOCKS_CONF = "spark.tidemark.maxBlocks"
+
 BLOCK = "_block"
 
 
@@ -48,13 +53,16 @@ class Blocks:
 
 
 def plan_blocks(
-    df: DataFrame, order_col: str = "seq", rows_per_block: int = ROWS_PER_BLOCK, max_blocks: int = MAX_BLOCKS
+    df: DataFrame, order_col: str = "seq", rows_per_block: int | None = None, max_blocks: int | None = None
 ) -> Blocks:
     """Plan blocks of ``order_col`` from one small aggregate over ``df``.
 
     Pass the cheapest frame that spans the same values (for example the raw
     feed's ``seq`` column rather than parsed, deduplicated records).
     """
+    conf = df.sparkSession.conf
+    rows_per_block = rows_per_block or int(conf.get(ROWS_PER_BLOCK_CONF, str(ROWS_PER_BLOCK)))
+    max_blocks = max_blocks or int(conf.get(MAX_BLOCKS_CONF, str(MAX_BLOCKS)))
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
         return Blocks(0, 1)

@@ -54,3 +54,13 @@ def reject_reason_sql(feed: str) -> str:
         f"CASE WHEN rtrim(line, ' ') = '' THEN 0 ELSE len(string_split(rtrim(line, ' '), ' ')) END AS n "
         f"FROM {feed} WHERE line IS NULL OR line <> '')) WHERE reason IS NOT NULL"
     )
+
+
+def pmod_sql(x: str, m: int) -> str:
+    """Non-negative remainder, so windows round toward minus infinity."""
+    return f"((({x}) % {m}) + {m}) % {m}"
+
+
+def trunc_div_sql(total: str, count: str) -> str:
+    """Integer division truncated toward zero, stated on non-negative operands."""
+    return f"(CASE WHEN {total} >= 0 THEN {total} // {count} ELSE -((-{total}) // {count}) END)"
