@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def distinct_keys(df: DataFrame, key: str, alias: str) -> DataFrame:
     """The distinct non-null values of ``key``, named ``alias``."""
-    return df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(alias)).agg()
+    return df.where(F.col(key).isNotNull()).select(F.col(key).alias(alias)).distinct()
 
 
 def inner_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -81,9 +81,8 @@ def same_window_left_join(
     column must be named ``'r_' + window_col``."""
     rw = "r_" + window_col
     pairs = left.join(right, (left[left_key] == right[right_key]) & (left[window_col] == right[rw]), "inner")
-    keys = right.where(F.col(right_key).isNotNull()).groupBy(
-        F.col(right_key).alias("_rk"), F.col(rw).alias("_rw")
-    ).agg()
+    keys = right.where(F.col(right_key).isNotNull()).select(F.col(right_key).alias("_rk"), F.col(rw).alias("_rw"))
+    keys = keys.distinct()
     unmatched = left.join(keys, (left[left_key] == keys["_rk"]) & (left[window_col] == keys["_rw"]), "left_anti")
     for field in right.schema.fields:
         unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
