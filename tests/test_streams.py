@@ -14,6 +14,8 @@ from tidemark.plans import streams as S
 from tidemark.plans import windows as W
 from tidemark.sources.feeds import feed_path, read_feed
 from tidemark.streaming import jobs
+from tidemark.streaming.exact import run_exact_window_job
+from tidemark.streaming.windows import SLIDING_SUM, TUMBLING_SUM, WINDOW_MEMBERS
 
 CASES = [
     ("running_sum", S.running_sum, K.running_sum),
@@ -40,6 +42,8 @@ def split_feed(spark, source_dir, feed, parts):
     """Copy a feed into a new folder as ``parts`` files in arrival order."""
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     lines = read_feed(spark, feed_path(source_dir, feed))
+    if parts == 1:
+        return folder, [lines]
     bounds = lines.approxQuantile("seq", [i / parts for i in range(1, parts)], 0.0)
     edges = [None, *bounds, None]
     files = []
@@ -88,3 +92,53 @@ def test_sessions_flush_at_end_of_input(spark):
     expected = W.arrival_sessions(spark, source)
     assert partial.count() < expected.count()
     same(full.select(*expected.columns), expected)
+
+
+def test_event_sessions_in_one_batch_equal_the_table(spark):
+    """With the whole feed in one batch nothing is behind the watermark except rows
+    at or before the epoch (the watermark before the first batch), so the
+    flushed sessions equal the table's over the remaining rows."""
+    path = data_dir("sf0.001")
+    got = S.event_sessions(spark, path)
+    from tidemark.operators import windows as ops
+    from tidemark.functions.time import to_timestamp
+
+    rows = W.feed_records(spark, path, "order_lines").where(F.col("ts_ms") > 0)
+    expected = ops.session_sum(rows, ["a"], "ts_ms", "b", 5000).select(
+        "a",
+        to_timestamp(F.col("session_start_ms")).alias("session_start"),
+        to_timestamp(F.col("session_end_ms")).alias("session_end"),
+        "total",
+    )
+    same(got, expected)
+
+
+def test_window_left_join_stream_in_one_batch_equals_the_table(spark):
+    path = data_dir("sf0.001")
+    got = S.window_left_join(spark, path)
+    expected = J.window_left_join(spark, path)
+    positive = F.col("window_start") > F.timestamp_millis(F.lit(0))
+    same(got.where(positive), expected.where(positive))
+
+
+
+
+
+EXACT = [
+    ("tumbling", "order_lines", TUMBLING_SUM, W.tumbling_sum_on_time),
+    ("sliding", "order_lines", SLIDING_SUM, W.sliding_sum_on_time),
+    ("members", "timed_event_lines", WINDOW_MEMBERS, W.window_members),
+]
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+@pytest.mark.parametrize("name,feed,rule,table", EXACT, ids=[e[0] for e in EXACT])
+def test_exact_window_streams_equal_tables_for_any_batching(spark, name, feed, rule, table, parts):
+    source = data_dir("odd")
+    folder, pieces = split_feed(spark, source, feed, parts)
+    job_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, piece in enumerate(pieces):
+        piece.coalesce(1).write.mode("append").parquet(folder)
+        result = run_exact_window_job(spark, folder, job_dir, rule, end_of_input=i == len(pieces) - 1)
+    expected = table(spark, source)
+    same(result.select(*expected.columns), expected)

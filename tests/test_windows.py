@@ -40,3 +40,14 @@ def test_many_small_blocks_give_the_same_result(spark, name, job, sql):
         assert_same(job(spark, path), duck(path), sql)
     finally:
         spark.conf.unset("spark.tidemark.rowsPerBlock")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [(P.tumbling_sum_on_time, P.TUMBLING_SUM_ON_TIME_SQL), (P.sliding_sum_on_time, P.SLIDING_SUM_ON_TIME_SQL)],
+    ids=["tumbling_sum_on_time", "sliding_sum_on_time"],
+)
+def test_on_time_window_sums_match_sql(spark, folder, job, sql):
+    path = data_dir(folder)
+    assert assert_same(job(spark, path), duck(path), sql) > 0

@@ -32,9 +32,16 @@ def audit(
     delay_ms: int = 0,
     floor_ms: int | None = None,
     window_ms: int = WINDOW_MS,
+    seed_ms: int | None = None,
 ) -> DataFrame:
-    """Add ``watermark``, ``window_end`` (epoch ms) and ``is_late`` to every row."""
+    """Add ``watermark``, ``window_end`` (epoch ms) and ``is_late`` to every row.
+
+    ``seed_ms`` is the largest time of rows that came before this frame (an
+    earlier micro-batch, say); it counts as seen by every row.
+    """
     seen = prefix_max_before(df, [], ["seq"], ts_col, "_seen", blocks)
+    if seed_ms is not None:
+        seen = seen.withColumn("_seen", F.greatest(F.col("_seen"), F.lit(seed_ms)))
     if floor_ms is not None:
         seen = seen.withColumn("_seen", F.greatest(F.coalesce(F.col("_seen"), F.lit(floor_ms)), F.lit(floor_ms)))
     end = window_end(F.col(ts_col), window_ms)

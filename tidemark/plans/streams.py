@@ -66,3 +66,35 @@ def window_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, persons, salaries, stable_dir(spark, "window_left_join", persons, salaries)
     )
     return out.select("person_seq", "salary_seq", "pid", "window_start", "person_salary", "salary_salary")
+
+
+def _exact(spark: SparkSession, data_dir: str, feed_name: str, job: str, rule) -> DataFrame:
+    from tidemark.streaming.exact import run_exact_window_job
+
+    feed = feed_path(data_dir, feed_name)
+    return run_exact_window_job(spark, feed, stable_dir(spark, job, feed), rule)
+
+
+def tumbling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of b per a and 5 s window of the order stream, late rows (ascending
+    watermark) dropped, each window emitted once when it closes, open ones at
+    the end of input."""
+    from tidemark.streaming.windows import TUMBLING_SUM
+
+    return _exact(spark, data_dir, "order_lines", "tumbling_sum", TUMBLING_SUM)
+
+
+def sliding_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of b per a over 5 s windows every 2 s of the order stream; a row is
+    dropped only from windows already closed when it arrived."""
+    from tidemark.streaming.windows import SLIDING_SUM
+
+    return _exact(spark, data_dir, "order_lines", "sliding_sum", SLIDING_SUM)
+
+
+def window_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of each id's 5 s window of the timed event stream, late rows
+    (2 s of tolerated disorder) dropped, emitted as windows close."""
+    from tidemark.streaming.windows import WINDOW_MEMBERS
+
+    return _exact(spark, data_dir, "timed_event_lines", "window_members", WINDOW_MEMBERS)

@@ -293,3 +293,44 @@ SELECT key, min(arrival_ts) AS session_start, max(arrival_ts) + INTERVAL 5 SECON
        CAST(sum(amount) AS BIGINT) AS total
 FROM g GROUP BY key, sid
 """
+
+
+# ---- table forms of the streaming window sums -----------------------------------------
+
+
+def tumbling_sum_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of b per a and 5 s window, rows late under the ascending watermark dropped."""
+    orders = feed_records(spark, data_dir, "order_lines")
+    kept, _ = lateness.split_late(lateness.audit(orders, feed_blocks(spark, data_dir, "order_lines"), delay_ms=1))
+    return windows.window_sum(windows.tumbling(kept, "ts_ms", WINDOW_MS), ["a"], "b")
+
+
+TUMBLING_SUM_ON_TIME_SQL = f"""
+SELECT a, {duck_timestamp('ws')} AS window_start, {duck_timestamp('ws + 5000')} AS window_end,
+       CAST(sum(b) AS BIGINT) AS total
+FROM (SELECT o.a, o.b, o.ts_ms - {pmod_sql('o.ts_ms', 5000)} AS ws
+      FROM ({ORDERS_SQL}) o JOIN ({LATENESS_ASCENDING_SQL}) l ON o.seq = l.seq WHERE NOT l.is_late)
+GROUP BY a, ws
+"""
+
+
+def sliding_sum_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of b per a over sliding windows, each row counted only in its windows
+    that end after the largest earlier time."""
+    orders = feed_records(spark, data_dir, "order_lines")
+    audited = lateness.audit(orders, feed_blocks(spark, data_dir, "order_lines"), delay_ms=0)
+    rows = windows.sliding(audited, "ts_ms", WINDOW_MS, SLIDE_MS)
+    rows = rows.where(F.col("watermark").isNull() | (F.col("window_end_ms") > F.col("watermark")))
+    return windows.window_sum(rows, ["a"], "b")
+
+
+SLIDING_SUM_ON_TIME_SQL = f"""
+WITH m AS (SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+           FROM ({ORDERS_SQL})),
+w AS (SELECT a, b, ts_ms, seen, ts_ms - {pmod_sql('ts_ms', 2000)} - 2000 * i AS ws
+      FROM m CROSS JOIN (VALUES (0), (1), (2)) AS k(i))
+SELECT a, {duck_timestamp('ws')} AS window_start, {duck_timestamp('ws + 5000')} AS window_end,
+       CAST(sum(b) AS BIGINT) AS total
+FROM w WHERE ws > ts_ms - 5000 AND (seen IS NULL OR ws + 5000 > seen)
+GROUP BY a, ws
+"""

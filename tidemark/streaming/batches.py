@@ -1,0 +1,62 @@
+"""Idempotent per-batch tables for ``foreachBatch`` jobs.
+
+A micro-batch may run again after a failure.  Each write of batch ``N`` goes to
+its own attempt folder ``<table>/batch_id=N/attempt=<id>``; a batch counts as
+written once one attempt holds ``_SUCCESS``, and later attempts of a written
+batch are skipped.  Readers take exactly one committed attempt per batch, so a
+replayed batch is never counted twice and nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class BatchTables:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _committed(self, table: str) -> dict[int, str]:
+        pattern = self._path(f"{self.root}/{table}/batch_id=*/attempt=*/_SUCCESS")
+        found = self._fs.globStatus(pattern) or []
+        chosen: dict[int, str] = {}
+        for status in found:
+            attempt = status.getPath().getParent()
+            batch = int(attempt.getParent().getName().split("=", 1)[1])
+            path = attempt.toString()
+            if batch not in chosen or path < chosen[batch]:
+                chosen[batch] = path
+        return chosen
+
+    def is_written(self, table: str, batch_id: int) -> bool:
+        return batch_id in self._committed(table)
+
+    def write(self, table: str, df: DataFrame, batch_id: int) -> None:
+        """Write ``df`` as batch ``batch_id`` of ``table`` unless already written."""
+        if self.is_written(table, batch_id):
+            return
+        folder = f"{self.root}/{table}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(folder)
+
+    def read(self, table: str, schema: str, up_to: int | None = None) -> DataFrame:
+        """All committed batches of ``table`` (those ``<= up_to`` if given)."""
+        paths = [p for b, p in sorted(self._committed(table).items()) if up_to is None or b <= up_to]
+        if not paths:
+            return self.spark.createDataFrame([], f"{schema}, batch_id long")
+        return self.spark.read.schema(f"{schema}, batch_id long").parquet(*paths)
+
+    def read_batch(self, table: str, schema: str, batch_id: int) -> DataFrame:
+        path = self._committed(table)[batch_id]
+        return self.spark.read.schema(f"{schema}, batch_id long").parquet(path)
+
+    def last_before(self, table: str, batch_id: int) -> int | None:
+        """The latest committed batch id below ``batch_id``."""
+        earlier = [b for b in self._committed(table) if b < batch_id]
+        return max(earlier) if earlier else None

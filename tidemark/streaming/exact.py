@@ -1,0 +1,143 @@
+"""Streaming windows with exact per-row lateness.
+
+Spark's watermark advances between micro-batches, so what counts as late
+depends on how the input was batched.  These jobs instead apply the serial
+rule row by row -- a row is late when its window closed under the largest event
+time of all rows before it -- which gives the same answer for any batching:
+
+* each micro-batch of typed records is first written to the job's ``records``
+  table (cutting its lineage), then audited with the lateness operator, seeded
+  with the largest time of all earlier batches;
+* the batch's contributions to windows are appended to ``contributions``;
+* windows whose end the new largest time has passed are closed: their totals
+  or members are emitted to ``closed`` exactly once;
+* the new largest time is written last and marks the batch as done.
+
+At end of input ``flush`` emits the windows still open.  All writes go through
+``BatchTables``, so a replayed batch is skipped or rewritten identically.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.functions import lines as L
+from tidemark.operators import lateness
+from tidemark.operators.ordered import plan_blocks
+from tidemark.streaming.batches import BatchTables
+from tidemark.streaming.records import stream_records, stream_rejects
+from tidemark.streaming.runs import feed_stream, output_dir, run, start
+
+FLUSH_BATCH = 1 << 62
+
+
+@dataclass(frozen=True)
+class WindowRule:
+    """How a job audits rows, what each kept row contributes, and how windows close."""
+
+    fmt: L.LineFormat
+    record_schema: str
+    delay_ms: int
+    floor_ms: int | None
+    contribute: Callable[[DataFrame], DataFrame]
+    contribution_schema: str
+    close_bound: Callable[[int], int]
+    emit: Callable[[DataFrame], DataFrame]
+    emit_schema: str
+
+
+def _max_ts(df: DataFrame) -> int | None:
+    row = df.agg(F.max("ts_ms").alias("m")).first()
+    return None if row is None else row["m"]
+
+
+class ExactWindowJob:
+    def __init__(self, spark: SparkSession, rule: WindowRule, job_dir: str):
+        self.spark = spark
+        self.rule = rule
+        self.job_dir = job_dir
+        self.tables = BatchTables(spark, output_dir(job_dir, "batches"))
+
+    def _seen(self, batch_id: int) -> int | None:
+        last = self.tables.last_before("seen", batch_id)
+        if last is None:
+            return None
+        return self.tables.read_batch("seen", "seen_ms long", last).first()["seen_ms"]
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        tables, rule = self.tables, self.rule
+        if tables.is_written("seen", batch_id):
+            return
+        tables.write("records", batch, batch_id)
+        records = tables.read_batch("records", rule.record_schema, batch_id).drop("batch_id")
+        seen = self._seen(batch_id)
+        blocks = plan_blocks(records.select("seq"))
+        audited = lateness.audit(
+            records, blocks, delay_ms=rule.delay_ms, floor_ms=rule.floor_ms, seed_ms=seen
+        )
+        tables.write("contributions", rule.contribute(audited), batch_id)
+        batch_max = _max_ts(records)
+        new_seen = batch_max if seen is None else (seen if batch_max is None else max(seen, batch_max))
+        if new_seen is not None:
+            low = None if seen is None else rule.close_bound(seen)
+            high = rule.close_bound(new_seen)
+            contributions = tables.read("contributions", rule.contribution_schema, up_to=batch_id)
+            end = F.col("window_end_ms")
+            closing = contributions.where((end <= high) & (F.lit(True) if low is None else end > low))
+            tables.write("closed", rule.emit(closing.drop("batch_id")), batch_id)
+            tables.write("seen", self.spark.createDataFrame([(new_seen,)], "seen_ms long"), batch_id)
+
+    def flush(self) -> None:
+        """Emit every window still open: the input has ended."""
+        tables, rule = self.tables, self.rule
+        if tables.is_written("closed", FLUSH_BATCH):
+            return
+        last = tables.last_before("seen", FLUSH_BATCH)
+        contributions = tables.read("contributions", rule.contribution_schema)
+        if last is not None:
+            seen = tables.read_batch("seen", "seen_ms long", last).first()["seen_ms"]
+            contributions = contributions.where(F.col("window_end_ms") > rule.close_bound(seen))
+        tables.write("closed", rule.emit(contributions.drop("batch_id")), FLUSH_BATCH)
+
+    def result(self) -> DataFrame:
+        return self.tables.read("closed", self.rule.emit_schema).drop("batch_id")
+
+
+def run_exact_window_job(
+    spark: SparkSession,
+    feed: str,
+    job_dir: str,
+    rule: WindowRule,
+    end_of_input: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run an exact-lateness window job over a feed until it has caught up."""
+    job = ExactWindowJob(spark, rule, job_dir)
+    lines = feed_stream(spark, feed, job_dir, max_files_per_trigger)
+    records = stream_records(lines, rule.fmt)
+    writer = records.writeStream.foreachBatch(job.process)
+    run(writer, job_dir, "windows")
+    quarantine = stream_rejects(lines, rule.fmt).writeStream.format("parquet").option(
+        "path", output_dir(job_dir, "quarantine")
+    )
+    run(quarantine, job_dir, "quarantine")
+    if end_of_input:
+        job.flush()
+    return job.result()
+
+
+def start_exact_window_job(spark: SparkSession, feed: str, job_dir: str, rule: WindowRule):
+    """Start the job live (two-second trigger); returns the streaming queries."""
+    job = ExactWindowJob(spark, rule, job_dir)
+    lines = feed_stream(spark, feed, job_dir)
+    records = stream_records(lines, rule.fmt)
+    q1 = start(records.writeStream.foreachBatch(job.process), job_dir, "windows", live=True)
+    quarantine = stream_rejects(lines, rule.fmt).writeStream.format("parquet").option(
+        "path", output_dir(job_dir, "quarantine")
+    )
+    q2 = start(quarantine, job_dir, "quarantine", live=True)
+    return [q1, q2]

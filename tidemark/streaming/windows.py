@@ -1,0 +1,105 @@
+"""Window rules for the exact-lateness streaming jobs (see ``tidemark.streaming.exact``)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions import lines as L
+from tidemark.functions.time import to_timestamp
+from tidemark.operators import windows
+from tidemark.streaming.exact import WindowRule
+
+WINDOW_MS = 5000
+SLIDE_MS = 2000
+
+ORDER_RECORD = "seq long, arrival_ts timestamp, a int, b int, c int, ts_ms long"
+EVENT_RECORD = "seq long, arrival_ts timestamp, id int, name string, ts_ms long"
+SUM_CONTRIBUTION = "a int, window_start_ms long, window_end_ms long, total long"
+SUM_RESULT = "a int, window_start timestamp, window_end timestamp, total long"
+
+
+def _partial_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("a", "window_start_ms", "window_end_ms").agg(F.sum(F.col("b").cast("bigint")).alias("total"))
+
+
+def _window_totals(contributions: DataFrame) -> DataFrame:
+    summed = contributions.groupBy("a", "window_start_ms", "window_end_ms").agg(F.sum("total").alias("total"))
+    return summed.select(
+        "a",
+        to_timestamp(F.col("window_start_ms")).alias("window_start"),
+        to_timestamp(F.col("window_end_ms")).alias("window_end"),
+        "total",
+    )
+
+
+def _tumbling_contribution(audited: DataFrame) -> DataFrame:
+    kept = audited.where(~F.col("is_late"))
+    return _partial_sums(windows.tumbling(kept, "ts_ms", WINDOW_MS))
+
+
+# Ascending time: a row is late when its window ended at or before the largest
+# earlier time; a window closes once the largest time reaches its end.
+TUMBLING_SUM = WindowRule(
+    fmt=L.ORDER,
+    record_schema=ORDER_RECORD,
+    delay_ms=1,
+    floor_ms=None,
+    contribute=_tumbling_contribution,
+    contribution_schema=SUM_CONTRIBUTION,
+    close_bound=lambda seen: seen,
+    emit=_window_totals,
+    emit_schema=SUM_RESULT,
+)
+
+
+def _sliding_contribution(audited: DataFrame) -> DataFrame:
+    rows = windows.sliding(audited, "ts_ms", WINDOW_MS, SLIDE_MS)
+    open_window = F.col("watermark").isNull() | (F.col("window_end_ms") > F.col("watermark"))
+    return _partial_sums(rows.where(open_window))
+
+
+# A row counts in each of its sliding windows still open on arrival, that is
+# ending after the largest earlier time; it is dropped only from closed ones.
+SLIDING_SUM = WindowRule(
+    fmt=L.ORDER,
+    record_schema=ORDER_RECORD,
+    delay_ms=0,
+    floor_ms=None,
+    contribute=_sliding_contribution,
+    contribution_schema=SUM_CONTRIBUTION,
+    close_bound=lambda seen: seen,
+    emit=_window_totals,
+    emit_schema=SUM_RESULT,
+)
+
+
+def _members_contribution(audited: DataFrame) -> DataFrame:
+    kept = windows.tumbling(audited.where(~F.col("is_late")), "ts_ms", WINDOW_MS)
+    return kept.select("seq", "id", "name", "ts_ms", "window_start_ms", "window_end_ms")
+
+
+def _members(contributions: DataFrame) -> DataFrame:
+    return contributions.select(
+        "seq",
+        "id",
+        to_timestamp(F.col("window_start_ms")).alias("window_start"),
+        to_timestamp(F.col("window_end_ms")).alias("window_end"),
+        "name",
+        "ts_ms",
+    )
+
+
+# Bounded disorder of 2 s: the watermark is the largest earlier time (at least
+# 0) minus 2000 ms, and a window [s, e) closes once e - 1 <= watermark.
+WINDOW_MEMBERS = WindowRule(
+    fmt=L.TIMED_EVENT,
+    record_schema=EVENT_RECORD,
+    delay_ms=2000,
+    floor_ms=0,
+    contribute=_members_contribution,
+    contribution_schema="seq long, id int, name string, ts_ms long, window_start_ms long, window_end_ms long",
+    close_bound=lambda seen: max(0, seen) - 2000 + 1,
+    emit=_members,
+    emit_schema="seq long, id int, window_start timestamp, window_end timestamp, name string, ts_ms long",
+)
