@@ -12,18 +12,19 @@ supplies, always through Arrow batches (``mapInPandas`` / grouped
 * ``process_windows`` -- a function that sees each key's window, in order,
   together with the window's bounds.
 
-Ordered group functions receive their rows as an *iterator* of pandas chunks
-in order: the frame is clustered by key and sorted within partitions by key and
-order, which already satisfies the grouping's own sort, so no group is ever
-held in memory whole -- a hot key only takes longer, it never runs out of room.
+Group functions receive each group's rows as an *iterator* of pandas chunks in
+order: the frame is clustered by the group and sorted within partitions by the
+group and the order, and ``mapInPandas`` walks each partition's Arrow batches,
+cutting them into runs of equal keys.  No group is ever held in memory whole --
+a hot key only takes longer, it never runs out of room -- and the Python cost is
+per batch, not per group, so millions of small windows stay cheap.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable
-from functools import reduce
-from typing import Any, Iterator, Tuple
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -58,9 +59,96 @@ def flat_map_records(df: DataFrame, fn: BatchFn, schema: str) -> DataFrame:
     return df.mapInPandas(apply, schema)
 
 
-def _fold_rows(rows: pd.DataFrame, values: list[str], combine: Callable[[dict, dict], dict]) -> dict:
-    records = rows[values].to_dict("records")
-    return reduce(combine, records)
+def _key_tuples(batch: pd.DataFrame, cols: list[str]) -> list[tuple]:
+    values = batch[cols].astype(object).where(batch[cols].notna(), None)
+    return list(values.itertuples(index=False, name=None))
+
+
+def _runs(batches: Iterator[pd.DataFrame], cols: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Cut a partition's stream of sorted batches into runs of equal ``cols``."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = _key_tuples(batch, cols)
+        begin = 0
+        for i in range(1, len(keys) + 1):
+            if i == len(keys) or keys[i] != keys[begin]:
+                yield keys[begin], batch.iloc[begin:i]
+                begin = i
+
+
+def _groups(batches: Iterator[pd.DataFrame], cols: list[str]) -> Iterator[tuple[tuple, Iterator[pd.DataFrame]]]:
+    """Each group of a partition sorted by ``cols``, with its rows as an iterator
+    of chunks; a group that spans batches continues into the next one."""
+    for key, pieces in groupby(_runs(batches, cols), key=lambda run: run[0]):
+        yield key, (piece for _, piece in pieces)
+
+
+def _clustered(df: DataFrame, cols: list[str], order: list[str]) -> DataFrame:
+    """Rows of a group in one partition, consecutive and in ``order``."""
+    return df.repartition(*cols).sortWithinPartitions(*cols, *order)
+
+
+_NONE = object()
+OUTPUT_ROWS = 10000
+
+
+def _reduce_groups(cols: list[str], values: list[str], combine: Callable[[dict, dict], dict]):
+    """Fold each run of equal ``cols`` with ``combine``; records are taken from each
+    batch once, so the cost per row is one call of ``combine``."""
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, acc, out = _NONE, None, []
+        for batch in batches:
+            if not len(batch):
+                continue
+            for row_key, record in zip(_key_tuples(batch, cols), batch[values].to_dict("records")):
+                if row_key != key:
+                    if key is not _NONE:
+                        out.append({**dict(zip(cols, key)), **acc})
+                    key, acc = row_key, record
+                else:
+                    acc = combine(acc, record)
+            if len(out) >= OUTPUT_ROWS:
+                yield pd.DataFrame(out)
+                out = []
+        if key is not _NONE:
+            out.append({**dict(zip(cols, key)), **acc})
+        if out:
+            yield pd.DataFrame(out)
+
+    return apply
+
+
+def _buffered(outputs: Iterator, columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Gather a function's outputs -- pandas frames, or lists of row tuples in
+    ``columns`` order -- into batches of about ``OUTPUT_ROWS`` rows."""
+    frames, rows, size = [], [], 0
+    for out in outputs:
+        if isinstance(out, pd.DataFrame):
+            if len(out):
+                frames.append(out)
+                size += len(out)
+        else:
+            rows.extend(out)
+            size += len(out)
+        if size >= OUTPUT_ROWS:
+            yield _combine(frames, rows, columns)
+            frames, rows, size = [], [], 0
+    if frames or rows:
+        yield _combine(frames, rows, columns)
+
+
+def _combine(frames: list[pd.DataFrame], rows: list[tuple], columns: list[str]) -> pd.DataFrame:
+    if rows:
+        frames = [*frames, pd.DataFrame(rows, columns=columns)]
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+
+
+def _columns(schema: str) -> list[str]:
+    from pyspark.sql.types import _parse_datatype_string
+
+    return [f.name for f in _parse_datatype_string(schema).fields]
 
 
 def window_reduce(
@@ -83,33 +171,13 @@ def window_reduce(
     """
     staged = df.withColumn("_block", blocks.of(order))
     part_keys = [*keys, "_block"]
-
-    def reduce_block(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
-        for chunk in batches:
-            if len(chunk):
-                folded = _fold_rows(chunk, values, combine)
-                acc = folded if acc is None else combine(acc, folded)
-        if acc is not None:
-            yield pd.DataFrame([{**dict(zip(part_keys, key)), **acc}])
-
-    key_fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in staged.select(*part_keys).schema.fields)
-    value_schema = schema.split(",", len(keys))[-1]
-    partial_schema = f"{key_fields}, {value_schema}"
-    ordered = staged.repartition(*part_keys).sortWithinPartitions(*part_keys, order)
-    partials = ordered.groupBy(*part_keys).applyInPandas(reduce_block, partial_schema)
-
-    def reduce_partials(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
-        for chunk in batches:
-            if len(chunk):
-                folded = _fold_rows(chunk, values, combine)
-                acc = folded if acc is None else combine(acc, folded)
-        if acc is not None:
-            yield pd.DataFrame([{**dict(zip(keys, key)), **acc}])
-
-    ordered_partials = partials.repartition(*keys).sortWithinPartitions(*keys, "_block")
-    return ordered_partials.groupBy(*keys).applyInPandas(reduce_partials, schema)
+    block_field = "_block long"
+    partial_schema = ", ".join([*schema.split(",")[: len(keys)], block_field, *schema.split(",")[len(keys):]])
+    partials = _clustered(staged, part_keys, [order]).select(*part_keys, *values).mapInPandas(
+        _reduce_groups(part_keys, values, combine), partial_schema
+    )
+    merged = _clustered(partials, keys, ["_block"]).select(*keys, *values)
+    return merged.mapInPandas(_reduce_groups(keys, values, combine), schema)
 
 
 FoldFn = Callable[[tuple, object, pd.DataFrame], tuple[object, pd.DataFrame]]
@@ -118,18 +186,18 @@ FoldFn = Callable[[tuple, object, pd.DataFrame], tuple[object, pd.DataFrame]]
 def keyed_fold(df: DataFrame, keys: list[str], order: list[str], fn: FoldFn, schema: str) -> DataFrame:
     """Run ``fn(key, state, chunk) -> (state, out)`` over each key's rows in
     ``order``, chunk by chunk; ``state`` starts as ``None`` and may be any
-    picklable value.  ``out`` rows follow ``schema``."""
+    picklable value.  ``out`` is a pandas frame or a list of row tuples
+    following ``schema``."""
 
-    def fold(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = None
-        for chunk in batches:
-            if len(chunk):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for key, chunks in _groups(batches, keys):
+            state = None
+            for chunk in chunks:
                 state, out = fn(key, state, chunk)
-                if len(out):
-                    yield out
+                yield out
 
-    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered.groupBy(*keys).applyInPandas(fold, schema)
+    columns = _columns(schema)
+    return _clustered(df, keys, order).mapInPandas(lambda it: _buffered(fold(it), columns), schema)
 
 
 def keyed_fold_stream(df: DataFrame, keys: list[str], order: list[str], fn: FoldFn, schema: str) -> DataFrame:
@@ -161,15 +229,17 @@ def process_windows(
     schema: str,
 ) -> DataFrame:
     """Call ``fn(key, start, end, chunks)`` once per key and window with the
-    window's rows in ``order`` as an iterator of pandas chunks; it yields any rows."""
+    window's rows in ``order`` as an iterator of pandas chunks; it yields any
+    rows, as pandas frames or lists of row tuples following ``schema``."""
     group = [*keys, start_col, end_col]
 
-    def apply(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        *k, start, end = key
-        yield from fn(tuple(k), start, end, batches)
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for key, chunks in _groups(batches, group):
+            *k, start, end = key
+            yield from fn(tuple(k), start, end, chunks)
 
-    ordered = df.repartition(*group).sortWithinPartitions(*group, *order)
-    return ordered.groupBy(*group).applyInPandas(apply, schema)
+    columns = _columns(schema)
+    return _clustered(df, group, order).mapInPandas(lambda it: _buffered(apply(it), columns), schema)
 
 
 def event_window(df: DataFrame, ts_col: str, size_ms: int) -> DataFrame:

@@ -94,18 +94,10 @@ def rank_members(key: tuple, start: int, end: int, chunks):
     arrival rank inside the window."""
     rank = 0
     for chunk in chunks:
-        ranks = range(rank + 1, rank + len(chunk) + 1)
-        rank += len(chunk)
-        yield pd.DataFrame(
-            {
-                "id": key[0],
-                "window_start_ms": start,
-                "window_end_ms": end,
-                "seq": chunk["seq"].to_numpy(),
-                "name": chunk["name"].to_numpy(),
-                "rank": list(ranks),
-            }
-        )
+        n = len(chunk)
+        ranks = range(rank + 1, rank + n + 1)
+        rank += n
+        yield [(key[0], start, end, seq, name, r) for seq, name, r in zip(chunk["seq"], chunk["name"], ranks)]
 
 
 def udf_process_window(spark: SparkSession, data_dir: str) -> DataFrame:
