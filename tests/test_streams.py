@@ -142,3 +142,34 @@ def test_exact_window_streams_equal_tables_for_any_batching(spark, name, feed, r
         result = run_exact_window_job(spark, folder, job_dir, rule, end_of_input=i == len(pieces) - 1)
     expected = table(spark, source)
     same(result.select(*expected.columns), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_left_join_changelog_stream_equals_table(spark, folder):
+    path = data_dir(folder)
+    same(S.left_join_changelog(spark, path), J.left_join_changes(
+        W.feed_records(spark, path, "person_lines"), W.feed_records(spark, path, "salary_lines")
+    ))
+
+
+def test_left_join_changelog_stream_across_restarts(spark):
+    source = data_dir("odd")
+    p_folder, p_parts = split_feed(spark, source, "person_lines", 3)
+    s_folder, s_parts = split_feed(spark, source, "salary_lines", 3)
+    job_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for p_part, s_part in zip(p_parts, s_parts):
+        p_part.coalesce(1).write.mode("append").parquet(p_folder)
+        s_part.coalesce(1).write.mode("append").parquet(s_folder)
+        result = jobs.left_join_changelog_stream(spark, p_folder, s_folder, job_dir)
+    expected = J.left_join_changes(W.feed_records(spark, source, "person_lines"), W.feed_records(spark, source, "salary_lines"))
+    same(result, expected)
+
+
+def test_wall_clock_sessions_close_and_account_for_every_line(spark):
+    path = data_dir("sf0.001")
+    sessions = S.wall_clock_sessions(spark, path, gap_seconds=2, wait_seconds=60)
+    got = {r.key: (r.total, r.n) for r in sessions.groupBy("key").agg(F.sum("total").alias("total"), F.sum("n").alias("n")).collect()}
+    records = W.feed_records(spark, path, "tally_lines")
+    expected = {r.key: (r.total, r.n) for r in records.groupBy("key").agg(F.sum("amount").alias("total"), F.count("*").alias("n")).collect()}
+    assert got == expected
+    assert sessions.where(F.col("session_end") <= F.col("session_start")).count() == 0

@@ -18,6 +18,7 @@ CASES = [
     ("window_members", P.window_members, P.WINDOW_MEMBERS_SQL),
     ("tumbling_int_avg", P.tumbling_int_avg, P.TUMBLING_INT_AVG_SQL),
     ("arrival_sessions", P.arrival_sessions, P.ARRIVAL_SESSIONS_SQL),
+    ("late_events", P.late_events, P.LATE_EVENTS_SQL),
 ]
 
 

@@ -7,6 +7,8 @@ windows or sessions must be flushed, and returns the job's result table.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,3 +100,41 @@ def window_members(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.streaming.windows import WINDOW_MEMBERS
 
     return _exact(spark, data_dir, "timed_event_lines", "window_members", WINDOW_MEMBERS)
+
+
+def left_join_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person-salary left-join changelog from two streaming queries, in total order."""
+    persons = feed_path(data_dir, "person_lines")
+    salaries = feed_path(data_dir, "salary_lines")
+    job_dir = stable_dir(spark, "left_join_changelog", persons, salaries)
+    return jobs.left_join_changelog_stream(spark, persons, salaries, job_dir)
+
+
+def wall_clock_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 5, wait_seconds: int = 120) -> DataFrame:
+    """Live processing-time sessions of the keyed amount feed.
+
+    Starts the live job, lets it take in everything available, then keeps it
+    running until every session has been silent for the gap and closed (or
+    ``wait_seconds`` pass), stops it and returns the closed sessions.
+    """
+    feed = feed_path(data_dir, "tally_lines")
+    job_dir = stable_dir(spark, "wall_clock_sessions", feed)
+    query = jobs.wall_clock_session_stream(spark, feed, job_dir, gap_seconds)
+    try:
+        deadline = time.monotonic() + wait_seconds
+        while time.monotonic() < deadline and query.isActive:
+            time.sleep(1)
+            if _caught_up_and_closed(query):
+                break
+    finally:
+        query.stop()
+    return spark.read.parquet(jobs.output_dir(job_dir, "sessions"))
+
+
+def _caught_up_and_closed(query) -> bool:
+    """A batch after the first took no new input and no session is left open."""
+    progress = query.lastProgress
+    if not progress or progress.get("batchId", 0) < 1 or progress.get("numInputRows", 0) > 0:
+        return False
+    sessions = [op for op in progress.get("stateOperators", []) if "WithState" in op.get("operatorName", "")]
+    return bool(sessions) and all(op.get("numRowsTotal", 0) == 0 for op in sessions)

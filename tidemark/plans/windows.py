@@ -334,3 +334,18 @@ SELECT a, {duck_timestamp('ws')} AS window_start, {duck_timestamp('ws + 5000')}
 FROM w WHERE ws > ts_ms - 5000 AND (seen IS NULL OR ws + 5000 > seen)
 GROUP BY a, ws
 """
+
+
+def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timed events set aside as late under 2 s of tolerated disorder, with the
+    watermark they met and the end of the window that had already closed."""
+    events = feed_records(spark, data_dir, "timed_event_lines")
+    blocks = feed_blocks(spark, data_dir, "timed_event_lines")
+    _, late = lateness.split_late(lateness.audit(events, blocks, delay_ms=DISORDER_MS, floor_ms=0))
+    return late.select("seq", "id", "name", "ts_ms", "watermark", "window_end")
+
+
+LATE_EVENTS_SQL = f"""
+SELECT e.seq, e.id, e.name, e.ts_ms, l.watermark, l.window_end
+FROM ({EVENTS_SQL}) e JOIN ({LATENESS_BOUNDED_SQL}) l ON e.seq = l.seq WHERE l.is_late
+"""

@@ -8,6 +8,8 @@ checkpoints when run again.  Functions return the result table; with
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -285,3 +287,150 @@ def group_sum_changelog_stream(spark: SparkSession, feed: str, job_dir: str, liv
     if live:
         return [q1, q2]
     return spark.read.parquet(output_dir(job_dir, "changelog"))
+
+
+# ---- live processing-time sessions ---------------------------------------------------------
+
+WALL_SESSION_SCHEMA = "key string, session_start timestamp, session_end timestamp, total long, n long"
+WALL_STATE_SCHEMA = "start_ms long, last_ms long, total long, n long"
+
+
+def _wall_clock_sessions(gap_ms: int):
+    def step(key, batches, state):
+        now = state.getCurrentProcessingTimeMs()
+        out = []
+
+        def close(start_ms, last_ms, total, n):
+            out.append((key[0], start_ms, last_ms + gap_ms, total, n))
+
+        if state.hasTimedOut:
+            close(*state.get)
+            state.remove()
+        else:
+            rows = pd.concat(list(batches), ignore_index=True)
+            if state.exists:
+                start_ms, last_ms, total, n = state.get
+                if now - last_ms > gap_ms:
+                    close(start_ms, last_ms, total, n)
+                    start_ms, total, n = now, 0, 0
+            else:
+                start_ms, total, n = now, 0, 0
+            total += int(rows["amount"].astype("int64").sum())
+            n += len(rows)
+            state.update((start_ms, now, total, n))
+            state.setTimeoutDuration(gap_ms)
+        frame = pd.DataFrame(out, columns=["key", "start_ms", "end_ms", "total", "n"])
+        yield pd.DataFrame(
+            {
+                "key": frame["key"],
+                "session_start": pd.to_datetime(frame["start_ms"], unit="ms", utc=True),
+                "session_end": pd.to_datetime(frame["end_ms"], unit="ms", utc=True),
+                "total": frame["total"],
+                "n": frame["n"],
+            }
+        )
+
+    return step
+
+
+def wall_clock_session_stream(spark: SparkSession, feed: str, job_dir: str, gap_seconds: int = 5) -> StreamingQuery:
+    """Start live sessions on the wall clock: per key, a session is open while
+    lines keep coming and closes after ``gap_seconds`` of silence, measured on
+    the processing clock.  Emits ``key``, session bounds, ``total`` and ``n``.
+
+    Rows of one micro-batch share its processing time, so session bounds are
+    accurate to the trigger interval.  Returns the running query.
+    """
+    lines = feed_stream(spark, feed, job_dir)
+    records = stream_records(lines, L.KEYED_AMOUNT)
+    sessions = records.groupBy("key").applyInPandasWithState(
+        _wall_clock_sessions(gap_seconds * 1000),
+        WALL_SESSION_SCHEMA,
+        WALL_STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.ProcessingTimeTimeout,
+    )
+    writer = sessions.writeStream.format("parquet").option("path", output_dir(job_dir, "sessions"))
+    return start(writer, job_dir, "sessions", live=True)
+
+
+# ---- left-join changelog -----------------------------------------------------------------
+
+PADDING_SCHEMA = (
+    "emit_seq long, is_add boolean, name string, id int, age int, salary int, person_seq long, salary_seq long"
+)
+
+
+def _padding_changes(key, batches, state):
+    """Null-padded changes of one id: persons seen before any salary get an add
+    of (person, NULL); the id's first salary retracts each of them."""
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    matched = state.get[0] if state.exists else False
+    waiting = json.loads(state.get[1]) if state.exists else []
+    out = []
+    for kind, seq, name, age in zip(rows["kind"], rows["seq"], rows["name"], rows["age"]):
+        if kind == "person" and not matched:
+            out.append((int(seq), True, name, key[0], int(age), None, int(seq), None))
+            waiting.append([int(seq), name, int(age)])
+        elif kind == "salary" and not matched:
+            matched = True
+            for p_seq, p_name, p_age in waiting:
+                out.append((int(seq), False, p_name, key[0], p_age, None, p_seq, None))
+            waiting = []
+    state.update((matched, json.dumps(waiting)))
+    yield pd.DataFrame(out, columns=[f.split()[0] for f in PADDING_SCHEMA.split(", ")])
+
+
+def left_join_changelog_stream(spark: SparkSession, persons: str, salaries: str, job_dir: str, live: bool = False):
+    """The unbounded left join of persons and salaries as an add/retract changelog,
+    from two streaming queries:
+
+    * matched pairs come from Spark's stream-stream inner join (both sides in
+      its state store, each pair appended once, at the later of the two seqs);
+    * null-padded adds and their retractions come from a per-id state holding
+      only whether a salary was seen and the persons still waiting for one.
+
+    The changelog is the union of the two tables in its total order.
+    """
+    p_lines = feed_stream(spark, persons, f"{job_dir}/persons")
+    s_lines = feed_stream(spark, salaries, f"{job_dir}/salaries")
+    p = stream_records(p_lines, L.PERSON).select(
+        F.col("seq").alias("person_seq"), "name", F.col("pid").alias("id"), "age"
+    )
+    s = stream_records(s_lines, L.SALARY).select(F.col("seq").alias("salary_seq"), "sid", "salary")
+    pairs = p.join(s, F.expr("id = sid"), "inner").select(
+        F.greatest("person_seq", "salary_seq").alias("emit_seq"),
+        F.lit(True).alias("is_add"),
+        "name",
+        "id",
+        "age",
+        "salary",
+        "person_seq",
+        "salary_seq",
+    )
+    tagged = p.select(
+        F.lit("person").alias("kind"), F.col("person_seq").alias("seq"), "id", "name", "age"
+    ).unionByName(
+        s.select(
+            F.lit("salary").alias("kind"),
+            F.col("salary_seq").alias("seq"),
+            F.col("sid").alias("id"),
+            F.lit(None).cast("string").alias("name"),
+            F.lit(None).cast("int").alias("age"),
+        )
+    )
+    padding = tagged.groupBy("id").applyInPandasWithState(
+        _padding_changes, PADDING_SCHEMA, "matched boolean, waiting string", "append", GroupStateTimeout.NoTimeout
+    )
+    queries = [
+        _quarantine(spark, p_lines, L.PERSON, job_dir, "person_lines", live),
+        _quarantine(spark, s_lines, L.SALARY, job_dir, "salary_lines", live),
+        _append(pairs, job_dir, "pairs", live),
+        _append(padding, job_dir, "padding", live),
+    ]
+    if live:
+        return queries
+    changes = spark.read.parquet(output_dir(job_dir, "pairs")).unionByName(
+        spark.read.parquet(output_dir(job_dir, "padding"))
+    )
+    return changes.orderBy("emit_seq", "person_seq", "is_add", "salary_seq")
