@@ -17,7 +17,9 @@ def group_sum(df: DataFrame, key: str, value: str, out: str | None = None) -> Da
     return df.groupBy(key).agg(F.sum(F.col(value).cast("bigint")).alias(out or value))
 
 
-def group_sum_changes(df: DataFrame, key: str, value: str, blocks: Blocks, out: str | None = None) -> DataFrame:
+def group_sum_changes(
+    df: DataFrame, key: str, value: str, blocks: Blocks, out: str | None = None, dedupe: bool = False
+) -> DataFrame:
     """The changelog of a continuously updated grouped sum, one input row at a time
     in ``seq`` order.
 
@@ -28,7 +30,7 @@ def group_sum_changes(df: DataFrame, key: str, value: str, blocks: Blocks, out:
     """
     out = out or value
     totals = running_sums(
-        df.withColumn("_one", F.lit(1)), [key], ["seq"], {"_total": value, "_pos": "_one"}, blocks
+        df.withColumn("_one", F.lit(1)), [key], ["seq"], {"_total": value, "_pos": "_one"}, blocks, dedupe=dedupe
     )
     value_col = F.col(value).cast("bigint")
     first = F.col("_pos") == 1

@@ -15,11 +15,18 @@ from tidemark.operators.ordered import Blocks, first_row, previous_row, running_
 
 
 def running_total(
-    df: DataFrame, key: str, value: str, blocks: Blocks, out: str = "total", order: list[Column | str] | None = None
+    df: DataFrame,
+    key: str,
+    value: str,
+    blocks: Blocks,
+    out: str = "total",
+    order: list[Column | str] | None = None,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Running sum of ``value`` per ``key`` in ``seq`` order (BIGINT, never wraps).
-    Every other column of the row -- its own label, say -- is kept as it is."""
-    return running_sum(df, [key], order or ["seq"], value, out, blocks)
+    Every other column of the row -- its own label, say -- is kept as it is.
+    With ``dedupe``, identical redelivered rows count once."""
+    return running_sum(df, [key], order or ["seq"], value, out, blocks, dedupe=dedupe)
 
 
 def pair_sum(
@@ -30,6 +37,7 @@ def pair_sum(
     carried: list[str] | None = None,
     order: list[Column | str] | None = None,
     block_col: str = "seq",
+    dedupe: bool = False,
 ) -> DataFrame:
     """Adjacent-pair sums per key.
 
@@ -41,7 +49,9 @@ def pair_sum(
     """
     carried = carried or []
     marked = df.withColumn("_present", F.lit(True))
-    prev = previous_row(marked, [key], order or ["seq"], ["_present", value, *carried], blocks, block_col, "_prev_")
+    prev = previous_row(
+        marked, [key], order or ["seq"], ["_present", value, *carried], blocks, block_col, "_prev_", dedupe
+    )
     first = F.col("_prev__present").isNull()
     out = prev.withColumn(
         value,

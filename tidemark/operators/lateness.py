@@ -33,13 +33,15 @@ def audit(
     floor_ms: int | None = None,
     window_ms: int = WINDOW_MS,
     seed_ms: int | None = None,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Add ``watermark``, ``window_end`` (epoch ms) and ``is_late`` to every row.
 
     ``seed_ms`` is the largest time of rows that came before this frame (an
-    earlier micro-batch, say); it counts as seen by every row.
+    earlier micro-batch, say); it counts as seen by every row.  With ``dedupe``,
+    identical redelivered rows are dropped in the same shuffle.
     """
-    seen = prefix_max_before(df, [], ["seq"], ts_col, "_seen", blocks)
+    seen = prefix_max_before(df, [], ["seq"], ts_col, "_seen", blocks, dedupe=dedupe)
     if seed_ms is not None:
         seen = seen.withColumn("_seen", F.greatest(F.col("_seen"), F.lit(seed_ms)))
     if floor_ms is not None:

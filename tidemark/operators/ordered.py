@@ -71,15 +71,46 @@ def plan_blocks(
     return Blocks(int(row["lo"]), int(width))
 
 
-def _with_block(df: DataFrame, blocks: Blocks, block_col: str) -> DataFrame:
+def _clustered_rows(df: DataFrame, keys: list[str], blocks: Blocks, block_col: str, dedupe: bool) -> DataFrame:
+    """Rows with their block, hash-partitioned by (keys, block).
+
+    The window inside each (key, block) and the per-block summary both read
+    this one exchange (Spark reuses it), so the rows are shuffled once.  With
+    ``dedupe``, identical redelivered rows are dropped inside the same
+    exchange: copies share every column, hence their (key, block) partition.
+    """
+    rows = df.withColumn(BLOCK, blocks.of(block_col)).repartition(*keys, BLOCK)
+    return rows.distinct() if dedupe else rows
+
+
+def _blocked(df: DataFrame, blocks: Blocks, block_col: str) -> DataFrame:
+    """Rows with their block, not yet shuffled.  Carries that ignore duplicates
+    (max, first, last) aggregate from here, combined map-side before the
+    shuffle, so only one partial row per (key, block) and task moves."""
     return df.withColumn(BLOCK, blocks.of(block_col))
 
 
 def _join_back(rows: DataFrame, per_block: DataFrame, keys: list[str]) -> DataFrame:
-    if keys:
-        return rows.join(per_block, [*keys, BLOCK], "left")
-    # One row per block and at most MAX_BLOCKS blocks: bounded, so broadcast.
-    return rows.join(F.broadcast(per_block), [BLOCK], "left")
+    """Attach each row's block carry.
+
+    The condition is null-safe equality: it matches the same pairs here
+    (blocks are never null, and a null key forms its own group on both sides),
+    but lets the optimizer infer no extra filter for the carry side, so both
+    sides keep an identical (key, block) exchange, which Spark then shares.
+    """
+    names = [*keys, BLOCK]
+    carry = per_block.select(*[F.col(c).alias(f"_carry{i}") for i, c in enumerate(names)], *[
+        c for c in per_block.columns if c not in names
+    ])
+    if not keys:
+        # One row per block and at most max_blocks blocks: bounded, so broadcast.
+        carry = F.broadcast(carry)
+    cond = None
+    for i, c in enumerate(names):
+        term = rows[c].eqNullSafe(carry[f"_carry{i}"])
+        cond = term if cond is None else cond & term
+    joined = rows.join(carry, cond, "left")
+    return joined.drop(*[f"_carry{i}" for i in range(len(names))])
 
 
 def _block_window(keys: list[str]) -> Window:
@@ -93,17 +124,15 @@ def running_sums(
     sums: dict[str, str],
     blocks: Blocks,
     block_col: str = "seq",
+    dedupe: bool = False,
 ) -> DataFrame:
     """For each ``out: value`` in ``sums`` add ``out`` = BIGINT sum of ``value`` over
     the key's rows up to and including this one in ``order``.
 
     ``order`` must be consistent with ``block_col``: a row in an earlier block
-    comes earlier in ``order``.
+    comes earlier in ``order``.  With ``dedupe``, identical rows count once.
     """
-    rows = _with_block(df, blocks, block_col)
-    local = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    for out, value in sums.items():
-        rows = rows.withColumn(f"_local_{out}", F.sum(F.col(value).cast("bigint")).over(local))
+    rows = _clustered_rows(df, keys, blocks, block_col, dedupe)
     per_block = rows.groupBy(*keys, BLOCK).agg(
         *[F.sum(F.col(value).cast("bigint")).alias(f"_block_{out}") for out, value in sums.items()]
     )
@@ -111,6 +140,9 @@ def running_sums(
     per_block = per_block.select(
         *keys, BLOCK, *[F.sum(f"_block_{out}").over(before).alias(f"_before_{out}") for out in sums]
     )
+    local = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    for out, value in sums.items():
+        rows = rows.withColumn(f"_local_{out}", F.sum(F.col(value).cast("bigint")).over(local))
     joined = _join_back(rows, per_block, keys)
     for out in sums:
         joined = joined.withColumn(out, F.col(f"_local_{out}") + F.coalesce(F.col(f"_before_{out}"), F.lit(0)))
@@ -125,17 +157,11 @@ def running_sum(
     out: str,
     blocks: Blocks,
     block_col: str = "seq",
+    dedupe: bool = False,
 ) -> DataFrame:
     """Add ``out`` = BIGINT sum of ``value`` over the key's rows up to and including
     this one in ``order``."""
-    return running_sums(df, keys, order, {out: value}, blocks, block_col)
-
-
-def running_count(
-    df: DataFrame, keys: list[str], order: list[Column | str], out: str, blocks: Blocks, block_col: str = "seq"
-) -> DataFrame:
-    """Add ``out`` = 1-based position of the row within its key in ``order``."""
-    return running_sum(df.withColumn("_one", F.lit(1)), keys, order, "_one", out, blocks, block_col).drop("_one")
+    return running_sums(df, keys, order, {out: value}, blocks, block_col, dedupe)
 
 
 def previous_row(
@@ -146,16 +172,16 @@ def previous_row(
     blocks: Blocks,
     block_col: str = "seq",
     prefix: str = "prev_",
+    dedupe: bool = False,
 ) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: that column on the key's previous
     row in ``order`` (null on the key's first row)."""
-    rows = _with_block(df, blocks, block_col)
-    local = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    rows = _clustered_rows(df, keys, blocks, block_col, dedupe)
     packed = F.struct(*[F.col(c) for c in cols])
     order_key = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    rows = rows.withColumn("_prev", F.lag(packed).over(local))
-    per_block = rows.groupBy(*keys, BLOCK).agg(F.max_by(packed, order_key).alias("_last"))
+    per_block = _blocked(df, blocks, block_col).groupBy(*keys, BLOCK).agg(F.max_by(packed, order_key).alias("_last"))
     per_block = per_block.select(*keys, BLOCK, F.lag("_last").over(_block_window(keys)).alias("_carried"))
+    rows = rows.withColumn("_prev", F.lag(packed).over(Window.partitionBy(*keys, BLOCK).orderBy(*order)))
     joined = _join_back(rows, per_block, keys)
     prev = F.coalesce(F.col("_prev"), F.col("_carried"))
     return joined.select(
@@ -172,12 +198,13 @@ def first_row(
     blocks: Blocks,
     block_col: str = "seq",
     prefix: str = "first_",
+    dedupe: bool = False,
 ) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: that column on the key's first row in ``order``."""
-    rows = _with_block(df, blocks, block_col)
+    rows = _clustered_rows(df, keys, blocks, block_col, dedupe)
     packed = F.struct(*[F.col(c) for c in cols])
     order_key = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    per_block = rows.groupBy(*keys, BLOCK).agg(F.min_by(packed, order_key).alias("_head"))
+    per_block = _blocked(df, blocks, block_col).groupBy(*keys, BLOCK).agg(F.min_by(packed, order_key).alias("_head"))
     every = _block_window(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     per_block = per_block.select(*keys, BLOCK, F.first("_head").over(every).alias("_first"))
     joined = _join_back(rows, per_block, keys)
@@ -195,14 +222,15 @@ def prefix_max_before(
     out: str,
     blocks: Blocks,
     block_col: str = "seq",
+    dedupe: bool = False,
 ) -> DataFrame:
     """Add ``out`` = largest ``value`` over the key's rows strictly before this one
     in ``order`` (null on the first row).  With no keys, over all rows."""
-    rows = _with_block(df, blocks, block_col)
-    local = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_local", F.max(value).over(local))
-    per_block = rows.groupBy(*keys, BLOCK).agg(F.max(value).alias("_block_max"))
+    rows = _clustered_rows(df, keys, blocks, block_col, dedupe)
+    per_block = _blocked(df, blocks, block_col).groupBy(*keys, BLOCK).agg(F.max(value).alias("_block_max"))
     before = _block_window(keys).rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.select(*keys, BLOCK, F.max("_block_max").over(before).alias("_before"))
+    local = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_local", F.max(value).over(local))
     joined = _join_back(rows, per_block, keys)
     return joined.withColumn(out, F.greatest(F.col("_local"), F.col("_before"))).drop("_local", "_before", BLOCK)

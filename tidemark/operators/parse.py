@@ -68,7 +68,7 @@ def tagged_classify(tagged: DataFrame) -> DataFrame:
 def line_rejects(tagged: DataFrame) -> DataFrame:
     """Every null or malformed arrival of the tagged feeds with its reason."""
     out = tagged_classify(tagged).where(F.col("outcome").isin(L.OUTCOME_NULL, L.OUTCOME_MALFORMED))
-    return out.dropDuplicates(["source", "seq"]).select("source", "seq", "line", "reason")
+    return out.select("source", "seq", "line", "reason").distinct()
 
 
 def line_quality_summary(tagged: DataFrame) -> DataFrame:
@@ -78,14 +78,20 @@ def line_quality_summary(tagged: DataFrame) -> DataFrame:
     stored-row count carried along, then counted per source; both aggregate
     map-side, so a feed's size never lands on one task.
     """
+    outcomes = [L.OUTCOME_NULL, L.OUTCOME_EMPTY, L.OUTCOME_MALFORMED, L.OUTCOME_VALID]
+    code = F.lit(None)
+    for i, value in enumerate(outcomes):
+        code = F.when(F.col("outcome") == value, F.lit(i)) if i == 0 else code.when(F.col("outcome") == value, F.lit(i))
+    # Copies share their outcome; coding it as a number keeps the per-arrival
+    # aggregate a hash aggregate (no sort), combined map-side.
     per_arrival = (
         tagged_classify(tagged)
         .groupBy("source", "seq")
-        .agg(F.count(F.lit(1)).alias("copies"), F.first("outcome").alias("outcome"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.max(code).alias("code"))
     )
 
     def count_of(value: str):
-        return F.sum(F.when(F.col("outcome") == value, 1).otherwise(0)).cast("bigint")
+        return F.sum(F.when(F.col("code") == outcomes.index(value), 1).otherwise(0)).cast("bigint")
 
     return per_arrival.groupBy("source").agg(
         F.sum("copies").cast("bigint").alias("n_rows"),

@@ -26,8 +26,8 @@ def ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrivals_per_source(tagged: DataFrame) -> DataFrame:
-    """Each (source, seq) once."""
-    return tagged.dropDuplicates(["source", "seq"])
+    """Each (source, seq) once; copies are identical rows, so ``distinct`` is exact."""
+    return tagged.distinct()
 
 
 INGEST_LINES_SQL = " UNION ALL ".join(

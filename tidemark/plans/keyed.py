@@ -25,9 +25,9 @@ def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 GROUP_SUM_SQL = f"SELECT pid, CAST(sum(salary) AS BIGINT) AS salary FROM ({TIMED_PERSONS_SQL}) GROUP BY pid"
 
 
-def group_sum_changes(df: DataFrame, blocks) -> DataFrame:
+def group_sum_changes(df: DataFrame, blocks, dedupe: bool = False) -> DataFrame:
     """The grouped-sum changelog of timed person records, rendered as person-salary records."""
-    changes = changelog.group_sum_changes(df, "pid", "salary", blocks)
+    changes = changelog.group_sum_changes(df, "pid", "salary", blocks, dedupe=dedupe)
     return changes.select(
         "seq",
         "is_add",
@@ -60,8 +60,8 @@ SELECT seq, false, pid, total - salary, concat(pid, '__0_', total - salary) FROM
 
 
 def _group_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    typed = feed_records(spark, data_dir, "timed_person_lines")
-    return group_sum_changes(typed, feed_blocks(spark, data_dir, "timed_person_lines"))
+    typed = feed_records(spark, data_dir, "timed_person_lines", distinct=False)
+    return group_sum_changes(typed, feed_blocks(spark, data_dir, "timed_person_lines"), dedupe=True)
 
 
 def group_sum_changelog_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +92,8 @@ FROM ({GROUP_SUM_CHANGELOG_SQL}) WINDOW w AS (PARTITION BY pid ORDER BY seq, is_
 
 def pair_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per salary id in arrival order: each salary plus the previous one (the first unchanged)."""
-    records = feed_records(spark, data_dir, "salary_lines")
-    summed = keyed.pair_sum(records, "sid", "salary", feed_blocks(spark, data_dir, "salary_lines"))
+    records = feed_records(spark, data_dir, "salary_lines", distinct=False)
+    summed = keyed.pair_sum(records, "sid", "salary", feed_blocks(spark, data_dir, "salary_lines"), dedupe=True)
     return summed.select("seq", "sid", "salary")
 
 
@@ -106,8 +106,9 @@ FROM ({SALARIES_SQL}) WINDOW w AS (PARTITION BY sid ORDER BY seq)
 
 def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per labelled amount line: its key's running total (BIGINT) with the line's own label."""
-    records = feed_records(spark, data_dir, "amount_lines")
-    totals = keyed.running_total(records, "key", "amount", feed_blocks(spark, data_dir, "amount_lines"))
+    records = feed_records(spark, data_dir, "amount_lines", distinct=False)
+    blocks = feed_blocks(spark, data_dir, "amount_lines")
+    totals = keyed.running_total(records, "key", "amount", blocks, dedupe=True)
     return totals.select("seq", "key", "label", "amount", "total")
 
 

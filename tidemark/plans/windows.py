@@ -25,9 +25,11 @@ EVENTS_SQL = valid_records_sql("timed_event_lines")
 TIMED_PERSONS_SQL = valid_records_sql("timed_person_lines")
 
 
-def feed_records(spark: SparkSession, data_dir: str, feed: str, *extra: str) -> DataFrame:
-    """Valid records of a feed, one per arrival (lazy, nothing written)."""
-    return parse.records(read_feed(spark, feed_path(data_dir, feed)), L.FEED_FORMATS[feed], *extra)
+def feed_records(spark: SparkSession, data_dir: str, feed: str, *extra: str, distinct: bool = True) -> DataFrame:
+    """Valid records of a feed (lazy, nothing written), one per arrival; with
+    ``distinct=False`` redeliveries are left for the next operator to drop
+    inside its own shuffle."""
+    return parse.records(read_feed(spark, feed_path(data_dir, feed)), L.FEED_FORMATS[feed], *extra, distinct=distinct)
 
 
 def feed_blocks(spark: SparkSession, data_dir: str, *feeds: str) -> Blocks:
@@ -119,9 +121,9 @@ def _audit_columns(audited: DataFrame, key: str) -> DataFrame:
 def lateness_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per timed event: the bounded-disorder watermark (largest earlier time, at
     least 0, minus 2 s), its window end and whether it arrived late."""
-    events = feed_records(spark, data_dir, "timed_event_lines")
+    events = feed_records(spark, data_dir, "timed_event_lines", distinct=False)
     blocks = feed_blocks(spark, data_dir, "timed_event_lines")
-    return _audit_columns(lateness.audit(events, blocks, delay_ms=DISORDER_MS, floor_ms=0), "id")
+    return _audit_columns(lateness.audit(events, blocks, delay_ms=DISORDER_MS, floor_ms=0, dedupe=True), "id")
 
 
 def _lateness_sql(records: str, key: str, delay: int, floor: bool) -> str:
@@ -140,9 +142,9 @@ LATENESS_BOUNDED_SQL = _lateness_sql(EVENTS_SQL, "id", 2000, True)
 
 def lateness_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order row: the ascending-time watermark (largest earlier time minus 1 ms)."""
-    orders = feed_records(spark, data_dir, "order_lines")
+    orders = feed_records(spark, data_dir, "order_lines", distinct=False)
     blocks = feed_blocks(spark, data_dir, "order_lines")
-    return _audit_columns(lateness.audit(orders, blocks, delay_ms=1), "a")
+    return _audit_columns(lateness.audit(orders, blocks, delay_ms=1, dedupe=True), "a")
 
 
 LATENESS_ASCENDING_SQL = _lateness_sql(ORDERS_SQL, "a", 1, False)
@@ -150,9 +152,9 @@ LATENESS_ASCENDING_SQL = _lateness_sql(ORDERS_SQL, "a", 1, False)
 
 def lateness_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per timed person row: the watermark equal to the latest time seen before it."""
-    persons = feed_records(spark, data_dir, "timed_person_lines")
+    persons = feed_records(spark, data_dir, "timed_person_lines", distinct=False)
     blocks = feed_blocks(spark, data_dir, "timed_person_lines")
-    return _audit_columns(lateness.audit(persons, blocks, delay_ms=0), "pid")
+    return _audit_columns(lateness.audit(persons, blocks, delay_ms=0, dedupe=True), "pid")
 
 
 LATENESS_LAST_SEEN_SQL = _lateness_sql(TIMED_PERSONS_SQL, "pid", 0, False)
@@ -164,9 +166,9 @@ def drop_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     The audit is written once, partitioned by ``is_late``: the ``false`` part is
     the kept table and the ``true`` part the side table of late rows.
     """
-    events = feed_records(spark, data_dir, "timed_event_lines")
+    events = feed_records(spark, data_dir, "timed_event_lines", distinct=False)
     blocks = feed_blocks(spark, data_dir, "timed_event_lines")
-    audited = lateness.audit(events, blocks, delay_ms=DISORDER_MS, floor_ms=0)
+    audited = lateness.audit(events, blocks, delay_ms=DISORDER_MS, floor_ms=0, dedupe=True)
     out = run_dir(spark, "drop_late_rows")
     write_table(audited.select("seq", "id", "name", "ts_ms", "is_late"), out, partition_by=["is_late"])
     return read_table(spark, out).where(~F.col("is_late")).select("seq", "id", "name", "ts_ms")
@@ -217,9 +219,9 @@ FROM ({EVENTS_SQL})
 def window_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of each id's 5 s event-time window, late rows (2 s of tolerated
     disorder) dropped, windows still open at the end included."""
-    events = feed_records(spark, data_dir, "timed_event_lines")
+    events = feed_records(spark, data_dir, "timed_event_lines", distinct=False)
     blocks = feed_blocks(spark, data_dir, "timed_event_lines")
-    kept, _ = lateness.split_late(lateness.audit(events, blocks, delay_ms=DISORDER_MS, floor_ms=0))
+    kept, _ = lateness.split_late(lateness.audit(events, blocks, delay_ms=DISORDER_MS, floor_ms=0, dedupe=True))
     kept = windows.tumbling(kept, "ts_ms", WINDOW_MS)
     return kept.select(
         "seq",
@@ -300,8 +302,9 @@ FROM g GROUP BY key, sid
 
 def tumbling_sum_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of b per a and 5 s window, rows late under the ascending watermark dropped."""
-    orders = feed_records(spark, data_dir, "order_lines")
-    kept, _ = lateness.split_late(lateness.audit(orders, feed_blocks(spark, data_dir, "order_lines"), delay_ms=1))
+    orders = feed_records(spark, data_dir, "order_lines", distinct=False)
+    blocks = feed_blocks(spark, data_dir, "order_lines")
+    kept, _ = lateness.split_late(lateness.audit(orders, blocks, delay_ms=1, dedupe=True))
     return windows.window_sum(windows.tumbling(kept, "ts_ms", WINDOW_MS), ["a"], "b")
 
 
@@ -317,8 +320,8 @@ GROUP BY a, ws
 def sliding_sum_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of b per a over sliding windows, each row counted only in its windows
     that end after the largest earlier time."""
-    orders = feed_records(spark, data_dir, "order_lines")
-    audited = lateness.audit(orders, feed_blocks(spark, data_dir, "order_lines"), delay_ms=0)
+    orders = feed_records(spark, data_dir, "order_lines", distinct=False)
+    audited = lateness.audit(orders, feed_blocks(spark, data_dir, "order_lines"), delay_ms=0, dedupe=True)
     rows = windows.sliding(audited, "ts_ms", WINDOW_MS, SLIDE_MS)
     rows = rows.where(F.col("watermark").isNull() | (F.col("window_end_ms") > F.col("watermark")))
     return windows.window_sum(rows, ["a"], "b")
@@ -339,9 +342,9 @@ GROUP BY a, ws
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timed events set aside as late under 2 s of tolerated disorder, with the
     watermark they met and the end of the window that had already closed."""
-    events = feed_records(spark, data_dir, "timed_event_lines")
+    events = feed_records(spark, data_dir, "timed_event_lines", distinct=False)
     blocks = feed_blocks(spark, data_dir, "timed_event_lines")
-    _, late = lateness.split_late(lateness.audit(events, blocks, delay_ms=DISORDER_MS, floor_ms=0))
+    _, late = lateness.split_late(lateness.audit(events, blocks, delay_ms=DISORDER_MS, floor_ms=0, dedupe=True))
     return late.select("seq", "id", "name", "ts_ms", "watermark", "window_end")
 
 

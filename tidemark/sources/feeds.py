@@ -65,10 +65,13 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 def arrivals(df: DataFrame) -> DataFrame:
     """Each arrival once: redelivered rows (same ``seq``) collapse to one.
 
-    Copies are identical, so which one survives does not matter.  The shuffle
-    is on ``seq``, which is near-unique, so it cannot be skewed by hot keys.
+    Rows sharing a ``seq`` are copies, identical in every column, and so is
+    everything derived from them; a plain ``distinct`` therefore keeps each
+    arrival exactly once.  It runs as a hash aggregate with map-side
+    combining, and its shuffle spreads on all columns, ``seq`` included, so no
+    hot key can skew it.
     """
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
 
 
 def tagged_feeds(spark: SparkSession, folder: str, names: tuple[str, ...] = FEED_NAMES) -> DataFrame:
