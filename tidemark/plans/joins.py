@@ -46,7 +46,7 @@ FROM ({PERSONS_SQL}) p LEFT JOIN ({SALARIES_SQL}) s ON p.pid = s.sid
 
 
 def left_join_changes(p: DataFrame, s: DataFrame) -> DataFrame:
-    """The left-join changelog of typed person and salary records, in contract columns."""
+    """The left-join changelog of typed person and salary records, in its published column order."""
     changes = joins.left_join_changes(persons(p), salaries(s), "id", "sid")
     return changes.select("emit_seq", "is_add", "name", "id", "age", "salary", "person_seq", "salary_seq")
 

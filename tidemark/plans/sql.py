@@ -1,4 +1,4 @@
-"""DuckDB text shared by the reference SQL of the jobs.
+"""DuckDB text shared by the SQL statements that state the jobs' results.
 
 ``valid_records_sql`` states, in SQL, which lines of a feed are valid records
 and what their fields are; ``reject_reason_sql`` states why the others fail.
