@@ -4,7 +4,8 @@ A micro-batch may run again after a failure.  Each write of batch ``N`` goes to
 its own attempt folder ``<table>/batch_id=N/attempt=<id>``; a batch counts as
 written once one attempt holds ``_SUCCESS``, and later attempts of a written
 batch are skipped.  Readers take exactly one committed attempt per batch, so a
-replayed batch is never counted twice and nothing is ever deleted.
+replayed batch is never counted twice.  ``remove_batch`` is for a job that
+supersedes a batch it wrote itself earlier in the same run.
 """
 
 from __future__ import annotations
@@ -56,6 +57,10 @@ class BatchTables:
         path = self._committed(table)[batch_id]
         return self.spark.read.schema(f"{schema}, batch_id long").parquet(path)
 
+    def remove_batch(self, table: str, batch_id: int) -> None:
+        """Remove batch ``batch_id`` of ``table``; only for batches this run wrote."""
+        self._fs.delete(self._path(f"{self.root}/{table}/batch_id={batch_id}"), True)
+
     def last_before(self, table: str, batch_id: int) -> int | None:
         """The latest committed batch id below ``batch_id``."""
         earlier = [b for b in self._committed(table) if b < batch_id]

@@ -8,13 +8,19 @@ time of all rows before it -- which gives the same answer for any batching:
 * each micro-batch of typed records is first written to the job's ``records``
   table (cutting its lineage), then audited with the lateness operator, seeded
   with the largest time of all earlier batches;
-* the batch's contributions to windows are appended to ``contributions``;
+* the batch's contributions to windows join the windows still open after the
+  previous batch (``open``); kept rows never fall in a window that had already
+  closed, by the lateness rule itself;
 * windows whose end the new largest time has passed are closed: their totals
-  or members are emitted to ``closed`` exactly once;
+  or members are emitted to ``closed`` exactly once; the rest are written as
+  the new ``open`` table, so a batch reads only what is still open, never the
+  whole history;
 * the new largest time is written last and marks the batch as done.
 
 At end of input ``flush`` emits the windows still open.  All writes go through
-``BatchTables``, so a replayed batch is skipped or rewritten identically.
+``BatchTables``, so a replayed batch is skipped or rewritten identically.  An
+``open`` table superseded by a committed successor is removed if this run
+wrote it.
 """
 
 from __future__ import annotations
@@ -48,6 +54,7 @@ class WindowRule:
     close_bound: Callable[[int], int]
     emit: Callable[[DataFrame], DataFrame]
     emit_schema: str
+    compact: Callable[[DataFrame], DataFrame] = lambda pool: pool
 
 
 def _max_ts(df: DataFrame) -> int | None:
@@ -61,6 +68,7 @@ class ExactWindowJob:
         self.rule = rule
         self.job_dir = job_dir
         self.tables = BatchTables(spark, output_dir(job_dir, "batches"))
+        self._written_open: set[int] = set()
 
     def _seen(self, batch_id: int) -> int | None:
         last = self.tables.last_before("seen", batch_id)
@@ -68,6 +76,12 @@ class ExactWindowJob:
             return None
         return self.tables.read_batch("seen", "seen_ms long", last).first()["seen_ms"]
 
+    def _open_before(self, batch_id: int) -> DataFrame:
+        last = self.tables.last_before("open", batch_id)
+        if last is None:
+            return self.spark.createDataFrame([], self.rule.contribution_schema)
+        return self.tables.read_batch("open", self.rule.contribution_schema, last).drop("batch_id")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tables, rule = self.tables, self.rule
         if tables.is_written("seen", batch_id):
@@ -79,29 +93,30 @@ class ExactWindowJob:
         audited = lateness.audit(
             records, blocks, delay_ms=rule.delay_ms, floor_ms=rule.floor_ms, seed_ms=seen
         )
-        tables.write("contributions", rule.contribute(audited), batch_id)
+        previous = self.tables.last_before("open", batch_id)
+        pool = rule.compact(self._open_before(batch_id).unionByName(rule.contribute(audited)))
         batch_max = _max_ts(records)
         new_seen = batch_max if seen is None else (seen if batch_max is None else max(seen, batch_max))
-        if new_seen is not None:
-            low = None if seen is None else rule.close_bound(seen)
+        end = F.col("window_end_ms")
+        if new_seen is None:
+            still_open = pool
+        else:
             high = rule.close_bound(new_seen)
-            contributions = tables.read("contributions", rule.contribution_schema, up_to=batch_id)
-            end = F.col("window_end_ms")
-            closing = contributions.where((end <= high) & (F.lit(True) if low is None else end > low))
-            tables.write("closed", rule.emit(closing.drop("batch_id")), batch_id)
+            tables.write("closed", rule.emit(pool.where(end <= high)), batch_id)
+            still_open = pool.where(end > high)
+        tables.write("open", still_open, batch_id)
+        self._written_open.add(batch_id)
+        if new_seen is not None:
             tables.write("seen", self.spark.createDataFrame([(new_seen,)], "seen_ms long"), batch_id)
+        if previous is not None and previous in self._written_open:
+            tables.remove_batch("open", previous)
+            self._written_open.discard(previous)
 
     def flush(self) -> None:
         """Emit every window still open: the input has ended."""
-        tables, rule = self.tables, self.rule
-        if tables.is_written("closed", FLUSH_BATCH):
+        if self.tables.is_written("closed", FLUSH_BATCH):
             return
-        last = tables.last_before("seen", FLUSH_BATCH)
-        contributions = tables.read("contributions", rule.contribution_schema)
-        if last is not None:
-            seen = tables.read_batch("seen", "seen_ms long", last).first()["seen_ms"]
-            contributions = contributions.where(F.col("window_end_ms") > rule.close_bound(seen))
-        tables.write("closed", rule.emit(contributions.drop("batch_id")), FLUSH_BATCH)
+        self.tables.write("closed", self.rule.emit(self._open_before(FLUSH_BATCH)), FLUSH_BATCH)
 
     def result(self) -> DataFrame:
         return self.tables.read("closed", self.rule.emit_schema).drop("batch_id")

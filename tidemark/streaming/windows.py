@@ -33,6 +33,10 @@ def _window_totals(contributions: DataFrame) -> DataFrame:
     )
 
 
+def _merge_sums(pool: DataFrame) -> DataFrame:
+    return pool.groupBy("a", "window_start_ms", "window_end_ms").agg(F.sum("total").alias("total"))
+
+
 def _tumbling_contribution(audited: DataFrame) -> DataFrame:
     kept = audited.where(~F.col("is_late"))
     return _partial_sums(windows.tumbling(kept, "ts_ms", WINDOW_MS))
@@ -50,6 +54,7 @@ TUMBLING_SUM = WindowRule(
     close_bound=lambda seen: seen,
     emit=_window_totals,
     emit_schema=SUM_RESULT,
+    compact=_merge_sums,
 )
 
 
@@ -71,6 +76,7 @@ SLIDING_SUM = WindowRule(
     close_bound=lambda seen: seen,
     emit=_window_totals,
     emit_schema=SUM_RESULT,
+    compact=_merge_sums,
 )
 
 
