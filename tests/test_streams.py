@@ -173,3 +173,19 @@ def test_wall_clock_sessions_close_and_account_for_every_line(spark):
     expected = {r.key: (r.total, r.n) for r in records.groupBy("key").agg(F.sum("amount").alias("total"), F.count("*").alias("n")).collect()}
     assert got == expected
     assert sessions.where(F.col("session_end") <= F.col("session_start")).count() == 0
+
+
+def test_ingest_stream_equals_table_for_any_batch_size(spark):
+    from tidemark.plans import feeds as FEEDS
+    from tidemark.sources.feeds import FEED_NAMES
+
+    source = data_dir("odd")
+    folders = {}
+    for name in FEED_NAMES:
+        folder, parts = split_feed(spark, source, name, 2)
+        for part in parts:
+            part.coalesce(1).write.mode("append").parquet(folder)
+        folders[name] = folder
+    job_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = jobs.ingest_stream(spark, folders, job_dir, max_files_per_trigger=1)
+    same(got, FEEDS.ingest_lines(spark, source))

@@ -434,3 +434,33 @@ def left_join_changelog_stream(spark: SparkSession, persons: str, salaries: str,
         spark.read.parquet(output_dir(job_dir, "padding"))
     )
     return changes.orderBy("emit_seq", "person_seq", "is_add", "salary_seq")
+
+
+# ---- ingestion -------------------------------------------------------------------------------
+
+
+def ingest_stream(
+    spark: SparkSession, folder_by_feed: dict[str, str], job_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read the named feeds as file streams into one table partitioned by source,
+    each arrival once (redeliveries dropped within the redelivery tolerance),
+    lines exactly as stored.  Returns the ingested table."""
+    from tidemark.sources.feeds import read_feed_stream
+    from tidemark.streaming.records import REDELIVERY_TOLERANCE
+
+    parts = [
+        read_feed_stream(spark, path, max_files_per_trigger).withColumn("source", F.lit(name))
+        for name, path in folder_by_feed.items()
+    ]
+    lines = parts[0]
+    for part in parts[1:]:
+        lines = lines.unionByName(part)
+    lines = lines.withWatermark("arrival_ts", REDELIVERY_TOLERANCE).dropDuplicatesWithinWatermark(["source", "seq"])
+    writer = (
+        lines.select("source", "seq", "arrival_ts", "line")
+        .writeStream.format("parquet")
+        .partitionBy("source")
+        .option("path", output_dir(job_dir, "lines"))
+    )
+    run(writer, job_dir, "lines")
+    return spark.read.parquet(output_dir(job_dir, "lines")).select("source", "seq", "arrival_ts", "line")
