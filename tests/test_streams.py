@@ -189,3 +189,29 @@ def test_ingest_stream_equals_table_for_any_batch_size(spark):
     job_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     got = jobs.ingest_stream(spark, folders, job_dir, max_files_per_trigger=1)
     same(got, FEEDS.ingest_lines(spark, source))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "stream,table",
+    [(S.left_join_pair_sum, J.left_join_pair_sum), (S.left_join_first_row_sum, J.left_join_first_row_sum)],
+    ids=["pair_sum", "first_row_sum"],
+)
+def test_left_join_state_streams_equal_tables(spark, folder, stream, table):
+    path = data_dir(folder)
+    same(stream(spark, path), table(spark, path))
+
+
+def test_left_join_pair_sum_stream_across_restarts(spark):
+    from tidemark.streaming.changes import PAIR_SUM, left_join_state_stream
+
+    source = data_dir("odd")
+    p_folder, p_parts = split_feed(spark, source, "person_lines", 3)
+    s_folder, s_parts = split_feed(spark, source, "salary_lines", 3)
+    job_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for p_part, s_part in zip(p_parts, s_parts):
+        p_part.coalesce(1).write.mode("append").parquet(p_folder)
+        s_part.coalesce(1).write.mode("append").parquet(s_folder)
+        result = left_join_state_stream(spark, p_folder, s_folder, job_dir, PAIR_SUM)
+    expected = J.left_join_pair_sum(spark, source)
+    same(result.select(*expected.columns), expected)

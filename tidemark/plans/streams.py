@@ -138,3 +138,25 @@ def _caught_up_and_closed(query) -> bool:
         return False
     sessions = [op for op in progress.get("stateOperators", []) if "WithState" in op.get("operatorName", "")]
     return bool(sessions) and all(op.get("numRowsTotal", 0) == 0 for op in sessions)
+
+
+def left_join_pair_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The left-join changelog through per-id pair-sum state, as one resumable stream."""
+    from tidemark.streaming.changes import PAIR_SUM, left_join_state_stream
+
+    persons = feed_path(data_dir, "person_lines")
+    salaries = feed_path(data_dir, "salary_lines")
+    job_dir = stable_dir(spark, "left_join_pair_sum", persons, salaries)
+    out = left_join_state_stream(spark, persons, salaries, job_dir, PAIR_SUM)
+    return out.select("person_seq", "salary_seq", "is_add", "id", "name", "age", "salary", "rendered")
+
+
+def left_join_first_row_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The left-join changelog through per-id first-row-sum state, as one resumable stream."""
+    from tidemark.streaming.changes import FIRST_ROW_SUM, left_join_state_stream
+
+    persons = feed_path(data_dir, "person_lines")
+    salaries = feed_path(data_dir, "salary_lines")
+    job_dir = stable_dir(spark, "left_join_first_row_sum", persons, salaries)
+    out = left_join_state_stream(spark, persons, salaries, job_dir, FIRST_ROW_SUM)
+    return out.select("person_seq", "salary_seq", "is_add", "id", "name", "age", "salary", "rendered")

@@ -1,0 +1,143 @@
+"""Per-id state over the left-join changelog, as one stream.
+
+The changes of an unbounded left join all happen at the arrival of a person or
+salary row, and each carries that row's seq as its ``emit_seq``.  So a
+micro-batch holds every change whose ``emit_seq`` lies in it: the matched pairs
+come from Spark's stream-stream inner join, and the null-padded adds and
+retractions follow from the batch's person and salary rows in seq order.  One
+state function per id receives all three, derives the padding, sorts the
+batch's changes in the changelog's total order and folds them through the
+per-id record state.  The state is small -- whether a salary was seen, the
+persons still waiting for one, and the fold's own value -- because the pairs
+are Spark's join's business.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from tidemark.functions import lines as L
+from tidemark.streaming.records import stream_records
+from tidemark.streaming.runs import feed_stream, output_dir, run, start
+
+OUTPUT_SCHEMA = (
+    "person_seq long, salary_seq long, is_add boolean, id int, name string, age int, salary long, rendered string"
+)
+STATE_SCHEMA = "matched boolean, waiting string, fold string"
+
+PAIR_SUM = "pair_sum"
+FIRST_ROW_SUM = "first_row_sum"
+
+
+def _render(id_, name, age, salary) -> str:
+    return f"{id_}_{name if name is not None else ''}_{age}_{salary}"
+
+
+def _changes_of_batch(id_, rows: pd.DataFrame, matched: bool, waiting: list):
+    """The id's changes in this batch, in total order, and the new padding state."""
+    changes = []
+    pairs = rows[rows["kind"] == "pair"]
+    for p_seq, s_seq, name, age, salary in zip(
+        pairs["person_seq"], pairs["salary_seq"], pairs["name"], pairs["age"], pairs["salary"]
+    ):
+        changes.append((max(int(p_seq), int(s_seq)), int(p_seq), True, int(s_seq), name, int(age), int(salary)))
+    arrivals = rows[rows["kind"] != "pair"].sort_values("seq", kind="stable")
+    for kind, seq, name, age in zip(arrivals["kind"], arrivals["seq"], arrivals["name"], arrivals["age"]):
+        seq = int(seq)
+        if kind == "person" and not matched:
+            changes.append((seq, seq, True, None, name, int(age), None))
+            waiting.append([seq, name, int(age)])
+        elif kind == "salary" and not matched:
+            matched = True
+            for p_seq, p_name, p_age in waiting:
+                changes.append((seq, p_seq, False, None, p_name, p_age, None))
+            waiting = []
+    # Total order: emit_seq, person_seq, retractions first, salary_seq (nulls first).
+    changes.sort(key=lambda c: (c[0], c[1], c[2], -1 if c[3] is None else c[3]))
+    return changes, matched, waiting
+
+
+def _fold_state(mode: str):
+    def step(key, batches, state):
+        rows = pd.concat(list(batches), ignore_index=True)
+        matched, waiting, fold = (
+            (state.get[0], json.loads(state.get[1]), json.loads(state.get[2])) if state.exists else (False, [], None)
+        )
+        changes, matched, waiting = _changes_of_batch(key[0], rows, matched, waiting)
+        out = []
+        for _, p_seq, is_add, s_seq, name, age, salary in changes:
+            salary = 0 if salary is None else salary
+            if mode == PAIR_SUM:
+                if fold is None:
+                    emitted = (name, age, salary)
+                else:
+                    emitted = (fold[0], fold[1], fold[2] + salary)
+                fold = [name, age, salary]
+            else:
+                fold = [name, age, salary] if fold is None else [fold[0], fold[1], fold[2] + salary]
+                emitted = tuple(fold)
+            out.append((p_seq, s_seq, is_add, key[0], emitted[0], emitted[1], emitted[2], _render(key[0], *emitted)))
+        state.update((matched, json.dumps(waiting), json.dumps(fold)))
+        yield pd.DataFrame(out, columns=[f.split()[0] for f in OUTPUT_SCHEMA.split(", ")])
+
+    return step
+
+
+def left_join_state_stream(
+    spark: SparkSession, persons: str, salaries: str, job_dir: str, mode: str = PAIR_SUM, live: bool = False
+):
+    """The left-join changelog of the person and salary feeds, flags ignored,
+    through per-id ``pair_sum`` state (each change emits the previous record
+    with previous plus current salary) or ``first_row_sum`` state (first
+    record's fields, running total), as one resumable stream."""
+    p_lines = feed_stream(spark, persons, f"{job_dir}/persons")
+    s_lines = feed_stream(spark, salaries, f"{job_dir}/salaries")
+    p = stream_records(p_lines, L.PERSON).select(
+        F.col("seq").alias("person_seq"), "name", F.col("pid").alias("id"), "age"
+    )
+    s = stream_records(s_lines, L.SALARY).select(F.col("seq").alias("salary_seq"), "sid", "salary")
+    columns = ["kind", "id", "seq", "person_seq", "salary_seq", "name", "age", "salary"]
+    pairs = p.join(s, F.expr("id = sid"), "inner").select(
+        F.lit("pair").alias("kind"),
+        "id",
+        F.lit(None).cast("long").alias("seq"),
+        "person_seq",
+        "salary_seq",
+        "name",
+        "age",
+        "salary",
+    )
+    person_rows = p.select(
+        F.lit("person").alias("kind"),
+        "id",
+        F.col("person_seq").alias("seq"),
+        "person_seq",
+        F.lit(None).cast("long").alias("salary_seq"),
+        "name",
+        "age",
+        F.lit(None).cast("int").alias("salary"),
+    )
+    salary_rows = s.select(
+        F.lit("salary").alias("kind"),
+        F.col("sid").alias("id"),
+        F.col("salary_seq").alias("seq"),
+        F.lit(None).cast("long").alias("person_seq"),
+        "salary_seq",
+        F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("int").alias("age"),
+        "salary",
+    )
+    tagged = pairs.select(*columns).unionByName(person_rows.select(*columns)).unionByName(salary_rows.select(*columns))
+    folded = tagged.groupBy("id").applyInPandasWithState(
+        _fold_state(mode), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    writer = folded.writeStream.format("parquet").option("path", output_dir(job_dir, mode))
+    if live:
+        return [start(writer, job_dir, mode, live=True)]
+    run(writer, job_dir, mode)
+    return spark.read.parquet(output_dir(job_dir, mode))
