@@ -390,7 +390,8 @@ def left_join_changelog_stream(spark: SparkSession, persons: str, salaries: str,
     * null-padded adds and their retractions come from a per-id state holding
       only whether a salary was seen and the persons still waiting for one.
 
-    The changelog is the union of the two tables in its total order.
+    Both branches run in one query whose sink is the changelog table, read back
+    in its total order; the two feeds' bad lines go to one quarantine table.
     """
     p_lines = feed_stream(spark, persons, f"{job_dir}/persons")
     s_lines = feed_stream(spark, salaries, f"{job_dir}/salaries")
@@ -422,18 +423,16 @@ def left_join_changelog_stream(spark: SparkSession, persons: str, salaries: str,
     padding = tagged.groupBy("id").applyInPandasWithState(
         _padding_changes, PADDING_SCHEMA, "matched boolean, waiting string", "append", GroupStateTimeout.NoTimeout
     )
-    queries = [
-        _quarantine(spark, p_lines, L.PERSON, job_dir, "person_lines", live),
-        _quarantine(spark, s_lines, L.SALARY, job_dir, "salary_lines", live),
-        _append(pairs, job_dir, "pairs", live),
-        _append(padding, job_dir, "padding", live),
-    ]
-    if live:
-        return queries
-    changes = spark.read.parquet(output_dir(job_dir, "pairs")).unionByName(
-        spark.read.parquet(output_dir(job_dir, "padding"))
+    changes = pairs.unionByName(padding)
+    rejects = stream_rejects(p_lines, L.PERSON).withColumn("source", F.lit("person_lines")).unionByName(
+        stream_rejects(s_lines, L.SALARY).withColumn("source", F.lit("salary_lines"))
     )
-    return changes.orderBy("emit_seq", "person_seq", "is_add", "salary_seq")
+    quarantine = rejects.writeStream.format("parquet").option("path", output_dir(job_dir, "quarantine"))
+    if live:
+        return [start(quarantine, job_dir, "quarantine", live=True), _append(changes, job_dir, "changes", True)]
+    run(quarantine, job_dir, "quarantine")
+    _append(changes, job_dir, "changes", False)
+    return spark.read.parquet(output_dir(job_dir, "changes")).orderBy("emit_seq", "person_seq", "is_add", "salary_seq")
 
 
 # ---- ingestion -------------------------------------------------------------------------------
