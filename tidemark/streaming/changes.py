@@ -41,14 +41,22 @@ def _render(id_, name, age, salary) -> str:
 def _changes_of_batch(id_, rows: pd.DataFrame, matched: bool, waiting: list):
     """The id's changes in this batch, in total order, and the new padding state."""
     changes = []
-    pairs = rows[rows["kind"] == "pair"]
-    for p_seq, s_seq, name, age, salary in zip(
-        pairs["person_seq"], pairs["salary_seq"], pairs["name"], pairs["age"], pairs["salary"]
+    arrivals = []
+    for kind, seq, p_seq, s_seq, name, age, salary in zip(
+        rows["kind"].tolist(),
+        rows["seq"].tolist(),
+        rows["person_seq"].tolist(),
+        rows["salary_seq"].tolist(),
+        rows["name"].tolist(),
+        rows["age"].tolist(),
+        rows["salary"].tolist(),
     ):
-        changes.append((max(int(p_seq), int(s_seq)), int(p_seq), True, int(s_seq), name, int(age), int(salary)))
-    arrivals = rows[rows["kind"] != "pair"].sort_values("seq", kind="stable")
-    for kind, seq, name, age in zip(arrivals["kind"], arrivals["seq"], arrivals["name"], arrivals["age"]):
-        seq = int(seq)
+        if kind == "pair":
+            changes.append((max(int(p_seq), int(s_seq)), int(p_seq), True, int(s_seq), name, int(age), int(salary)))
+        else:
+            arrivals.append((int(seq), kind, name, age))
+    arrivals.sort(key=lambda a: a[0])
+    for seq, kind, name, age in arrivals:
         if kind == "person" and not matched:
             changes.append((seq, seq, True, None, name, int(age), None))
             waiting.append([seq, name, int(age)])
@@ -64,7 +72,8 @@ def _changes_of_batch(id_, rows: pd.DataFrame, matched: bool, waiting: list):
 
 def _fold_state(mode: str):
     def step(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True)
+        frames = [f for f in batches if len(f)]
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         matched, waiting, fold = (
             (state.get[0], json.loads(state.get[1]), json.loads(state.get[2])) if state.exists else (False, [], None)
         )
@@ -83,7 +92,8 @@ def _fold_state(mode: str):
                 emitted = tuple(fold)
             out.append((p_seq, s_seq, is_add, key[0], emitted[0], emitted[1], emitted[2], _render(key[0], *emitted)))
         state.update((matched, json.dumps(waiting), json.dumps(fold)))
-        yield pd.DataFrame(out, columns=[f.split()[0] for f in OUTPUT_SCHEMA.split(", ")])
+        if out:
+            yield pd.DataFrame(out, columns=[f.split()[0] for f in OUTPUT_SCHEMA.split(", ")])
 
     return step
 

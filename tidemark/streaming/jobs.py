@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +43,24 @@ def _append(df: DataFrame, job_dir: str, table: str, live: bool):
 RUNNING_SUM_SCHEMA = "seq long, key string, label string, amount int, total long"
 
 
+def in_seq_order(batches) -> pd.DataFrame:
+    """A group's rows of one micro-batch, in ``seq`` order."""
+    frames = [f for f in batches if len(f)]
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    order = np.argsort(rows["seq"].to_numpy(), kind="stable")
+    return rows.iloc[order]
+
+
 def _running_total(key, batches, state):
     """One key's rows of a micro-batch in seq order, each with the key's running total."""
-    frames = list(batches)
-    rows = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
+    rows = in_seq_order(batches)
     before = state.get[0] if state.exists else 0
-    totals = rows["amount"].astype("int64").cumsum() + before
-    state.update((int(totals.iloc[-1]),))
-    yield rows.assign(total=totals)[["seq", "key", "label", "amount", "total"]]
+    totals = np.cumsum(rows["amount"].to_numpy(dtype="int64")) + before
+    state.update((int(totals[-1]),))
+    yield pd.DataFrame(
+        {"seq": rows["seq"].to_numpy(), "key": rows["key"].to_numpy(), "label": rows["label"].to_numpy(),
+         "amount": rows["amount"].to_numpy(), "total": totals}
+    )
 
 
 def running_sum_stream(
@@ -256,7 +267,7 @@ CHANGELOG_SCHEMA = "seq long, is_add boolean, pid int, salary long"
 
 def _total_changes(key, batches, state):
     """One pid's rows of a micro-batch in seq order, as retract/add changes of its total."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    rows = in_seq_order(batches)
     seen = state.exists
     total = state.get[0] if seen else 0
     out = []
@@ -269,7 +280,8 @@ def _total_changes(key, batches, state):
             out.append((seq, True, key[0], new))
         seen, total = True, new
     state.update((total,))
-    yield pd.DataFrame(out, columns=["seq", "is_add", "pid", "salary"])
+    if out:
+        yield pd.DataFrame(out, columns=["seq", "is_add", "pid", "salary"])
 
 
 def group_sum_changelog_stream(spark: SparkSession, feed: str, job_dir: str, live: bool = False):
@@ -364,11 +376,16 @@ PADDING_SCHEMA = (
 def _padding_changes(key, batches, state):
     """Null-padded changes of one id: persons seen before any salary get an add
     of (person, NULL); the id's first salary retracts each of them."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
     matched = state.get[0] if state.exists else False
+    if matched:
+        # Padding ends with the id's first salary; later rows change nothing here.
+        for _ in batches:
+            pass
+        return
+    rows = in_seq_order(batches)
     waiting = json.loads(state.get[1]) if state.exists else []
     out = []
-    for kind, seq, name, age in zip(rows["kind"], rows["seq"], rows["name"], rows["age"]):
+    for kind, seq, name, age in zip(rows["kind"].tolist(), rows["seq"].tolist(), rows["name"].tolist(), rows["age"].tolist()):
         if kind == "person" and not matched:
             out.append((int(seq), True, name, key[0], int(age), None, int(seq), None))
             waiting.append([int(seq), name, int(age)])
@@ -378,7 +395,8 @@ def _padding_changes(key, batches, state):
                 out.append((int(seq), False, p_name, key[0], p_age, None, p_seq, None))
             waiting = []
     state.update((matched, json.dumps(waiting)))
-    yield pd.DataFrame(out, columns=[f.split()[0] for f in PADDING_SCHEMA.split(", ")])
+    if out:
+        yield pd.DataFrame(out, columns=[f.split()[0] for f in PADDING_SCHEMA.split(", ")])
 
 
 def left_join_changelog_stream(spark: SparkSession, persons: str, salaries: str, job_dir: str, live: bool = False):
