@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.operators.ordered import Blocks
 
@@ -146,9 +147,7 @@ def _combine(frames: list[pd.DataFrame], rows: list[tuple], columns: list[str])
 
 
 def _columns(schema: str) -> list[str]:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return [f.name for f in _parse_datatype_string(schema).fields]
+    return [f.name for f in StructType.fromDDL(schema).fields]
 
 
 def window_reduce(
@@ -171,8 +170,8 @@ def window_reduce(
     """
     staged = df.withColumn("_block", blocks.of(order))
     part_keys = [*keys, "_block"]
-    block_field = "_block long"
-    partial_schema = ", ".join([*schema.split(",")[: len(keys)], block_field, *schema.split(",")[len(keys):]])
+    fields = StructType.fromDDL(schema).fields
+    partial_schema = StructType([*fields[: len(keys)], StructField("_block", LongType()), *fields[len(keys) :]])
     partials = _clustered(staged, part_keys, [order]).select(*part_keys, *values).mapInPandas(
         _reduce_groups(part_keys, values, combine), partial_schema
     )

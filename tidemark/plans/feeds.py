@@ -181,8 +181,14 @@ LINE_REJECTS_SQL = " UNION ALL ".join(reject_reason_sql(name) for name in FEED_N
 
 
 def line_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed: stored rows, arrivals, and null, empty, malformed and valid arrivals."""
-    return parse.line_quality_summary(tagged_feeds(spark, data_dir))
+    """Per feed: stored rows, arrivals, and null, empty, malformed and valid arrivals.
+    Every feed gets a row, with zeros if it is empty."""
+    summary = parse.line_quality_summary(tagged_feeds(spark, data_dir))
+    # One row per feed name: eight rows, joined to eight rows.
+    names = spark.createDataFrame([(name,) for name in FEED_NAMES], "source string")
+    counts = [c for c in summary.columns if c != "source"]
+    joined = names.join(F.broadcast(summary), "source", "left")
+    return joined.select("source", *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in counts])
 
 
 LINE_QUALITY_SUMMARY_SQL = " UNION ALL ".join(
