@@ -215,3 +215,18 @@ def test_left_join_pair_sum_stream_across_restarts(spark):
         result = left_join_state_stream(spark, p_folder, s_folder, job_dir, PAIR_SUM)
     expected = J.left_join_pair_sum(spark, source)
     same(result.select(*expected.columns), expected)
+
+
+def test_stream_jobs_quarantine_bad_lines_once(spark):
+    """The quarantine a stream job writes equals the feed's rejects, each arrival once."""
+    from tidemark.operators import parse
+    from tidemark.functions.lines import FEED_FORMATS
+    from tidemark.streaming.changes import PAIR_SUM, left_join_state_stream
+    from tidemark.streaming.runs import output_dir
+
+    source = data_dir("odd")
+    job_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    left_join_state_stream(spark, f"{source}/person_lines.parquet", f"{source}/salary_lines.parquet", job_dir, PAIR_SUM)
+    got = spark.read.parquet(output_dir(job_dir, "quarantine")).where(F.col("source") == "person_lines")
+    expected = parse.rejects(read_feed(spark, feed_path(source, "person_lines")), FEED_FORMATS["person_lines"])
+    same(got.select("seq", "line", "reason"), expected)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.functions import lines as L
-from tidemark.streaming.records import stream_records
+from tidemark.streaming.records import stream_records, stream_rejects
 from tidemark.streaming.runs import feed_stream, output_dir, run, start
 
 OUTPUT_SCHEMA = (
@@ -147,7 +147,12 @@ def left_join_state_stream(
         _fold_state(mode), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     writer = folded.writeStream.format("parquet").option("path", output_dir(job_dir, mode))
+    rejects = stream_rejects(p_lines, L.PERSON).withColumn("source", F.lit("person_lines")).unionByName(
+        stream_rejects(s_lines, L.SALARY).withColumn("source", F.lit("salary_lines"))
+    )
+    quarantine = rejects.writeStream.format("parquet").option("path", output_dir(job_dir, "quarantine"))
     if live:
-        return [start(writer, job_dir, mode, live=True)]
+        return [start(quarantine, job_dir, "quarantine", live=True), start(writer, job_dir, mode, live=True)]
+    run(quarantine, job_dir, "quarantine")
     run(writer, job_dir, mode)
     return spark.read.parquet(output_dir(job_dir, mode))
