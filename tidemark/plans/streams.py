@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tidemark.session import stable_dir
 from tidemark.sources.feeds import feed_path
 from tidemark.streaming import jobs
+from tidemark.streaming.changes import FIRST_ROW_SUM, PAIR_SUM, left_join_state_stream
+from tidemark.streaming.exact import run_exact_window_job
+from tidemark.streaming.windows import SLIDING_SUM, TUMBLING_SUM, WINDOW_MEMBERS
 
 
 def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +74,6 @@ def window_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exact(spark: SparkSession, data_dir: str, feed_name: str, job: str, rule) -> DataFrame:
-    from tidemark.streaming.exact import run_exact_window_job
-
     feed = feed_path(data_dir, feed_name)
     return run_exact_window_job(spark, feed, stable_dir(spark, job, feed), rule)
 
@@ -81,24 +82,18 @@ def tumbling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of b per a and 5 s window of the order stream, late rows (ascending
     watermark) dropped, each window emitted once when it closes, open ones at
     the end of input."""
-    from tidemark.streaming.windows import TUMBLING_SUM
-
     return _exact(spark, data_dir, "order_lines", "tumbling_sum", TUMBLING_SUM)
 
 
 def sliding_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of b per a over 5 s windows every 2 s of the order stream; a row is
     dropped only from windows already closed when it arrived."""
-    from tidemark.streaming.windows import SLIDING_SUM
-
     return _exact(spark, data_dir, "order_lines", "sliding_sum", SLIDING_SUM)
 
 
 def window_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of each id's 5 s window of the timed event stream, late rows
     (2 s of tolerated disorder) dropped, emitted as windows close."""
-    from tidemark.streaming.windows import WINDOW_MEMBERS
-
     return _exact(spark, data_dir, "timed_event_lines", "window_members", WINDOW_MEMBERS)
 
 
@@ -142,8 +137,6 @@ def _caught_up_and_closed(query) -> bool:
 
 def left_join_pair_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left-join changelog through per-id pair-sum state, as one resumable stream."""
-    from tidemark.streaming.changes import PAIR_SUM, left_join_state_stream
-
     persons = feed_path(data_dir, "person_lines")
     salaries = feed_path(data_dir, "salary_lines")
     job_dir = stable_dir(spark, "left_join_pair_sum", persons, salaries)
@@ -153,8 +146,6 @@ def left_join_pair_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def left_join_first_row_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left-join changelog through per-id first-row-sum state, as one resumable stream."""
-    from tidemark.streaming.changes import FIRST_ROW_SUM, left_join_state_stream
-
     persons = feed_path(data_dir, "person_lines")
     salaries = feed_path(data_dir, "salary_lines")
     job_dir = stable_dir(spark, "left_join_first_row_sum", persons, salaries)
