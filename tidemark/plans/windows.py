@@ -15,6 +15,8 @@ from tidemark.session import run_dir
 from tidemark.sources.feeds import feed_path, read_feed
 from tidemark.sources.sinks import read_table, write_table
 
+# Job settings, in milliseconds: tumbling and sliding window size, slide of the
+# sliding windows, session gap, and disorder tolerated by the bounded watermark.
 WINDOW_MS = 5000
 SLIDE_MS = 2000
 SESSION_GAP_MS = 5000

@@ -22,6 +22,7 @@ from tidemark.functions.time import to_timestamp
 from tidemark.streaming.records import stream_records, stream_rejects
 from tidemark.streaming.runs import declare_end_of_input, feed_stream, output_dir, run, start
 
+# Session gap and window size of the streaming jobs.
 SESSION_GAP = "5 seconds"
 WINDOW = "5 seconds"
 

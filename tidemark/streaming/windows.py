@@ -10,6 +10,7 @@ from tidemark.functions.time import to_timestamp
 from tidemark.operators import windows
 from tidemark.streaming.exact import WindowRule
 
+# Window size and slide of the streaming window jobs, in milliseconds.
 WINDOW_MS = 5000
 SLIDE_MS = 2000
 
