@@ -230,3 +230,18 @@ def test_stream_jobs_quarantine_bad_lines_once(spark):
     got = spark.read.parquet(output_dir(job_dir, "quarantine")).where(F.col("source") == "person_lines")
     expected = parse.rejects(read_feed(spark, feed_path(source, "person_lines")), FEED_FORMATS["person_lines"])
     same(got.select("seq", "line", "reason"), expected)
+
+
+def test_bounded_micro_batches_give_the_same_running_sums(spark):
+    source = data_dir("odd")
+    folder, parts = split_feed(spark, source, "amount_lines", 4)
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(folder)
+    job_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.conf.set("spark.tidemark.maxFilesPerTrigger", "1")
+    try:
+        result = jobs.running_sum_stream(spark, folder, job_dir)
+    finally:
+        spark.conf.unset("spark.tidemark.maxFilesPerTrigger")
+    expected = K.running_sum(spark, source)
+    same(result.select(*expected.columns), expected)

@@ -27,6 +27,9 @@ from tidemark.functions.lines import STRING, LineFormat
 from tidemark.sources.feeds import LINE_SCHEMA, read_feed_stream
 
 END = "_end_of_input"
+# Session setting that bounds each micro-batch to this many new files, and with
+# it the rows of any one key that a stateful function sees in a batch.
+MAX_FILES_CONF = "spark.tidemark.maxFilesPerTrigger"
 LATEST_MS = 253402300799999
 LATEST_ARRIVAL = dt.datetime(9999, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
 LIVE_TRIGGER = "2 seconds"
@@ -105,7 +108,12 @@ def declare_end_of_input(spark: SparkSession, job_dir: str, fmt: LineFormat, tim
 
 def feed_stream(spark: SparkSession, path: str, job_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a file stream, unioned with the job's end-of-input marker
-    folder; ``_end_of_input`` tells the marker row apart."""
+    folder; ``_end_of_input`` tells the marker row apart.  Without an explicit
+    ``max_files_per_trigger`` the session setting ``spark.tidemark.maxFilesPerTrigger``
+    applies, if set."""
+    if max_files_per_trigger is None:
+        configured = spark.conf.get(MAX_FILES_CONF, None)
+        max_files_per_trigger = int(configured) if configured else None
     ensure_dir(spark, marker_dir(job_dir))
     lines = read_feed_stream(spark, path, max_files_per_trigger).withColumn(END, F.lit(False))
     marker = spark.readStream.schema(LINE_SCHEMA).parquet(marker_dir(job_dir)).withColumn(END, F.lit(True))
