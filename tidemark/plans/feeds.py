@@ -60,6 +60,17 @@ def typed_feed(
     fmt = L.FEED_FORMATS[feed]
     classified = parse.classify(read_feed(spark, feed_path(data_dir, feed)), fmt)
     classified = arrivals(classified.where(F.col("outcome") != L.OUTCOME_EMPTY))
+    # Valid rows keep only their fields, quarantined rows only their line and
+    # reason: the other half is null, which Parquet stores almost for free.
+    valid = F.col("outcome") == L.OUTCOME_VALID
+    classified = classified.select(
+        "seq",
+        "arrival_ts",
+        F.when(~valid, F.col("line")).alias("line"),
+        "outcome",
+        "reason",
+        *[F.when(valid, F.col(name)).alias(name) for name in fmt.field_names],
+    )
     out = run_dir(spark, job or f"typed_{feed}")
     write_table(classified, out, partition_by=["outcome"])
     written = read_table(spark, out)
