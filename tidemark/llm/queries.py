@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import chat, decontaminate, jaccard, mixing, pages, quality, tokens, vectors, warc
+from tidemark.llm import chat, decontaminate, jaccard, mixing, pages, pitman_yor, quality, tokens, vectors, warc
 from tidemark.session import run_dir
 
 #: Tokens that fit into a model's context.
@@ -23,6 +23,12 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     return chat.read_back(chat.format_conversations(conversations))
 
 
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents under a hierarchical Pitman-Yor model; a fifth, by a checksum of the id, is held out from it."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return pitman_yor.score(_table(spark, data_dir, "documents").withColumn("held_out", held_out))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of each document and its number of links: Jaccard similarity
     of five-word shingles of 0.8 or more."""
