@@ -13,19 +13,27 @@ from pyspark.sql import functions as F
 PART = 512
 
 
-def in_parts(rows: DataFrame, key: str, by: str, most: int = PART) -> DataFrame:
-    """Divide large groups so that no task holds more than about twice ``most`` rows of one.
+def places(rows: DataFrame, key: str, by: str, most: int = PART) -> DataFrame:
+    """Where each row meets the others of its group, so that no task holds more than about
+    twice ``most`` rows of one.
 
-    A group of n rows has ceil(n / most) parts, and each row goes once to every pair
-    of parts that includes its own.  Adds ``part`` and the pair ``i``, ``j``; rows of
-    the same (key, i, j) are in one partition and follow each other.
+    A group of n rows has ceil(n / most) parts, and each row goes once to every pair of
+    parts that includes its own.  Returns ``by`` and an array of ``places``: key, i and
+    j, the pair, and part, the row's own.
     """
+    rows = rows.select(by, key)
     sizes = rows.groupBy(key).count().withColumn("parts", F.ceil(F.col("count") / most).cast("int")).drop("count")
     own = F.pmod(F.xxhash64(by), F.col("parts").cast("long")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    rows = rows.join(sizes, key).withColumn("part", own).withColumn("j", other).drop("parts")
-    rows = rows.withColumn("i", F.least("part", "j")).withColumn("j", F.greatest("part", "j"))
-    return rows.repartition(key, "i", "j").sortWithinPartitions(key, "i", "j")
+    rows = rows.join(sizes, key).withColumn("part", own)
+    pair = lambda k: F.struct(F.col(key).alias("key"), F.least("part", k).alias("i"), F.greatest("part", k).alias("j"), "part")
+    rows = rows.select(by, F.transform(F.sequence(F.lit(0), F.col("parts") - 1), pair).alias("places"))
+    return rows.groupBy(by).agg(F.flatten(F.collect_list("places")).alias("places"))
+
+
+def meet(rows: DataFrame) -> DataFrame:
+    """Send rows to all their ``places``: rows of the same (key, i, j) follow each other in one partition."""
+    rows = rows.withColumn("place", F.explode("places")).select(*(c for c in rows.columns if c != "places"), "place.*")
+    return rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
 
 
 def by_group(

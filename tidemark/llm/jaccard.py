@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.groups import by_group, in_parts, shared, smallest_reached
+from tidemark.llm.groups import by_group, meet, places, shared, smallest_reached
 from tidemark.llm.storage import written
 from tidemark.llm.words import Words, mix, shingles, split
 
@@ -28,7 +28,7 @@ DRAWN = 1.5
 #: Splits of a bucket before it is compared pair by pair whatever its size.
 DEPTH = 3
 #: Buckets of at most this many sets are not split further.
-SMALL = 64
+SMALL = 4
 #: Shingles worked on at once.
 STEP = 1 << 19
 
@@ -158,20 +158,22 @@ def similar(documents: DataFrame, *, width: int = 5, threshold: float = 0.8, rec
     worded = written(worded, "equal-sets")
     first = worded.select(F.col("first").alias("doc"), "copies")
     keys = written(_buckets(sets.join(first.select("doc"), "doc", "left_semi")), "buckets")
-    own = keys.groupBy("doc").agg(F.sort_array(F.collect_set("key")).alias("keys")).join(first, "doc")
+    own = places(keys, "key", "doc").join(first, "doc")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for some in _pieces(batch.column("text"), width):
                 n = len(some.rows) - 1
-                held = pa.ListArray.from_arrays(pa.array(some.rows.astype(np.int32)), pa.array(some.hashes.view(np.int64)))
-                kept = [batch.column(c).slice(at, n) for c in ("doc", "copies", "keys")]
+                # Half of each hash is enough to compare members within a bucket.
+                held = pa.ListArray.from_arrays(pa.array(some.rows.astype(np.int32)), pa.array((some.hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+                kept = [batch.column(c).slice(at, n) for c in ("doc", "copies", "places")]
                 at += n
-                yield pa.RecordBatch.from_arrays([*kept, held], ["doc", "copies", "keys", "members"])
+                yield pa.RecordBatch.from_arrays([*kept, held], ["doc", "copies", "places", "members"])
 
-    members = texts.join(own, "doc").mapInArrow(shingle, "doc long, copies long, keys array<long>, members array<long>")
-    met = in_parts(members.withColumn("key", F.explode("keys")), "key", "doc")
+    placed = "array<struct<key: long, i: int, j: int, part: int>>"
+    members = texts.join(own, "doc").mapInArrow(shingle, f"doc long, copies long, places {placed}, members array<int>")
+    met = meet(members.withColumn("keys", F.array_distinct("places.key")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return by_group(batches, ["key", "i", "j"], lambda group: _compare(group, threshold))

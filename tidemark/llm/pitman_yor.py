@@ -26,16 +26,18 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.groups import by_group
 from tidemark.llm.kneser_ney import BITS, CLASSES
-from tidemark.llm.storage import written
+from tidemark.llm.storage import replaced, written
 from tidemark.llm.words import SPACED, bounds, buffers, mix, split
 
-DEPTH = 3
+DEPTH = 2
 #: Discount and strength of the root, then of contexts of one letter and more.
-DISCOUNT, STRENGTH = (0.6, 0.75, 0.8, 0.85), (1.0, 1.0, 1.0, 1.0)
+DISCOUNT, STRENGTH = (0.6, 0.75, 0.8), (1.0, 1.0, 1.0)
 #: Sweeps before and with averaging.
 FIRST, AVERAGED = 2, 3
 #: Bytes of text for each shard of words, and tokens of a block of texts.
-SHARD_BYTES, BLOCK = 1 << 24, 1 << 20
+SHARD_BYTES, BLOCK = 1 << 24, 3 << 20
+#: Steps to which a log10 probability is rounded on its way to the texts: 1 / 4000.
+STEPS = 4000
 END = mix(np.array([0], np.uint64) + np.uint64(7))[0]
 
 
@@ -186,9 +188,9 @@ def opened(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.r
     return tables
 
 
-STATE = "shard int, word binary, context binary, count binary, tables array<binary>, average binary, level array<int>, where array<int>, customers array<long>, opened array<long>, known array<long>"
+STATE = "shard int, words binary, times binary, contexts binary, counts binary, tables array<binary>, average binary, level array<int>, where array<int>, customers array<long>, opened array<long>, known array<long>"
 _STATE = pa.schema([
-    ("shard", pa.int32()), ("word", pa.binary()), ("context", pa.binary()), ("count", pa.binary()), ("tables", pa.list_(pa.binary())), ("average", pa.binary()),
+    ("shard", pa.int32()), *((n, pa.binary()) for n in ("words", "times", "contexts", "counts")), ("tables", pa.list_(pa.binary())), ("average", pa.binary()),
     ("level", pa.list_(pa.int32())), ("where", pa.list_(pa.int32())), *((n, pa.list_(pa.int64())) for n in ("customers", "opened", "known")),
 ])
 
@@ -200,14 +202,15 @@ def _state(shard: int, dishes: Shard, tables: list[np.ndarray], average: np.ndar
         known = np.bincount(at, own > 0) if level == 0 else np.zeros(len(where))
         for out, x in zip(sums, (np.full(len(where), level), where, np.bincount(at, own), np.bincount(at, tables[level]), known)):
             out.append(x.astype(np.int64))
-    packed = [pack(dishes.word), pack(dishes.where[DEPTH]), pack(dishes.count), [pack(t) for t in tables], pack(average)]
+    words, times = np.unique(dishes.word, return_counts=True)
+    packed = [pack(words), pack(times.astype(np.int32)), pack(dishes.where[DEPTH]), pack(dishes.count), [pack(t) for t in tables], pack(average)]
     values = [shard, *packed, *(np.concatenate(x) for x in sums)]
     return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, _STATE)], schema=_STATE)
 
 
 def _read(row: dict) -> tuple[Shard, list[np.ndarray], np.ndarray]:
-    dishes = Shard(unpack(row["word"], np.uint64), unpack(row["context"], np.int32), unpack(row["count"], np.int64))
-    return dishes, [unpack(t, np.int64) for t in row["tables"]], unpack(row["average"], np.float64)
+    dishes = Shard(*_pairs(row), unpack(row["counts"], np.int64))
+    return dishes, [unpack(t, np.int64) for t in row["tables"]], unpack(row["average"], np.float32)
 
 
 def _pairs(message: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -224,7 +227,7 @@ def _gather(group: pa.Table) -> pa.RecordBatch:
     new = np.ones(len(word), bool)
     new[1:] = (word[1:] != word[:-1]) | (context[1:] != context[:-1])
     dishes = Shard(word[new], context[new], np.add.reduceat(count, np.flatnonzero(new)))
-    return _state(rows[0]["shard"], dishes, dishes.alone(), np.zeros(int(new.sum())))
+    return _state(rows[0]["shard"], dishes, dishes.alone(), np.zeros(int(new.sum()), np.float32))
 
 
 def _totals(states: DataFrame) -> Totals:
@@ -274,13 +277,13 @@ def score(documents: DataFrame, held_out: str = "held_out", seed: int = 0) -> Da
 
         def reseat(batches: Iterator[pa.RecordBatch], held=held, sweep=sweep) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in batch.select(["shard", "word", "context", "count", "tables", "average"]).to_pylist():
+                for row in batch.select(["shard", "words", "times", "contexts", "counts", "tables", "average"]).to_pylist():
                     dishes, tables, average = _read(row)
                     if sweep > FIRST:
-                        average += dishes.probabilities(tables, held.value)[-1]
+                        average = average + dishes.probabilities(tables, held.value)[-1].astype(np.float32)
                     yield _state(row["shard"], dishes, dishes.seat(tables, held.value, np.random.default_rng((seed, sweep, row["shard"]))), average)
 
-        states = written(states.mapInArrow(reseat, STATE), "seating")
+        states = replaced(states.mapInArrow(reseat, STATE), "seating", states)
         totals = _totals(states)
     held = documents.sparkSession.sparkContext.broadcast(totals)
 
@@ -288,7 +291,8 @@ def score(documents: DataFrame, held_out: str = "held_out", seed: int = 0) -> Da
         """For each block, the log10 probability of its pairs and the training count of their words."""
         rows = group.to_pylist()
         dishes, tables, average = _read(next(r for r in rows if r["tables"] is not None))
-        chance = np.log10((average + dishes.probabilities(tables, held.value)[-1]) / AVERAGED).astype(np.float32)
+        chance = np.log10((average + dishes.probabilities(tables, held.value)[-1]) / AVERAGED)
+        chance = np.minimum(np.rint(-STEPS * chance), 65535).astype(np.uint16)
         word = np.cumsum(np.r_[False, dishes.word[1:] != dishes.word[:-1]])
         seen = np.bincount(word, dishes.count).astype(np.int64)[word]
         key = mix(dishes.word) + dishes.where[DEPTH].astype(np.uint64)
@@ -303,7 +307,8 @@ def score(documents: DataFrame, held_out: str = "held_out", seed: int = 0) -> Da
         kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["block", "shard", "chance", "seen"])
 
-    asked = messages.drop("counts").unionByName(states.select("shard", "word", "context", "count", "tables", "average"), allowMissingColumns=True)
+    state = states.select("shard", "words", "times", "contexts", "counts", "tables", "average")
+    asked = messages.drop("counts").unionByName(state, allowMissingColumns=True)
     asked = asked.repartition(shards, "shard").sortWithinPartitions("shard")
     answers = asked.mapInArrow(lambda batches: by_group(batches, ["shard"], answer), "block long, shard int, chance binary, seen binary")
     answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "chance", "seen"))).alias("answers"))
@@ -314,7 +319,7 @@ def score(documents: DataFrame, held_out: str = "held_out", seed: int = 0) -> Da
             for row in range(batch.num_rows):
                 ids, held_out, sizes, at, found = (batch.column(c)[row] for c in ("doc_id", "held_out", "n_tokens", "at", "answers"))
                 at, found, n = unpack(at.as_py(), np.int32), found.as_py(), np.array(sizes.as_py())
-                chance = np.concatenate([unpack(a["chance"], np.float32) for a in found]).astype(np.float64)[at]
+                chance = np.concatenate([unpack(a["chance"], np.uint16) for a in found])[at] / -STEPS
                 seen = np.concatenate([unpack(a["seen"], np.int64) for a in found])[at]
                 base = np.log10((seen + 0.5) / (train_tokens + 0.5 * (known_words + 1)))
                 begin = np.cumsum(n) - n

@@ -14,3 +14,14 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, name)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def replaced(rows: DataFrame, name: str, *before: DataFrame) -> DataFrame:
+    """Like `written`, and then delete the tables in ``before``, which must be results of this
+    module from the same run that nothing else reads."""
+    new = written(rows, name)
+    jvm, conf = rows.sparkSession._jvm, rows.sparkSession._jsc.hadoopConfiguration()
+    for folder in {file.rpartition("/")[0] for old in before for file in old.inputFiles()}:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(conf).delete(path, True)
+    return new

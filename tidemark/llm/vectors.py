@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.groups import by_group, in_parts, shared, smallest_reached
+from tidemark.llm.groups import by_group, meet, places, shared, smallest_reached
 from tidemark.llm.storage import written
 from tidemark.llm.words import mix
 
@@ -86,7 +86,7 @@ def near(embeddings: DataFrame, *, least: float = 0.95) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*some.columns, pa.array(keys, pa.list_(pa.int64()))], ["vec_id", "v", "copies", "keys"])
 
     placed = first.mapInArrow(place, "vec_id long, v array<double>, copies long, keys array<long>")
-    met = in_parts(placed.withColumn("key", F.explode("keys")), "key", "vec_id", PART)
+    met = meet(placed.join(places(placed.select("vec_id", F.explode("keys").alias("key")), "key", "vec_id", PART), "vec_id"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return by_group(batches, ["key", "i", "j"], lambda group: _compare(group, least))
