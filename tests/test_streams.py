@@ -1,4 +1,4 @@
-"""Streams equal their tables, across batch splits and restarts."""
+"""Streaming jobs equal their table operators, in whatever order and number of runs the files come."""
 
 import os
 import tempfile
@@ -8,21 +8,16 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.oracle import spark_rows
-from tidemark.plans import joins as J
-from tidemark.plans import keyed as K
-from tidemark.plans import streams as S
-from tidemark.plans import windows as W
-from tidemark.sources.feeds import feed_path, read_feed
-from tidemark.streaming import jobs
-from tidemark.streaming.exact import run_exact_window_job
-from tidemark.streaming.windows import SLIDING_SUM, TUMBLING_SUM, WINDOW_MEMBERS
-
-CASES = [
-    ("running_sum", S.running_sum, K.running_sum),
-    ("arrival_sessions", S.arrival_sessions, W.arrival_sessions),
-    ("group_sum", S.group_sum, K.group_sum),
-    ("group_sum_changelog", S.group_sum_changelog, lambda s, d: K.group_sum_changelog(s, d)),
-    ("inner_join", S.inner_join, J.inner_join),
+from tidemark.operators import parse
+from tidemark.functions.lines import FEED_FORMATS
+from tidemark.plans import feeds, streams
+from tidemark.sources.feeds import FEED_NAMES, feed_path, read_feed
+from tidemark.streaming.jobs import land, publish
+
+JOBS = [
+    streams.RUNNING_SUM, streams.ARRIVAL_SESSIONS, streams.GROUP_SUM, streams.GROUP_SUM_CHANGELOG, streams.INNER_JOIN,
+    streams.EVENT_SESSIONS, streams.WINDOW_LEFT_JOIN, streams.TUMBLING_SUM, streams.SLIDING_SUM, streams.WINDOW_MEMBERS,
+    streams.TUMBLING_INT_AVG, streams.LEFT_JOIN_CHANGELOG, streams.LEFT_JOIN_PAIR_SUM,
 ]
 
 
@@ -31,217 +26,74 @@ def same(a, b):
     assert sorted(spark_rows(a), key=repr) == sorted(spark_rows(b), key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name,stream,table", CASES, ids=[c[0] for c in CASES])
-def test_stream_equals_table(spark, folder, name, stream, table):
-    path = data_dir(folder)
-    same(stream(spark, path), table(spark, path))
+def pieces(spark, source, feed):
+    """The feed in three parts, the newest first."""
+    lines = read_feed(spark, feed_path(source, feed))
+    low, high = lines.approxQuantile("seq", [0.3, 0.6], 0.0)
+    return [lines.where(F.col("seq") > high), lines.where(F.col("seq") <= low), lines.where(F.col("seq").between(low + 1, high))]
 
 
-def split_feed(spark, source_dir, feed, parts):
-    """Copy a feed into a new folder as ``parts`` files in arrival order."""
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    lines = read_feed(spark, feed_path(source_dir, feed))
-    if parts == 1:
-        return folder, [lines]
-    bounds = lines.approxQuantile("seq", [i / parts for i in range(1, parts)], 0.0)
-    edges = [None, *bounds, None]
-    files = []
-    for i in range(parts):
-        cond = F.lit(True)
-        if edges[i] is not None:
-            cond = cond & (F.col("seq") > edges[i])
-        if edges[i + 1] is not None:
-            cond = cond & (F.col("seq") <= edges[i + 1])
-        files.append(lines.where(cond))
-    return folder, files
-
-
-def test_running_sum_survives_restarts(spark):
-    source = data_dir("sf0.001")
-    folder, parts = split_feed(spark, source, "amount_lines", 3)
-    job_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for part in parts:
-        part.coalesce(1).write.mode("append").parquet(folder)
-        result = jobs.running_sum_stream(spark, folder, job_dir)
-    expected = K.running_sum(spark, source)
-    same(result.select(*expected.columns), expected)
-    again = jobs.running_sum_stream(spark, folder, job_dir)
-    assert again.count() == expected.count()
-
-
-def test_group_sum_changelog_survives_restarts(spark):
-    source = data_dir("odd")
-    folder, parts = split_feed(spark, source, "timed_person_lines", 4)
-    job_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for part in parts:
-        part.coalesce(1).write.mode("append").parquet(folder)
-        result = jobs.group_sum_changelog_stream(spark, folder, job_dir)
-    expected = K.group_sum_changelog(spark, source).drop("rendered")
-    same(result.select(*expected.columns), expected)
-
-
-def test_sessions_flush_at_end_of_input(spark):
-    source = data_dir("sf0.001")
-    folder, parts = split_feed(spark, source, "tally_lines", 2)
-    job_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    parts[0].coalesce(1).write.mode("append").parquet(folder)
-    partial = jobs.arrival_session_stream(spark, folder, job_dir, end_of_input=False)
-    parts[1].coalesce(1).write.mode("append").parquet(folder)
-    full = jobs.arrival_session_stream(spark, folder, job_dir, end_of_input=True)
-    expected = W.arrival_sessions(spark, source)
-    assert partial.count() < expected.count()
-    same(full.select(*expected.columns), expected)
-
-
-def test_event_sessions_in_one_batch_equal_the_table(spark):
-    """With the whole feed in one batch nothing is behind the watermark except rows
-    at or before the epoch (the watermark before the first batch), so the
-    flushed sessions equal the table's over the remaining rows."""
-    path = data_dir("sf0.001")
-    got = S.event_sessions(spark, path)
-    from tidemark.operators import windows as ops
-    from tidemark.functions.time import to_timestamp
-
-    rows = W.feed_records(spark, path, "order_lines").where(F.col("ts_ms") > 0)
-    expected = ops.session_sum(rows, ["a"], "ts_ms", "b", 5000).select(
-        "a",
-        to_timestamp(F.col("session_start_ms")).alias("session_start"),
-        to_timestamp(F.col("session_end_ms")).alias("session_end"),
-        "total",
-    )
-    same(got, expected)
-
-
-def test_window_left_join_stream_in_one_batch_equals_the_table(spark):
-    path = data_dir("sf0.001")
-    got = S.window_left_join(spark, path)
-    expected = J.window_left_join(spark, path)
-    positive = F.col("window_start") > F.timestamp_millis(F.lit(0))
-    same(got.where(positive), expected.where(positive))
-
-
-
-
-
-EXACT = [
-    ("tumbling", "order_lines", TUMBLING_SUM, W.tumbling_sum_on_time),
-    ("sliding", "order_lines", SLIDING_SUM, W.sliding_sum_on_time),
-    ("members", "timed_event_lines", WINDOW_MEMBERS, W.window_members),
-]
-
-
-@pytest.mark.parametrize("parts", [1, 3])
-@pytest.mark.parametrize("name,feed,rule,table", EXACT, ids=[e[0] for e in EXACT])
-def test_exact_window_streams_equal_tables_for_any_batching(spark, name, feed, rule, table, parts):
-    source = data_dir("odd")
-    folder, pieces = split_feed(spark, source, feed, parts)
-    job_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for i, piece in enumerate(pieces):
-        piece.coalesce(1).write.mode("append").parquet(folder)
-        result = run_exact_window_job(spark, folder, job_dir, rule, end_of_input=i == len(pieces) - 1)
-    expected = table(spark, source)
-    same(result.select(*expected.columns), expected)
+@pytest.mark.parametrize("job", JOBS, ids=[j.name for j in JOBS])
+def test_files_in_any_order_over_several_runs_give_the_table_result(spark, job):
+    source, folder = data_dir("odd"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    parts = {feed: pieces(spark, source, feed) for feed in job.feeds}
+    spark.conf.set("spark.tidemark.maxFilesPerTrigger", "1")
+    try:
+        for k in range(3):
+            for n, feed in enumerate(job.feeds):
+                # Feeds do not advance together: the second has no file in the middle run, and two in the last.
+                for at in ([k], [[0], [], [1, 2]][k])[n]:
+                    parts[feed][at].coalesce(1).write.mode("append").parquet(feed_path(folder, feed))
+            if k != 1:
+                result, quarantine = publish(spark, job, folder)
+    finally:
+        spark.conf.unset("spark.tidemark.maxFilesPerTrigger")
+    same(result, job.table(spark, source))
+    for feed in job.feeds:
+        expected = parse.rejects(read_feed(spark, feed_path(source, feed)), FEED_FORMATS[feed])
+        same(quarantine.where(F.col("source") == feed).select("seq", "line", "reason"), expected.select("seq", "line", "reason"))
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_left_join_changelog_stream_equals_table(spark, folder):
-    path = data_dir(folder)
-    same(S.left_join_changelog(spark, path), J.left_join_changes(
-        W.feed_records(spark, path, "person_lines"), W.feed_records(spark, path, "salary_lines")
-    ))
+def test_changelog_files_follow_the_total_order(spark):
+    result, _ = publish(spark, streams.LEFT_JOIN_CHANGELOG, data_dir("sf0.001"))
+    files = sorted({f.removeprefix("file://") for f in result.inputFiles()}, key=os.path.basename)
+    read = [tuple(r) for f in files for r in spark.read.parquet(f).select("emit_seq", "person_seq", "is_add").collect()]
+    assert read and read == sorted(read)
 
 
-def test_left_join_changelog_stream_across_restarts(spark):
+def test_ingested_stream_equals_the_table(spark):
     source = data_dir("odd")
-    p_folder, p_parts = split_feed(spark, source, "person_lines", 3)
-    s_folder, s_parts = split_feed(spark, source, "salary_lines", 3)
-    job_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for p_part, s_part in zip(p_parts, s_parts):
-        p_part.coalesce(1).write.mode("append").parquet(p_folder)
-        s_part.coalesce(1).write.mode("append").parquet(s_folder)
-        result = jobs.left_join_changelog_stream(spark, p_folder, s_folder, job_dir)
-    expected = J.left_join_changes(W.feed_records(spark, source, "person_lines"), W.feed_records(spark, source, "salary_lines"))
-    same(result, expected)
+    store = land(spark, source, FEED_NAMES, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    same(feeds.ingest_lines(spark, store), feeds.ingest_lines(spark, source))
 
 
 def test_wall_clock_sessions_close_and_account_for_every_line(spark):
     path = data_dir("sf0.001")
-    sessions = S.wall_clock_sessions(spark, path, gap_seconds=2, wait_seconds=60)
-    got = {r.key: (r.total, r.n) for r in sessions.groupBy("key").agg(F.sum("total").alias("total"), F.sum("n").alias("n")).collect()}
-    records = W.feed_records(spark, path, "tally_lines")
-    expected = {r.key: (r.total, r.n) for r in records.groupBy("key").agg(F.sum("amount").alias("total"), F.count("*").alias("n")).collect()}
-    assert got == expected
+    sessions = streams.wall_clock_sessions(spark, path, gap_seconds=2)
+    total = {r.key: tuple(r)[1:] for r in sessions.groupBy("key").agg(F.sum("total"), F.sum("n")).collect()}
+    records = streams.windows.feed_records(spark, path, "tally_lines")
+    assert total == {r.key: tuple(r)[1:] for r in records.groupBy("key").agg(F.sum("amount"), F.count("*")).collect()}
     assert sessions.where(F.col("session_end") <= F.col("session_start")).count() == 0
 
 
-def test_ingest_stream_equals_table_for_any_batch_size(spark):
-    from tidemark.plans import feeds as FEEDS
-    from tidemark.sources.feeds import FEED_NAMES
-
-    source = data_dir("odd")
-    folders = {}
-    for name in FEED_NAMES:
-        folder, parts = split_feed(spark, source, name, 2)
-        for part in parts:
-            part.coalesce(1).write.mode("append").parquet(folder)
-        folders[name] = folder
-    job_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    got = jobs.ingest_stream(spark, folders, job_dir, max_files_per_trigger=1)
-    same(got, FEEDS.ingest_lines(spark, source))
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize(
-    "stream,table",
-    [(S.left_join_pair_sum, J.left_join_pair_sum), (S.left_join_first_row_sum, J.left_join_first_row_sum)],
-    ids=["pair_sum", "first_row_sum"],
-)
-def test_left_join_state_streams_equal_tables(spark, folder, stream, table):
-    path = data_dir(folder)
-    same(stream(spark, path), table(spark, path))
-
+def test_wall_clock_sessions_still_open_at_the_limit_raise(spark):
+    with pytest.raises(TimeoutError):
+        streams.wall_clock_sessions(spark, data_dir("odd"), gap_seconds=60, wait_seconds=3)
 
-def test_left_join_pair_sum_stream_across_restarts(spark):
-    from tidemark.streaming.changes import PAIR_SUM, left_join_state_stream
 
-    source = data_dir("odd")
-    p_folder, p_parts = split_feed(spark, source, "person_lines", 3)
-    s_folder, s_parts = split_feed(spark, source, "salary_lines", 3)
-    job_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for p_part, s_part in zip(p_parts, s_parts):
-        p_part.coalesce(1).write.mode("append").parquet(p_folder)
-        s_part.coalesce(1).write.mode("append").parquet(s_folder)
-        result = left_join_state_stream(spark, p_folder, s_folder, job_dir, PAIR_SUM)
-    expected = J.left_join_pair_sum(spark, source)
-    same(result.select(*expected.columns), expected)
-
-
-def test_stream_jobs_quarantine_bad_lines_once(spark):
-    """The quarantine a stream job writes equals the feed's rejects, each arrival once."""
-    from tidemark.operators import parse
-    from tidemark.functions.lines import FEED_FORMATS
-    from tidemark.streaming.changes import PAIR_SUM, left_join_state_stream
-    from tidemark.streaming.runs import output_dir
-
-    source = data_dir("odd")
-    job_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    left_join_state_stream(spark, f"{source}/person_lines.parquet", f"{source}/salary_lines.parquet", job_dir, PAIR_SUM)
-    got = spark.read.parquet(output_dir(job_dir, "quarantine")).where(F.col("source") == "person_lines")
-    expected = parse.rejects(read_feed(spark, feed_path(source, "person_lines")), FEED_FORMATS["person_lines"])
-    same(got.select("seq", "line", "reason"), expected)
-
-
-def test_bounded_micro_batches_give_the_same_running_sums(spark):
-    source = data_dir("odd")
-    folder, parts = split_feed(spark, source, "amount_lines", 4)
-    for part in parts:
-        part.coalesce(1).write.mode("append").parquet(folder)
-    job_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    spark.conf.set("spark.tidemark.maxFilesPerTrigger", "1")
-    try:
-        result = jobs.running_sum_stream(spark, folder, job_dir)
-    finally:
-        spark.conf.unset("spark.tidemark.maxFilesPerTrigger")
-    expected = K.running_sum(spark, source)
-    same(result.select(*expected.columns), expected)
+def test_a_feed_without_bad_lines_and_an_empty_feed(spark):
+    """Made-up lines: one valid line at each end of the range of event times, and no others."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in FEED_NAMES:
+        spark.createDataFrame([], "seq long, arrival_ts timestamp, line string").write.parquet(feed_path(folder, name))
+    assert feeds.line_rejects(spark, folder).count() == 0
+    times = [2**63 - 1, -(2**63), 1000]
+    for name, line in (("order_lines", "1 2 3 {}"), ("timed_event_lines", "1 x {}"), ("timed_person_lines", "1 2 {}")):
+        rows = spark.createDataFrame([(k, line.format(t)) for k, t in enumerate(times)], "seq long, line string")
+        rows.selectExpr("seq", "timestamp '2025-01-01' AS arrival_ts", "line").write.mode("append").parquet(feed_path(folder, name))
+    w = streams.windows
+    for query in (w.tumbling_sum, w.sliding_sum, w.session_sum_event_time, w.lateness_bounded, w.lateness_ascending, w.lateness_last_seen,
+                  w.lateness_report, w.drop_late_rows, w.window_members, w.tumbling_int_avg, w.tumbling_int_avg_all_rows, w.format_event_time):
+        assert query(spark, folder).count() > 0, query.__name__
+    ordinary = w.tumbling_sum(spark, folder).where("window_start = timestamp '1970-01-01 00:00:00'").collect()
+    assert [r.total for r in ordinary] == [2]

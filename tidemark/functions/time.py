@@ -28,15 +28,15 @@ def window_start(ms: Column, size_ms: int, slide_ms: int | None = None) -> Colum
     """Start of the epoch-aligned window of ``size_ms`` holding ``ms``.
 
     Rounds toward minus infinity, so negative times fall in the right window.
-    With ``slide_ms``, the latest sliding window start at or before ``ms``.
+    Null where the start lies below the 64-bit range.  With ``slide_ms``, the latest sliding window start at or before ``ms``.
     """
     step = slide_ms or size_ms
-    return ms - F.pmod(ms, F.lit(step))
+    return F.try_subtract(ms, F.pmod(ms, F.lit(step)))
 
 
 def window_end(ms: Column, size_ms: int) -> Column:
     """Exclusive end of the tumbling window of ``size_ms`` holding ``ms``."""
-    return window_start(ms, size_ms) + F.lit(size_ms)
+    return F.try_add(window_start(ms, size_ms), F.lit(size_ms))
 
 
 def format_utc_seconds(ms: Column) -> Column:
@@ -45,6 +45,7 @@ def format_utc_seconds(ms: Column) -> Column:
     Built from whole days and seconds of the day, so no time zone is involved.
     Null outside years 1 to 9999.
     """
+    ms = F.when(ms.between(MIN_TIMESTAMP_MS, MAX_TIMESTAMP_MS), ms)
     seconds = (ms - F.pmod(ms, F.lit(MS_PER_SECOND))) / MS_PER_SECOND
     seconds = seconds.cast("bigint")
     of_day = F.pmod(seconds, F.lit(SECONDS_PER_DAY))

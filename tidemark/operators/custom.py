@@ -30,6 +30,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+
+from tidemark.functions.time import window_end, window_start
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.operators.ordered import Blocks
@@ -243,5 +245,5 @@ def process_windows(
 
 def event_window(df: DataFrame, ts_col: str, size_ms: int) -> DataFrame:
     """Add the epoch-aligned tumbling window (``window_start_ms``, ``window_end_ms``)."""
-    start = F.col(ts_col) - F.pmod(F.col(ts_col), F.lit(size_ms))
-    return df.withColumn("window_start_ms", start).withColumn("window_end_ms", start + F.lit(size_ms))
+    start = window_start(F.col(ts_col), size_ms)
+    return df.withColumn("window_start_ms", start).withColumn("window_end_ms", window_end(F.col(ts_col), size_ms))

@@ -48,7 +48,7 @@ def audit(
         seen = seen.withColumn("_seen", F.greatest(F.coalesce(F.col("_seen"), F.lit(floor_ms)), F.lit(floor_ms)))
     end = window_end(F.col(ts_col), window_ms)
     return (
-        seen.withColumn("watermark", F.col("_seen") - F.lit(delay_ms))
+        seen.withColumn("watermark", F.try_subtract("_seen", F.lit(delay_ms)))
         .withColumn("window_end", end)
         .withColumn("is_late", F.coalesce(F.col("window_end") - 1 <= F.col("watermark"), F.lit(False)))
         .drop("_seen")

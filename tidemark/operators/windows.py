@@ -17,7 +17,7 @@ from tidemark.functions.time import to_timestamp, window_start
 def tumbling(df: DataFrame, ts_col: str, size_ms: int) -> DataFrame:
     """Add ``window_start_ms`` and ``window_end_ms`` of the tumbling window of each row."""
     start = window_start(F.col(ts_col), size_ms)
-    return df.withColumn("window_start_ms", start).withColumn("window_end_ms", start + F.lit(size_ms))
+    return df.withColumn("window_start_ms", start).withColumn("window_end_ms", F.try_add(start, F.lit(size_ms)))
 
 
 def sliding(df: DataFrame, ts_col: str, size_ms: int, slide_ms: int) -> DataFrame:
@@ -29,10 +29,10 @@ def sliding(df: DataFrame, ts_col: str, size_ms: int, slide_ms: int) -> DataFram
     ts = F.col(ts_col)
     latest = window_start(ts, size_ms, slide_ms)
     n = -(-size_ms // slide_ms)
-    starts = F.array(*[latest - F.lit(i * slide_ms) for i in range(n)])
+    starts = F.array(*[F.try_subtract(latest, F.lit(i * slide_ms)) for i in range(n)])
     out = df.withColumn("window_start_ms", F.explode(starts))
-    out = out.where(F.col("window_start_ms") > ts - F.lit(size_ms))
-    return out.withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
+    out = out.where(ts - F.col("window_start_ms") < size_ms)
+    return out.withColumn("window_end_ms", F.try_add("window_start_ms", F.lit(size_ms)))
 
 
 def window_sum(df: DataFrame, keys: list[str], value: str, with_count: bool = False) -> DataFrame:
@@ -82,11 +82,11 @@ def session_sum(df: DataFrame, keys: list[str], ts_col: str, value: str, gap_ms:
     )
     by_time = Window.partitionBy(*keys).orderBy("_bucket")
     buckets = buckets.withColumn("_prev_last", F.lag("_last").over(by_time))
-    starts = F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap_ms)
+    starts = F.coalesce(F.try_subtract("_first", "_prev_last") > gap_ms, F.lit(True))
     buckets = buckets.withColumn("_start", F.when(starts, F.col("_first")))
     running = by_time.rowsBetween(Window.unboundedPreceding, 0)
     buckets = buckets.withColumn("session_start_ms", F.max("_start").over(running))
     out = buckets.groupBy(*keys, "session_start_ms").agg(
         F.max("_last").alias("_end"), F.sum("_sum").alias("total")
     )
-    return out.select(*keys, "session_start_ms", (F.col("_end") + F.lit(gap_ms)).alias("session_end_ms"), "total")
+    return out.select(*keys, "session_start_ms", F.try_add("_end", F.lit(gap_ms)).alias("session_end_ms"), "total")

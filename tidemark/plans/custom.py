@@ -130,7 +130,7 @@ def udf_keyed_state_stream(spark: SparkSession, data_dir: str, job_dir: str) ->
     from tidemark.streaming.records import stream_records
     from tidemark.streaming.runs import feed_stream, output_dir, run
 
-    lines = feed_stream(spark, feed_path(data_dir, "amount_lines"), job_dir)
+    lines = feed_stream(spark, feed_path(data_dir, "amount_lines"))
     records = stream_records(lines, L.LABELLED_AMOUNT)
     folded = custom.keyed_fold_stream(records, ["key"], ["seq"], count_and_peak, "seq long, key string, n long, peak long")
     writer = folded.writeStream.format("parquet").option("path", output_dir(job_dir, "folded"))

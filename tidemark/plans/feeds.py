@@ -11,7 +11,7 @@ from tidemark.operators import parse
 from tidemark.plans.sql import duck_timestamp, reject_reason_sql, valid_records_sql
 from tidemark.session import run_dir
 from tidemark.sources.feeds import FEED_NAMES, arrivals, feed_path, read_feed, tagged_feeds
-from tidemark.sources.sinks import read_table, write_table
+from tidemark.sources.sinks import write_table
 
 
 def ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +21,7 @@ def ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = arrivals_per_source(tagged_feeds(spark, data_dir))
     out = run_dir(spark, "ingest_lines")
-    write_table(lines, out, partition_by=["source"])
-    return read_table(spark, out).select("source", "seq", "arrival_ts", "line")
+    return write_table(lines, out, partition_by=["source"]).select("source", "seq", "arrival_ts", "line")
 
 
 def arrivals_per_source(tagged: DataFrame) -> DataFrame:
@@ -72,14 +71,13 @@ def typed_feed(
         *[F.when(valid, F.col(name)).alias(name) for name in fmt.field_names],
     )
     out = run_dir(spark, job or f"typed_{feed}")
-    write_table(classified, out, partition_by=["outcome"])
-    written = read_table(spark, out)
+    written = write_table(classified, out, partition_by=["outcome"])
     return written.where(F.col("outcome") == L.OUTCOME_VALID).select("seq", *extra, *fmt.field_names)
 
 
 def quarantine(spark: SparkSession, typed_table: str) -> DataFrame:
     """The quarantined lines of a table written by ``typed_feed``."""
-    written = read_table(spark, typed_table)
+    written = spark.read.parquet(typed_table)
     return written.where(F.col("outcome") != L.OUTCOME_VALID).select("seq", "line", "reason")
 
 
@@ -135,7 +133,7 @@ def event_time_table(df: DataFrame, ts_col: str, name: str) -> DataFrame:
     window at ``end <= watermark``, so the equivalent delay is zero.  On tables
     the declaration has no effect; on streams it bounds state.
     """
-    declared = df.withWatermark(ts_col, "0 seconds") if df.isStreaming else df
+    declared = df.withWatermark(ts_col, "0 seconds")
     declared.createOrReplaceTempView(name)
     return declared
 
@@ -184,8 +182,7 @@ def line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     to a quarantine table; a bad line never fails the run."""
     rejected = parse.line_rejects(tagged_feeds(spark, data_dir))
     out = run_dir(spark, "line_rejects")
-    write_table(rejected, out, partition_by=["source"])
-    return read_table(spark, out).select("source", "seq", "line", "reason")
+    return write_table(rejected, out, partition_by=["source"]).select("source", "seq", "line", "reason")
 
 
 LINE_REJECTS_SQL = " UNION ALL ".join(reject_reason_sql(name) for name in FEED_NAMES)

@@ -12,7 +12,7 @@ from tidemark.plans.feeds import typed_feed
 from tidemark.plans.sql import duck_timestamp, pmod_sql, valid_records_sql
 from tidemark.plans.windows import WINDOW_MS, feed_blocks, feed_records
 from tidemark.session import run_dir
-from tidemark.sources.sinks import read_table, write_table
+from tidemark.sources.sinks import write_table
 
 PERSONS_SQL = valid_records_sql("person_lines")
 SALARIES_SQL = valid_records_sql("salary_lines")
@@ -61,8 +61,7 @@ def left_join_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     p = typed_feed(spark, data_dir, "person_lines", job="left_join_changelog_persons")
     s = typed_feed(spark, data_dir, "salary_lines", job="left_join_changelog_salaries")
     out = run_dir(spark, "left_join_changelog")
-    write_table(left_join_changes(p, s).orderBy(*CHANGE_ORDER), out)
-    return read_table(spark, out).orderBy(*CHANGE_ORDER)
+    return write_table(left_join_changes(p, s).orderBy(*CHANGE_ORDER), out).orderBy(*CHANGE_ORDER)
 
 
 LEFT_JOIN_CHANGELOG_SQL = f"""
@@ -121,6 +120,8 @@ FROM ({LEFT_JOIN_CHANGELOG_SQL}) GROUP BY name, id, age, salary HAVING sum(CASE
 
 def _change_state_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, object]:
     changes = _changes(spark, data_dir).withColumn("salary", F.coalesce(F.col("salary"), F.lit(0)))
+    # The join behind the changelog is made once; the ordered state reads it several times.
+    changes = write_table(changes, run_dir(spark, "left_join_changes"))
     return changes, feed_blocks(spark, data_dir, "person_lines", "salary_lines")
 
 

@@ -10,7 +10,7 @@ from tidemark.plans.feeds import typed_feed
 from tidemark.plans.sql import valid_records_sql
 from tidemark.plans.windows import feed_blocks, feed_records
 from tidemark.session import run_dir
-from tidemark.sources.sinks import read_table, write_table
+from tidemark.sources.sinks import write_table
 
 TIMED_PERSONS_SQL = valid_records_sql("timed_person_lines")
 SALARIES_SQL = valid_records_sql("salary_lines")
@@ -43,8 +43,7 @@ def group_sum_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = typed_feed(spark, data_dir, "timed_person_lines", job="group_sum_changelog_input")
     changes = group_sum_changes(typed, feed_blocks(spark, data_dir, "timed_person_lines"))
     out = run_dir(spark, "group_sum_changelog")
-    write_table(changes.orderBy("seq", "is_add"), out)
-    return read_table(spark, out).orderBy("seq", "is_add")
+    return write_table(changes.orderBy("seq", "is_add"), out).orderBy("seq", "is_add")
 
 
 GROUP_SUM_CHANGELOG_SQL = f"""

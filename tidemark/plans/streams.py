@@ -1,129 +1,136 @@
 """Streaming jobs over a folder of feeds, run until they have caught up with their input.
 
-Each function runs its job's streaming queries over the feeds' files (resuming
-from the job's checkpoints if it ran before), declares the end of input where
-windows or sessions must be flushed, and returns the job's result table.
+Each function takes in the files that are new since the job last ran and returns the
+job's result over everything that has arrived.
 """
 
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.plans import joins, keyed, windows
 from tidemark.session import stable_dir
 from tidemark.sources.feeds import feed_path
-from tidemark.streaming import jobs
-from tidemark.streaming.changes import FIRST_ROW_SUM, PAIR_SUM, left_join_state_stream
-from tidemark.streaming.exact import run_exact_window_job
-from tidemark.streaming.windows import SLIDING_SUM, TUMBLING_SUM, WINDOW_MEMBERS
+from tidemark.streaming.jobs import Job, publish
+from tidemark.streaming.runs import output_dir
+from tidemark.streaming.wall_clock import wall_clock_session_stream
+
+TIMED = ("timed_person_lines", "timed_salary_lines")
+PAY = ("person_lines", "salary_lines")
+
+
+def _left_join_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.left_join_changes(*(windows.feed_records(spark, folder, feed) for feed in PAY))
+
+
+RUNNING_SUM = Job("running_sum", ("amount_lines",), keyed.running_sum)
+ARRIVAL_SESSIONS = Job("arrival_sessions", ("tally_lines",), windows.arrival_sessions)
+GROUP_SUM = Job("group_sum", ("timed_person_lines",), keyed.group_sum)
+GROUP_SUM_CHANGELOG = Job("group_sum_changelog", ("timed_person_lines",), keyed.group_sum_changelog, ("seq", "is_add"))
+INNER_JOIN = Job("inner_join", TIMED, joins.inner_join)
+EVENT_SESSIONS = Job("event_sessions", ("order_lines",), windows.session_sum_event_time)
+WINDOW_LEFT_JOIN = Job("window_left_join", TIMED, joins.window_left_join)
+TUMBLING_SUM = Job("tumbling_sum", ("order_lines",), windows.tumbling_sum_on_time)
+SLIDING_SUM = Job("sliding_sum", ("order_lines",), windows.sliding_sum_on_time)
+WINDOW_MEMBERS = Job("window_members", ("timed_event_lines",), windows.window_members)
+TUMBLING_INT_AVG = Job("tumbling_int_avg", ("order_lines",), windows.tumbling_int_avg)
+LEFT_JOIN_CHANGELOG = Job("left_join_changelog", PAY, _left_join_changes, tuple(joins.CHANGE_ORDER))
+LEFT_JOIN_PAIR_SUM = Job("left_join_pair_sum", PAY, joins.left_join_pair_sum)
 
 
 def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running total per key of the labelled amount feed, as a restartable stream."""
-    feed = feed_path(data_dir, "amount_lines")
-    out = jobs.running_sum_stream(spark, feed, stable_dir(spark, "running_sum", feed))
-    return out.select("seq", "key", "label", "amount", "total")
+    """Running total per key of the labelled amount feed."""
+    return publish(spark, RUNNING_SUM, data_dir)[0]
 
 
 def arrival_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrival-time sessions (5 s gap) per key of the keyed amount feed, as a stream."""
-    feed = feed_path(data_dir, "tally_lines")
-    out = jobs.arrival_session_stream(spark, feed, stable_dir(spark, "arrival_sessions", feed))
-    return out.select("key", "session_start", "session_end", "total")
+    """Arrival-time sessions (5 s gap) per key of the keyed amount feed."""
+    return publish(spark, ARRIVAL_SESSIONS, data_dir)[0]
 
 
 def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current total salary per pid of the timed person feed, from a stream of updates."""
-    feed = feed_path(data_dir, "timed_person_lines")
-    return jobs.group_sum_stream(spark, feed, stable_dir(spark, "group_sum", feed)).select("pid", "salary")
+    """Current total salary per pid of the timed person feed."""
+    return publish(spark, GROUP_SUM, data_dir)[0]
 
 
 def group_sum_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retract/add changelog of the total salary per pid, as a stream, rendered."""
-    feed = feed_path(data_dir, "timed_person_lines")
-    out = jobs.group_sum_changelog_stream(spark, feed, stable_dir(spark, "group_sum_changelog", feed))
-    rendered = F.concat(F.col("pid").cast("string"), F.lit("__0_"), F.col("salary").cast("string"))
-    return out.select("seq", "is_add", "pid", "salary", rendered.alias("rendered")).orderBy("seq", "is_add")
+    """Every change of those totals, old ones retracted and new ones added, in order."""
+    return publish(spark, GROUP_SUM_CHANGELOG, data_dir)[0]
 
 
 def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Timed persons joined to timed salaries on id, as a stream of pairs."""
-    persons = feed_path(data_dir, "timed_person_lines")
-    salaries = feed_path(data_dir, "timed_salary_lines")
-    out = jobs.inner_join_stream(spark, persons, salaries, stable_dir(spark, "inner_join", persons, salaries))
-    return out.select("person_seq", "salary_seq", "pid", "person_salary", "time", "salary_salary", "stime")
+    """Timed persons joined to timed salaries on pid = sid, each pair once."""
+    return publish(spark, INNER_JOIN, data_dir)[0]
 
 
 def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event-time sessions (5 s gap) per a of the order feed, closed by watermark."""
-    feed = feed_path(data_dir, "order_lines")
-    out = jobs.event_session_stream(spark, feed, stable_dir(spark, "event_sessions", feed))
-    return out.select("a", "session_start", "session_end", "total")
+    """Event-time sessions (5 s gap) per a of the order feed."""
+    return publish(spark, EVENT_SESSIONS, data_dir)[0]
 
 
 def window_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Timed persons left-joined to timed salaries of the same id and 5 s window, as a stream."""
-    persons = feed_path(data_dir, "timed_person_lines")
-    salaries = feed_path(data_dir, "timed_salary_lines")
-    out = jobs.window_left_join_stream(
-        spark, persons, salaries, stable_dir(spark, "window_left_join", persons, salaries)
-    )
-    return out.select("person_seq", "salary_seq", "pid", "window_start", "person_salary", "salary_salary")
-
-
-def _exact(spark: SparkSession, data_dir: str, feed_name: str, job: str, rule) -> DataFrame:
-    feed = feed_path(data_dir, feed_name)
-    return run_exact_window_job(spark, feed, stable_dir(spark, job, feed), rule)
+    """Timed persons left-joined to timed salaries of the same id and 5 s window."""
+    return publish(spark, WINDOW_LEFT_JOIN, data_dir)[0]
 
 
 def tumbling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum of b per a and 5 s window of the order stream, late rows (ascending
-    watermark) dropped, each window emitted once when it closes, open ones at
-    the end of input."""
-    return _exact(spark, data_dir, "order_lines", "tumbling_sum", TUMBLING_SUM)
+    """Sum of b per a and 5 s window of the order feed, late rows (ascending watermark) dropped."""
+    return publish(spark, TUMBLING_SUM, data_dir)[0]
 
 
 def sliding_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum of b per a over 5 s windows every 2 s of the order stream; a row is
-    dropped only from windows already closed when it arrived."""
-    return _exact(spark, data_dir, "order_lines", "sliding_sum", SLIDING_SUM)
+    """Sum of b per a over 5 s windows every 2 s of the order feed; a row is dropped only
+    from windows already closed when it arrived."""
+    return publish(spark, SLIDING_SUM, data_dir)[0]
 
 
 def window_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members of each id's 5 s window of the timed event stream, late rows
-    (2 s of tolerated disorder) dropped, emitted as windows close."""
-    return _exact(spark, data_dir, "timed_event_lines", "window_members", WINDOW_MEMBERS)
+    """Members of each id's 5 s window of the timed events, late rows (2 s of tolerated disorder) dropped."""
+    return publish(spark, WINDOW_MEMBERS, data_dir)[0]
+
+
+def tumbling_int_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer average of b per a and 5 s window, through the order table registered by name
+    with its event-time column."""
+    return publish(spark, TUMBLING_INT_AVG, data_dir)[0]
 
 
 def left_join_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The person-salary left-join changelog from two streaming queries, in total order."""
-    persons = feed_path(data_dir, "person_lines")
-    salaries = feed_path(data_dir, "salary_lines")
-    job_dir = stable_dir(spark, "left_join_changelog", persons, salaries)
-    return jobs.left_join_changelog_stream(spark, persons, salaries, job_dir)
+    """The person-salary left join as a changelog, in total order."""
+    return publish(spark, LEFT_JOIN_CHANGELOG, data_dir)[0]
 
 
-def wall_clock_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 5, wait_seconds: int = 120) -> DataFrame:
+def left_join_pair_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That changelog through per-id pair-sum state."""
+    return publish(spark, LEFT_JOIN_PAIR_SUM, data_dir)[0]
+
+
+def wall_clock_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 5, wait_seconds: int = 900) -> DataFrame:
     """Live processing-time sessions of the keyed amount feed.
 
     Starts the live job, lets it take in everything available, then keeps it
-    running until every session has been silent for the gap and closed (or
-    ``wait_seconds`` pass), stops it and returns the closed sessions.
+    running until every session has been silent for the gap and closed, stops it and
+    returns the closed sessions.  Raises TimeoutError if that takes ``wait_seconds``:
+    sessions are then still open, and running the job again goes on with them.
     """
     feed = feed_path(data_dir, "tally_lines")
     job_dir = stable_dir(spark, "wall_clock_sessions", feed)
-    query = jobs.wall_clock_session_stream(spark, feed, job_dir, gap_seconds)
+    query = wall_clock_session_stream(spark, feed, job_dir, gap_seconds)
     try:
         deadline = time.monotonic() + wait_seconds
         while time.monotonic() < deadline and query.isActive:
             time.sleep(1)
             if _caught_up_and_closed(query):
                 break
+        else:
+            raise query.exception() or TimeoutError(f"sessions are still open after {wait_seconds} seconds")
     finally:
         query.stop()
-    return spark.read.parquet(jobs.output_dir(job_dir, "sessions"))
+    return spark.read.parquet(output_dir(job_dir, "sessions"))
 
 
 def _caught_up_and_closed(query) -> bool:
@@ -135,19 +142,16 @@ def _caught_up_and_closed(query) -> bool:
     return bool(sessions) and all(op.get("numRowsTotal", 0) == 0 for op in sessions)
 
 
-def left_join_pair_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The left-join changelog through per-id pair-sum state, as one resumable stream."""
-    persons = feed_path(data_dir, "person_lines")
-    salaries = feed_path(data_dir, "salary_lines")
-    job_dir = stable_dir(spark, "left_join_pair_sum", persons, salaries)
-    out = left_join_state_stream(spark, persons, salaries, job_dir, PAIR_SUM)
-    return out.select("person_seq", "salary_seq", "is_add", "id", "name", "age", "salary", "rendered")
-
-
-def left_join_first_row_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The left-join changelog through per-id first-row-sum state, as one resumable stream."""
-    persons = feed_path(data_dir, "person_lines")
-    salaries = feed_path(data_dir, "salary_lines")
-    job_dir = stable_dir(spark, "left_join_first_row_sum", persons, salaries)
-    out = left_join_state_stream(spark, persons, salaries, job_dir, FIRST_ROW_SUM)
-    return out.select("person_seq", "salary_seq", "is_add", "id", "name", "age", "salary", "rendered")
+def quarantine_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null and malformed lines that each streaming job set aside, as it wrote them."""
+    jobs = {
+        "running_sum_job": RUNNING_SUM,
+        "session_sum_job": ARRIVAL_SESSIONS,
+        "window_members_job": WINDOW_MEMBERS,
+        "tumbling_int_avg_stream": TUMBLING_INT_AVG,
+        "left_join_changelog_job": LEFT_JOIN_CHANGELOG,
+        "left_join_pair_sum_job": LEFT_JOIN_PAIR_SUM,
+        "group_sum_changelog_job": GROUP_SUM_CHANGELOG,
+    }
+    written = [publish(spark, job, data_dir)[1].select(F.lit(name).alias("job"), "*") for name, job in jobs.items()]
+    return reduce(DataFrame.union, written)

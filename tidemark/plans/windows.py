@@ -13,7 +13,7 @@ from tidemark.plans.feeds import event_time_table, typed_feed
 from tidemark.plans.sql import duck_timestamp, pmod_sql, trunc_div_sql, valid_records_sql
 from tidemark.session import run_dir
 from tidemark.sources.feeds import feed_path, read_feed
-from tidemark.sources.sinks import read_table, write_table
+from tidemark.sources.sinks import write_table
 
 # Job settings, in milliseconds: tumbling and sliding window size, slide of the
 # sliding windows, session gap, and disorder tolerated by the bounded watermark.
@@ -172,8 +172,8 @@ def drop_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = feed_blocks(spark, data_dir, "timed_event_lines")
     audited = lateness.audit(events, blocks, delay_ms=DISORDER_MS, floor_ms=0, dedupe=True)
     out = run_dir(spark, "drop_late_rows")
-    write_table(audited.select("seq", "id", "name", "ts_ms", "is_late"), out, partition_by=["is_late"])
-    return read_table(spark, out).where(~F.col("is_late")).select("seq", "id", "name", "ts_ms")
+    written = write_table(audited.select("seq", "id", "name", "ts_ms", "is_late"), out, partition_by=["is_late"])
+    return written.where(~F.col("is_late")).select("seq", "id", "name", "ts_ms")
 
 
 DROP_LATE_ROWS_SQL = f"""
@@ -256,8 +256,7 @@ def tumbling_int_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     kept, _ = lateness.split_late(lateness.audit(orders, blocks, delay_ms=1))
     result = windows.window_int_avg(windows.tumbling(kept, "ts_ms", WINDOW_MS), ["a"], "b")
     out = run_dir(spark, "tumbling_int_avg")
-    write_table(result, out)
-    return read_table(spark, out)
+    return write_table(result, out)
 
 
 TUMBLING_INT_AVG_SQL = f"""

@@ -10,12 +10,14 @@ fresh folder per run and never overwrites or removes anything it did not make.
 from __future__ import annotations
 
 import hashlib
-import pathlib
 import time
 import uuid
 
 from pyspark.sql import SparkSession
 
+#: Raise this when a job can no longer resume from what an earlier version stored.
+STATE_VERSION = 2
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
@@ -41,20 +43,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tidemark/runs/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def code_fingerprint() -> str:
-    """A digest of this library's source: a job's state and outputs belong to
-    the code that wrote them, so changed code starts a job afresh instead of
-    resuming from checkpoints it cannot read."""
-    digest = hashlib.sha1()
-    root = pathlib.Path(__file__).parent
-    for path in sorted(root.rglob("*.py")):
-        digest.update(path.relative_to(root).as_posix().encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
 def stable_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """The folder of a resumable job over ``inputs``; the same on every run of
-    the same code."""
-    digest = hashlib.sha1("\n".join((job, code_fingerprint(), *inputs)).encode()).hexdigest()[:16]
+    """The folder of a resumable job over ``inputs``; the same on every run."""
+    digest = hashlib.sha1("\n".join((job, str(STATE_VERSION), *inputs)).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/tidemark/jobs/{job}/{digest}"

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a new Parquet table at ``path`` (which must not exist)."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` (which must not exist), and return it
+    as read from there.  The schema is declared, so a result without rows reads back too."""
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by ``write_table`` or a streaming file sink."""
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,484 +1,67 @@
-"""Streaming jobs built on Spark's own stateful operators.
+"""Streaming jobs whose results do not depend on how their input arrives.
 
-Each job reads its feeds as file streams, writes its results (and the
-quarantined lines) as Parquet tables in its job folder, and resumes from its
-checkpoints when run again.  Functions return the result table; with
-``live=True`` they return the running queries instead.
+A job streams the new files of its feeds into a store of its own, exactly once and
+with nothing dropped for being late, and then publishes its result over everything
+stored.  So files may come in any order and in any number of runs, and the result
+is always that of the table operator over all arrivals so far: windows and sessions
+that a later file extends are published anew, not twice.
 """
 
 from __future__ import annotations
 
-import json
+import time
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tidemark.functions import lines as L
-from tidemark.functions.time import to_timestamp
-from tidemark.streaming.records import stream_records, stream_rejects
-from tidemark.streaming.runs import declare_end_of_input, feed_stream, output_dir, run, start
+from tidemark.functions.lines import FEED_FORMATS
+from tidemark.operators import parse
+from tidemark.session import stable_dir
+from tidemark.sources.feeds import feed_path, read_feed
+from tidemark.sources.sinks import write_table
+from tidemark.streaming.runs import ensure_dir, feed_stream, output_dir, run
 
-# Session gap and window size of the streaming jobs.
-SESSION_GAP = "5 seconds"
-WINDOW = "5 seconds"
 
+@dataclass(frozen=True)
+class Job:
+    """A table operator of (spark, folder) to publish over ``feeds``, in ``order`` if it has one."""
 
-def _quarantine(spark: SparkSession, lines: DataFrame, fmt, job_dir: str, name: str, live: bool):
-    writer = stream_rejects(lines, fmt).writeStream.format("parquet").option(
-        "path", output_dir(job_dir, f"quarantine_{name}")
-    )
-    return start(writer, job_dir, f"quarantine_{name}") if live else run(writer, job_dir, f"quarantine_{name}")
+    name: str
+    feeds: tuple[str, ...]
+    table: Callable[[SparkSession, str], DataFrame]
+    order: tuple[str, ...] = ()
 
 
-def _append(df: DataFrame, job_dir: str, table: str, live: bool):
-    writer = df.writeStream.format("parquet").outputMode("append").option("path", output_dir(job_dir, table))
-    return start(writer, job_dir, table, live=True) if live else run(writer, job_dir, table)
+def land(spark: SparkSession, folder: str, feeds: tuple[str, ...], job_dir: str) -> str:
+    """Stream the feeds' new files into the job's store; returns its folder, laid out like the source."""
+    store = output_dir(job_dir, "feeds")
+    for feed in feeds:
+        path = feed_path(store, feed)
+        ensure_dir(spark, path)
+        run(feed_stream(spark, feed_path(folder, feed)).writeStream.format("parquet").option("path", path), job_dir, feed)
+    return store
 
 
-# ---- running sum per key (keyed state) ---------------------------------------------------
+def publish(spark: SparkSession, job: Job, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Take in what is new and write the job's result and its quarantine: null and malformed
+    lines with source, seq, line and reason.  Returns both as written.
 
-RUNNING_SUM_SCHEMA = "seq long, key string, label string, amount int, total long"
-
-
-def in_seq_order(batches) -> pd.DataFrame:
-    """A group's rows of one micro-batch, in ``seq`` order."""
-    frames = [f for f in batches if len(f)]
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    order = np.argsort(rows["seq"].to_numpy(), kind="stable")
-    return rows.iloc[order]
-
-
-def _running_total(key, batches, state):
-    """One key's rows of a micro-batch in seq order, each with the key's running total."""
-    rows = in_seq_order(batches)
-    before = state.get[0] if state.exists else 0
-    totals = np.cumsum(rows["amount"].to_numpy(dtype="int64")) + before
-    state.update((int(totals[-1]),))
-    yield pd.DataFrame(
-        {"seq": rows["seq"].to_numpy(), "key": rows["key"].to_numpy(), "label": rows["label"].to_numpy(),
-         "amount": rows["amount"].to_numpy(), "total": totals}
-    )
-
-
-def running_sum_stream(
-    spark: SparkSession, feed: str, job_dir: str, live: bool = False, max_files_per_trigger: int | None = None
-) -> DataFrame | list[StreamingQuery]:
-    """Per valid labelled-amount line, its key's running total, as a restartable stream.
-
-    The state per key is one BIGINT total, kept in Spark's state store and
-    checkpointed with every micro-batch (every two seconds when live), so a
-    restart resumes with no lost or repeated rows.  Rows of a key are summed in
-    ``seq`` order within a batch; batches follow arrival order.
-    """
-    lines = feed_stream(spark, feed, job_dir, max_files_per_trigger)
-    records = stream_records(lines, L.LABELLED_AMOUNT)
-    totals = records.groupBy("key").applyInPandasWithState(
-        _running_total, RUNNING_SUM_SCHEMA, "total long", "append", GroupStateTimeout.NoTimeout
-    )
-    q1 = _quarantine(spark, lines, L.LABELLED_AMOUNT, job_dir, "amount_lines", live)
-    q2 = _append(totals, job_dir, "running_sum", live)
-    if live:
-        return [q1, q2]
-    return spark.read.parquet(output_dir(job_dir, "running_sum"))
-
-
-# ---- grouped sum published as updated totals ----------------------------------------------
-
-
-def group_sum_stream(spark: SparkSession, feed: str, job_dir: str, live: bool = False):
-    """Total salary per pid of the timed person feed, published after every batch.
-
-    Each batch's changed totals are appended to ``output/updates`` with the
-    batch id; the current table is the latest update per pid.  A replayed
-    batch rewrites the same rows, so the current table is unaffected.
-    """
-    lines = feed_stream(spark, feed, job_dir)
-    totals = stream_records(lines, L.TIMED_PERSON).groupBy("pid").agg(
-        F.sum(F.col("salary").cast("bigint")).alias("salary")
-    )
-    updates = output_dir(job_dir, "updates")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(updates)
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(publish)
-    if live:
-        return [start(writer, job_dir, "group_sum", live=True)]
-    run(writer, job_dir, "group_sum")
-    return current_totals(spark.read.parquet(updates))
-
-
-def current_totals(updates: DataFrame) -> DataFrame:
-    """The latest published total per pid."""
-    return updates.groupBy("pid").agg(F.max_by("salary", "batch_id").alias("salary"))
-
-
-# ---- unbounded inner join ----------------------------------------------------------------
-
-
-def _timed_stream(spark, feed, fmt, job_dir, seq_name, key_name, salary_name, ts_name):
-    lines = feed_stream(spark, feed, job_dir)
-    recs = stream_records(lines, fmt)
-    return recs.select(
-        F.col("seq").alias(seq_name),
-        F.col(fmt.fields[0][0]).alias(key_name),
-        F.col("salary").alias(salary_name),
-        F.col("ts_ms").alias(ts_name),
-    )
-
-
-def inner_join_stream(spark: SparkSession, persons: str, salaries: str, job_dir: str, live: bool = False):
-    """Timed persons joined to timed salaries on pid = sid, no time bound.
-
-    Spark keeps both sides in its join state and appends each pair once,
-    whichever side arrives first; no state expires.
-    """
-    p = _timed_stream(spark, persons, L.TIMED_PERSON, f"{job_dir}/persons", "person_seq", "pid", "person_salary", "p_ts")
-    s = _timed_stream(spark, salaries, L.TIMED_SALARY, f"{job_dir}/salaries", "salary_seq", "sid", "salary_salary", "s_ts")
-    pairs = p.join(s, F.expr("pid = sid"), "inner").select(
-        "person_seq",
-        "salary_seq",
-        "pid",
-        "person_salary",
-        to_timestamp(F.col("p_ts")).alias("time"),
-        "salary_salary",
-        to_timestamp(F.col("s_ts")).alias("stime"),
-    )
-    q = _append(pairs, job_dir, "pairs", live)
-    if live:
-        return [q]
-    return spark.read.parquet(output_dir(job_dir, "pairs"))
-
-
-# ---- sessions ----------------------------------------------------------------------------
-
-
-def arrival_session_stream(spark: SparkSession, feed: str, job_dir: str, live: bool = False, end_of_input: bool = True):
-    """Sum of amount per key over arrival-time sessions with a 5 s gap.
-
-    Spark's session windows merge rows at most one gap apart and emit a session
-    once the watermark on arrival time passes its end.  With ``end_of_input``
-    the job declares its input complete after catching up, which closes and
-    emits the last session of every key.
-    """
-    lines = feed_stream(spark, feed, job_dir)
-    records = stream_records(lines, L.KEYED_AMOUNT)
-    sessions = records.groupBy("key", F.session_window("arrival_ts", SESSION_GAP)).agg(
-        F.sum(F.col("amount").cast("bigint")).alias("total")
-    )
-    sessions = sessions.select(
-        "key",
-        F.col("session_window.start").alias("session_start"),
-        F.col("session_window.end").alias("session_end"),
-        "total",
-    )
-    q1 = _quarantine(spark, lines, L.KEYED_AMOUNT, job_dir, "tally_lines", live)
-    if live:
-        return [q1, _append(sessions, job_dir, "sessions", True)]
-    _append(sessions, job_dir, "sessions", False)
-    if end_of_input:
-        declare_end_of_input(spark, job_dir, L.KEYED_AMOUNT)
-        _append(sessions, job_dir, "sessions", False)
-    return spark.read.parquet(output_dir(job_dir, "sessions"))
-
-
-def _with_rowtime(df: DataFrame) -> DataFrame:
-    return df.withColumn("rowtime", to_timestamp(F.col("ts_ms")))
-
-
-def event_session_stream(
-    spark: SparkSession, feed: str, job_dir: str, delay: str = "2 seconds", live: bool = False, end_of_input: bool = True
-):
-    """Sum of b per a over event-time sessions with a 5 s gap, closed by a
-    watermark that trails the largest event time by ``delay``.  Rows behind the
-    watermark when they arrive are dropped, as a streaming session must."""
-    lines = feed_stream(spark, feed, job_dir)
-    records = stream_records(lines, L.ORDER, watermark_col="rowtime", tolerance=delay, derive=_with_rowtime)
-    sessions = records.groupBy("a", F.session_window("rowtime", SESSION_GAP)).agg(
-        F.sum(F.col("b").cast("bigint")).alias("total")
-    )
-    sessions = sessions.select(
-        "a", F.col("session_window.start").alias("session_start"), F.col("session_window.end").alias("session_end"), "total"
-    )
-    if live:
-        return [_append(sessions, job_dir, "sessions", True)]
-    _append(sessions, job_dir, "sessions", False)
-    if end_of_input:
-        declare_end_of_input(spark, job_dir, L.ORDER, "ts_ms")
-        _append(sessions, job_dir, "sessions", False)
-    return spark.read.parquet(output_dir(job_dir, "sessions"))
-
-
-# ---- same-window left join ---------------------------------------------------------------
-
-
-def window_left_join_stream(
-    spark: SparkSession,
-    persons: str,
-    salaries: str,
-    job_dir: str,
-    delay: str = "2 seconds",
-    live: bool = False,
-    end_of_input: bool = True,
-):
-    """Timed persons left-joined to timed salaries of the same id and 5 s window.
-
-    Both sides carry a watermark ``delay`` behind their largest event time; a
-    person with no salary in its window is emitted with nulls once the window
-    has closed on both sides, and matched pairs as soon as both are seen.
+    A result with an order is written in it: its files, by name, follow each other.
     """
-
-    def side(feed, fmt, folder, seq_name, key_name, salary_name, time_name):
-        lines = feed_stream(spark, feed, folder)
-
-        def derive(df: DataFrame) -> DataFrame:
-            return df.withColumn(time_name, to_timestamp(F.col("ts_ms")))
-
-        recs = stream_records(lines, fmt, watermark_col=time_name, tolerance=delay, derive=derive)
-        return recs.select(
-            F.col("seq").alias(seq_name),
-            F.col(fmt.fields[0][0]).alias(key_name),
-            F.col("salary").alias(salary_name),
-            F.window(time_name, WINDOW).alias(f"{key_name}_window"),
-        )
-
-    p = side(persons, L.TIMED_PERSON, f"{job_dir}/persons", "person_seq", "pid", "person_salary", "time")
-    s = side(salaries, L.TIMED_SALARY, f"{job_dir}/salaries", "salary_seq", "sid", "salary_salary", "stime")
-    joined = p.join(s, F.expr("pid = sid AND pid_window = sid_window"), "left_outer").select(
-        "person_seq", "salary_seq", "pid", F.col("pid_window.start").alias("window_start"), "person_salary", "salary_salary"
-    )
-    if live:
-        return [_append(joined, job_dir, "joined", True)]
-    _append(joined, job_dir, "joined", False)
-    if end_of_input:
-        declare_end_of_input(spark, f"{job_dir}/persons", L.TIMED_PERSON, "ts_ms")
-        declare_end_of_input(spark, f"{job_dir}/salaries", L.TIMED_SALARY, "ts_ms")
-        _append(joined, job_dir, "joined", False)
-    return spark.read.parquet(output_dir(job_dir, "joined"))
-
-
-# ---- grouped-sum changelog (keyed state) -------------------------------------------------
-
-CHANGELOG_SCHEMA = "seq long, is_add boolean, pid int, salary long"
-
-
-def _total_changes(key, batches, state):
-    """One pid's rows of a micro-batch in seq order, as retract/add changes of its total."""
-    rows = in_seq_order(batches)
-    seen = state.exists
-    total = state.get[0] if seen else 0
-    out = []
-    for seq, salary in zip(rows["seq"].tolist(), rows["salary"].tolist()):
-        new = total + int(salary)
-        if not seen:
-            out.append((seq, True, key[0], new))
-        elif new != total:
-            out.append((seq, False, key[0], total))
-            out.append((seq, True, key[0], new))
-        seen, total = True, new
-    state.update((total,))
-    if out:
-        yield pd.DataFrame(out, columns=["seq", "is_add", "pid", "salary"])
-
-
-def group_sum_changelog_stream(spark: SparkSession, feed: str, job_dir: str, live: bool = False):
-    """Total salary per pid of the timed person feed as a retract/add changelog.
-
-    The state per pid is its current total; each row that changes it emits a
-    retraction of the old total and an add of the new one, the first row an add.
-    """
-    lines = feed_stream(spark, feed, job_dir)
-    changes = stream_records(lines, L.TIMED_PERSON).groupBy("pid").applyInPandasWithState(
-        _total_changes, CHANGELOG_SCHEMA, "total long", "append", GroupStateTimeout.NoTimeout
-    )
-    q1 = _quarantine(spark, lines, L.TIMED_PERSON, job_dir, "timed_person_lines", live)
-    q2 = _append(changes, job_dir, "changelog", live)
-    if live:
-        return [q1, q2]
-    return spark.read.parquet(output_dir(job_dir, "changelog"))
-
-
-# ---- live processing-time sessions ---------------------------------------------------------
-
-WALL_SESSION_SCHEMA = "key string, session_start timestamp, session_end timestamp, total long, n long"
-WALL_STATE_SCHEMA = "start_ms long, last_ms long, total long, n long"
-
-
-def _wall_clock_sessions(gap_ms: int):
-    def step(key, batches, state):
-        now = state.getCurrentProcessingTimeMs()
-        out = []
-
-        def close(start_ms, last_ms, total, n):
-            out.append((key[0], start_ms, last_ms + gap_ms, total, n))
-
-        if state.hasTimedOut:
-            close(*state.get)
-            state.remove()
-        else:
-            rows = pd.concat(list(batches), ignore_index=True)
-            if state.exists:
-                start_ms, last_ms, total, n = state.get
-                if now - last_ms > gap_ms:
-                    close(start_ms, last_ms, total, n)
-                    start_ms, total, n = now, 0, 0
-            else:
-                start_ms, total, n = now, 0, 0
-            total += int(rows["amount"].astype("int64").sum())
-            n += len(rows)
-            state.update((start_ms, now, total, n))
-            state.setTimeoutDuration(gap_ms)
-        frame = pd.DataFrame(out, columns=["key", "start_ms", "end_ms", "total", "n"])
-        yield pd.DataFrame(
-            {
-                "key": frame["key"],
-                "session_start": pd.to_datetime(frame["start_ms"], unit="ms", utc=True),
-                "session_end": pd.to_datetime(frame["end_ms"], unit="ms", utc=True),
-                "total": frame["total"],
-                "n": frame["n"],
-            }
-        )
-
-    return step
-
-
-def wall_clock_session_stream(spark: SparkSession, feed: str, job_dir: str, gap_seconds: int = 5) -> StreamingQuery:
-    """Start live sessions on the wall clock: per key, a session is open while
-    lines keep coming and closes after ``gap_seconds`` of silence, measured on
-    the processing clock.  Emits ``key``, session bounds, ``total`` and ``n``.
-
-    Rows of one micro-batch share its processing time, so session bounds are
-    accurate to the trigger interval.  Returns the running query.
-    """
-    lines = feed_stream(spark, feed, job_dir)
-    records = stream_records(lines, L.KEYED_AMOUNT)
-    sessions = records.groupBy("key").applyInPandasWithState(
-        _wall_clock_sessions(gap_seconds * 1000),
-        WALL_SESSION_SCHEMA,
-        WALL_STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.ProcessingTimeTimeout,
-    )
-    writer = sessions.writeStream.format("parquet").option("path", output_dir(job_dir, "sessions"))
-    return start(writer, job_dir, "sessions", live=True)
-
-
-# ---- left-join changelog -----------------------------------------------------------------
-
-PADDING_SCHEMA = (
-    "emit_seq long, is_add boolean, name string, id int, age int, salary int, person_seq long, salary_seq long"
-)
-
-
-def _padding_changes(key, batches, state):
-    """Null-padded changes of one id: persons seen before any salary get an add
-    of (person, NULL); the id's first salary retracts each of them."""
-    matched = state.get[0] if state.exists else False
-    if matched:
-        # Padding ends with the id's first salary; later rows change nothing here.
-        for _ in batches:
-            pass
-        return
-    rows = in_seq_order(batches)
-    waiting = json.loads(state.get[1]) if state.exists else []
-    out = []
-    for kind, seq, name, age in zip(rows["kind"].tolist(), rows["seq"].tolist(), rows["name"].tolist(), rows["age"].tolist()):
-        if kind == "person" and not matched:
-            out.append((int(seq), True, name, key[0], int(age), None, int(seq), None))
-            waiting.append([int(seq), name, int(age)])
-        elif kind == "salary" and not matched:
-            matched = True
-            for p_seq, p_name, p_age in waiting:
-                out.append((int(seq), False, p_name, key[0], p_age, None, p_seq, None))
-            waiting = []
-    state.update((matched, json.dumps(waiting)))
-    if out:
-        yield pd.DataFrame(out, columns=[f.split()[0] for f in PADDING_SCHEMA.split(", ")])
-
-
-def left_join_changelog_stream(spark: SparkSession, persons: str, salaries: str, job_dir: str, live: bool = False):
-    """The unbounded left join of persons and salaries as an add/retract changelog,
-    from two streaming queries:
-
-    * matched pairs come from Spark's stream-stream inner join (both sides in
-      its state store, each pair appended once, at the later of the two seqs);
-    * null-padded adds and their retractions come from a per-id state holding
-      only whether a salary was seen and the persons still waiting for one.
-
-    Both branches run in one query whose sink is the changelog table, read back
-    in its total order; the two feeds' bad lines go to one quarantine table.
-    """
-    p_lines = feed_stream(spark, persons, f"{job_dir}/persons")
-    s_lines = feed_stream(spark, salaries, f"{job_dir}/salaries")
-    p = stream_records(p_lines, L.PERSON).select(
-        F.col("seq").alias("person_seq"), "name", F.col("pid").alias("id"), "age"
-    )
-    s = stream_records(s_lines, L.SALARY).select(F.col("seq").alias("salary_seq"), "sid", "salary")
-    pairs = p.join(s, F.expr("id = sid"), "inner").select(
-        F.greatest("person_seq", "salary_seq").alias("emit_seq"),
-        F.lit(True).alias("is_add"),
-        "name",
-        "id",
-        "age",
-        "salary",
-        "person_seq",
-        "salary_seq",
-    )
-    tagged = p.select(
-        F.lit("person").alias("kind"), F.col("person_seq").alias("seq"), "id", "name", "age"
-    ).unionByName(
-        s.select(
-            F.lit("salary").alias("kind"),
-            F.col("salary_seq").alias("seq"),
-            F.col("sid").alias("id"),
-            F.lit(None).cast("string").alias("name"),
-            F.lit(None).cast("int").alias("age"),
-        )
-    )
-    padding = tagged.groupBy("id").applyInPandasWithState(
-        _padding_changes, PADDING_SCHEMA, "matched boolean, waiting string", "append", GroupStateTimeout.NoTimeout
-    )
-    changes = pairs.unionByName(padding)
-    rejects = stream_rejects(p_lines, L.PERSON).withColumn("source", F.lit("person_lines")).unionByName(
-        stream_rejects(s_lines, L.SALARY).withColumn("source", F.lit("salary_lines"))
-    )
-    quarantine = rejects.writeStream.format("parquet").option("path", output_dir(job_dir, "quarantine"))
-    if live:
-        return [start(quarantine, job_dir, "quarantine", live=True), _append(changes, job_dir, "changes", True)]
-    run(quarantine, job_dir, "quarantine")
-    _append(changes, job_dir, "changes", False)
-    return spark.read.parquet(output_dir(job_dir, "changes")).orderBy("emit_seq", "person_seq", "is_add", "salary_seq")
-
-
-# ---- ingestion -------------------------------------------------------------------------------
-
-
-def ingest_stream(
-    spark: SparkSession, folder_by_feed: dict[str, str], job_dir: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Read the named feeds as file streams into one table partitioned by source,
-    each arrival once (redeliveries dropped within the redelivery tolerance),
-    lines exactly as stored.  Returns the ingested table."""
-    from tidemark.sources.feeds import read_feed_stream
-    from tidemark.streaming.records import REDELIVERY_TOLERANCE
-
-    parts = [
-        read_feed_stream(spark, path, max_files_per_trigger).withColumn("source", F.lit(name))
-        for name, path in folder_by_feed.items()
-    ]
-    lines = parts[0]
-    for part in parts[1:]:
-        lines = lines.unionByName(part)
-    lines = lines.withWatermark("arrival_ts", REDELIVERY_TOLERANCE).dropDuplicatesWithinWatermark(["source", "seq"])
-    writer = (
-        lines.select("source", "seq", "arrival_ts", "line")
-        .writeStream.format("parquet")
-        .partitionBy("source")
-        .option("path", output_dir(job_dir, "lines"))
-    )
-    run(writer, job_dir, "lines")
-    return spark.read.parquet(output_dir(job_dir, "lines")).select("source", "seq", "arrival_ts", "line")
+    job_dir = stable_dir(spark, job.name, folder)
+    store = land(spark, folder, job.feeds, job_dir)
+    run_name = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    bad = None
+    for feed in job.feeds:
+        rows = parse.rejects(read_feed(spark, feed_path(store, feed)), FEED_FORMATS[feed])
+        rows = rows.select(F.lit(feed).alias("source"), "seq", "line", "reason")
+        bad = rows if bad is None else bad.union(rows)
+    quarantine = write_table(bad, output_dir(job_dir, f"quarantine/{run_name}"))
+    result = job.table(spark, store)
+    if not job.order:
+        return write_table(result, output_dir(job_dir, f"result/{run_name}")), quarantine
+    written = write_table(result.orderBy(*job.order), output_dir(job_dir, f"result/{run_name}"))
+    return written.orderBy(*job.order), quarantine

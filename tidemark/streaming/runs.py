@@ -1,37 +1,20 @@
 """Running streaming queries as resumable jobs over file streams.
 
 A job keeps everything under one stable folder (see ``tidemark.session``):
-``checkpoint/<query>`` for each streaming query, ``output/<table>`` for its
-results and ``end_of_input/`` for the end-of-input marker.  Running the same
-job again resumes from its checkpoints: files already processed are skipped,
-new files are processed, and no output row is lost or repeated.
-
-End of input.  Event-time windows and sessions close when the watermark
-passes them, so the last ones stay open while the input is idle.  A job that
-has reached the end of its input appends one marker row with the latest
-representable time to its own ``end_of_input`` folder; the marker moves the
-watermark past every window, which closes and emits them, and is filtered out
-before any result.  Input that arrives after the marker is behind the
-watermark and therefore ignored, as it should be once input has ended.
+``checkpoint/<query>`` for each streaming query and ``output/<table>`` for what
+it writes.  Running the same job again resumes from its checkpoints: files
+already processed are skipped and new ones are processed.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidemark.functions.lines import STRING, LineFormat
-from tidemark.sources.feeds import LINE_SCHEMA, read_feed_stream
+from tidemark.sources.feeds import read_feed_stream
 
-END = "_end_of_input"
-# Session setting that bounds each micro-batch to this many new files, and with
-# it the rows of any one key that a stateful function sees in a batch.
-MAX_FILES_CONF = "spark.tidemark.maxFilesPerTrigger"
-LATEST_MS = 253402300799999
-LATEST_ARRIVAL = dt.datetime(9999, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
+# Session setting for the number of new files in a micro-batch, and its default.
+MAX_FILES_CONF, MAX_FILES = "spark.tidemark.maxFilesPerTrigger", 1000
 LIVE_TRIGGER = "2 seconds"
 
 
@@ -43,10 +26,6 @@ def output_dir(job_dir: str, table: str) -> str:
     return f"{job_dir}/output/{table}"
 
 
-def marker_dir(job_dir: str) -> str:
-    return f"{job_dir}/end_of_input"
-
-
 def start(writer: DataStreamWriter, job_dir: str, query: str, live: bool = False) -> StreamingQuery:
     """Start a query with its checkpoint in the job folder.
 
@@ -66,55 +45,11 @@ def run(writer: DataStreamWriter, job_dir: str, query: str) -> None:
         raise RuntimeError(f"streaming query {query} failed: {handle.exception()}")
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def has_files(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds at least one Parquet data file."""
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return False
-    return any(s.getPath().getName().endswith(".parquet") for s in fs.listStatus(hpath))
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
-def ensure_dir(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        fs.mkdirs(hpath)
-
-
-def end_marker_line(fmt: LineFormat, time_field: str | None) -> str:
-    """A valid line of ``fmt`` whose time field is the latest representable time."""
-    tokens = []
-    for name, kind in fmt.fields:
-        if name == time_field:
-            tokens.append(str(LATEST_MS))
-        else:
-            tokens.append("" if kind == STRING else "0")
-    return " ".join(tokens)
-
-
-def declare_end_of_input(spark: SparkSession, job_dir: str, fmt: LineFormat, time_field: str | None = None) -> None:
-    """Append the end-of-input marker row once."""
-    folder = marker_dir(job_dir)
-    if has_files(spark, folder):
-        return
-    row = [(0, LATEST_ARRIVAL, end_marker_line(fmt, time_field))]
-    spark.createDataFrame(row, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
-
-
-def feed_stream(spark: SparkSession, path: str, job_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a file stream, unioned with the job's end-of-input marker
-    folder; ``_end_of_input`` tells the marker row apart.  Without an explicit
-    ``max_files_per_trigger`` the session setting ``spark.tidemark.maxFilesPerTrigger``
-    applies, if set."""
-    if max_files_per_trigger is None:
-        configured = spark.conf.get(MAX_FILES_CONF, None)
-        max_files_per_trigger = int(configured) if configured else None
-    ensure_dir(spark, marker_dir(job_dir))
-    lines = read_feed_stream(spark, path, max_files_per_trigger).withColumn(END, F.lit(False))
-    marker = spark.readStream.schema(LINE_SCHEMA).parquet(marker_dir(job_dir)).withColumn(END, F.lit(True))
-    return lines.unionByName(marker)
+def feed_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The feed as a file stream, with bounded micro-batches."""
+    return read_feed_stream(spark, path, int(spark.conf.get(MAX_FILES_CONF, str(MAX_FILES))))
