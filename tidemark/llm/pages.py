@@ -98,8 +98,8 @@ def main_text(page: list[Block], shared: list[int]) -> str:
     Blocks shared with the neighbour go, unless they lie in the page's article element,
     as articles may quote or copy each other.  Two checks follow: what the markup sets
     around the article goes even where no neighbour has it, and so does what is outside
-    an article element that holds text.  Where most of a page without such an element
-    is shared, the neighbour is a copy, and the page keeps its text.
+    an article element that holds text.  Where nothing of a page without such an element
+    would be left, the neighbour is a copy, and the page keeps its text.
     """
     shared_blocks = set(shared)
     inside = [b.text for b in page if b.part == IN_ARTICLE]
@@ -107,8 +107,7 @@ def main_text(page: list[Block], shared: list[int]) -> str:
         return "\n".join(inside)
     rest = [(k, b.text) for k, b in enumerate(page) if b.part == ELSEWHERE]
     own = [text for k, text in rest if k not in shared_blocks]
-    copied = 2 * sum(map(len, own)) < sum(len(text) for _, text in rest)
-    return "\n".join([text for _, text in rest] if copied else own)
+    return "\n".join(own or [text for _, text in rest])
 
 
 def extract(pages: DataFrame) -> DataFrame:

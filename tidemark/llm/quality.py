@@ -10,8 +10,10 @@ from tidemark.llm import kneser_ney
 
 #: Trusted documents that the model learns from.
 MAX_TRAINING_DOCUMENTS = 20_000
-#: Share of a language's trusted documents that the threshold lets through.
-KEPT = 0.999
+#: Share of a language's trusted documents that the threshold lets through, and what it allows beyond them.
+KEPT, MARGIN = 0.999, 1.02
+#: One in so many trusted documents is kept from the model, for the thresholds.
+UNSEEN = 5
 #: Bytes of typical text that a document is smoothed with.
 PRIOR = 100
 
@@ -27,9 +29,10 @@ def judge(
 
     ``documents`` needs doc_id, text and lang; ``trusted`` holds the doc_id of
     documents known to be good.  The model learns from at most
-    ``max_training_documents`` of them, chosen by a hash of their id.  The threshold
-    of a language is the ``kept`` quantile over all its trusted documents; a language
-    without any, or null, takes the quantile over those of all languages.
+    ``max_training_documents`` of them, chosen by a hash of their id, and never from one
+    fifth.  The threshold of a language is the ``kept`` quantile over all its trusted
+    documents that the model has not seen, times ``MARGIN``; a language without any, or
+    null, takes the quantile over those of all languages.
 
     Returns doc_id, lang, perplexity, threshold and keep, a row for each document.
     Texts that are null or empty have no perplexity and are kept, as is everything
@@ -37,7 +40,9 @@ def judge(
     """
     documents = documents.select("doc_id", F.col("text").cast("string").alias("text"), "lang")
     trusted = trusted.select("doc_id").where("doc_id is not null").distinct()
-    sample = F.broadcast(trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_documents))
+    seen = F.pmod(F.xxhash64(F.lit("unseen"), "doc_id"), F.lit(UNSEEN)) > 0
+    sample = trusted.where(seen).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_documents)
+    sample = F.broadcast(sample.checkpoint())
     held = documents.sparkSession.sparkContext.broadcast(kneser_ney.train(documents.join(sample, "doc_id", "left_semi")))
 
     @F.arrow_udf("double")
@@ -45,8 +50,8 @@ def judge(
         return kneser_ney.perplexity(texts, held, PRIOR)
 
     scores = documents.select("doc_id", "lang", score("text").alias("perplexity")).checkpoint()
-    good = scores.join(trusted, "doc_id", "left_semi")
-    highest = F.percentile_approx("perplexity", F.lit(kept), F.lit(100_000))
+    good = scores.join(trusted.join(sample, "doc_id", "left_anti"), "doc_id", "left_semi")
+    highest = F.percentile_approx("perplexity", F.lit(kept), F.lit(100_000)) * MARGIN
     by_language = good.where("lang is not null").groupBy("lang").agg(highest.alias("own"))
     overall = good.agg(highest.alias("overall"))
     threshold = F.coalesce("own", "overall")
