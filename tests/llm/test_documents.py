@@ -129,13 +129,13 @@ def test_mix_reaches_its_targets(spark, rng):
 
 
 def test_quality_keeps_prose_and_rejects_junk(spark, prose):
-    good = [prose(120) for _ in range(120)]
+    good = [prose(120) for _ in range(600)]
     junk = [" ".join(f"{w.upper()}!!$$" for w in prose(80).split()) for _ in range(20)]
     docs = frame(spark, good + junk + [None, ""])
-    trusted = docs.where("doc_id < 80").select("doc_id").union(spark.createDataFrame([(None,)], "doc_id long"))
+    trusted = docs.where("doc_id < 500").select("doc_id").union(spark.createDataFrame([(None,)], "doc_id long"))
     kept = {r.doc_id: r.keep for r in quality.judge(docs, trusted).collect()}
-    assert len(kept) == len(good + junk) + 2 and kept[140] and kept[141]
-    assert sum(kept[k] for k in range(120)) >= 115 and not any(kept[k] for k in range(120, 140))
+    assert len(kept) == len(good + junk) + 2 and kept[620] and kept[621]
+    assert sum(kept[k] for k in range(600)) >= 585 and not any(kept[k] for k in range(600, 620))
     assert all(r.keep for r in quality.judge(docs, trusted.limit(0)).collect())
     assert quality.judge(docs.limit(0), trusted).count() == 0
 
