@@ -18,6 +18,7 @@ JOBS = [
     streams.RUNNING_SUM, streams.ARRIVAL_SESSIONS, streams.GROUP_SUM, streams.GROUP_SUM_CHANGELOG, streams.INNER_JOIN,
     streams.EVENT_SESSIONS, streams.WINDOW_LEFT_JOIN, streams.TUMBLING_SUM, streams.SLIDING_SUM, streams.WINDOW_MEMBERS,
     streams.TUMBLING_INT_AVG, streams.LEFT_JOIN_CHANGELOG, streams.LEFT_JOIN_PAIR_SUM,
+    streams.JOIN_WINDOW_PAIR_SUM,
 ]
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.render import render_person_salary
 from tidemark.functions.time import to_timestamp
 from tidemark.operators import changelog, joins, keyed, windows
-from tidemark.plans.feeds import typed_feed
+from tidemark.plans.feeds import event_time_table, typed_feed
 from tidemark.plans.sql import duck_timestamp, pmod_sql, valid_records_sql
 from tidemark.plans.windows import WINDOW_MS, feed_blocks, feed_records
 from tidemark.session import run_dir
@@ -45,6 +45,56 @@ FROM ({PERSONS_SQL}) p LEFT JOIN ({SALARIES_SQL}) s ON p.pid = s.sid
 """
 
 
+#: Persons and their salaries, over the tables ``person`` and ``salary``.
+PERSON_SALARIES = "select p.name, p.pid as id, p.age, s.salary from person as p left join salary as s on p.pid = s.sid"
+
+
+def sql_over_feeds(spark: SparkSession, data_dir: str, sql: str = PERSON_SALARIES) -> DataFrame:
+    """The result of any SQL text over the tables ``person`` (name, pid, age) and ``salary`` (sid, salary)."""
+    for feed, table in (("person_lines", "person"), ("salary_lines", "salary")):
+        feed_records(spark, data_dir, feed).drop("seq").createOrReplaceTempView(table)
+    return spark.sql(sql)
+
+
+SQL_OVER_FEEDS_SQL = f"WITH person AS ({PERSONS_SQL}), salary AS ({SALARIES_SQL}) {PERSON_SALARIES}"
+
+
+def pay_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The pay sheet of current persons, and the salaries of ids that no person has; both are written.
+
+    A person may be sent again with a new name or age; the latest record is current.
+    """
+    p = typed_feed(spark, data_dir, "person_lines", job="current_pay_persons")
+    s = typed_feed(spark, data_dir, "salary_lines", job="current_pay_salaries")
+    current = p.groupBy(F.col("pid").alias("id")).agg(F.max_by(F.struct("name", "age"), "seq").alias("p"))
+    paid = s.groupBy("sid").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("salary").cast("bigint")).alias("total"))
+    sheet = current.join(paid, F.col("id") == F.col("sid"), "left").select(
+        "id",
+        "p.name",
+        "p.age",
+        F.coalesce("n", F.lit(0).cast("bigint")).alias("n_salaries"),
+        F.coalesce("total", F.lit(0).cast("bigint")).alias("salary"),
+    )
+    unknown = s.join(joins.distinct_keys(p, "pid", "pid"), F.col("sid") == F.col("pid"), "left_anti")
+    return (
+        write_table(sheet, run_dir(spark, "current_pay")),
+        write_table(unknown.select("seq", "sid", "salary"), run_dir(spark, "salaries_without_person")),
+    )
+
+
+def current_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each id's latest person record with the number and sum of its salaries."""
+    return pay_tables(spark, data_dir)[0]
+
+
+CURRENT_PAY_SQL = f"""
+SELECT p.pid AS id, p.name, p.age, count(s.seq) AS n_salaries, CAST(coalesce(sum(s.salary), 0) AS BIGINT) AS salary
+FROM (SELECT * FROM ({PERSONS_SQL}) QUALIFY row_number() OVER (PARTITION BY pid ORDER BY seq DESC) = 1) p
+LEFT JOIN ({SALARIES_SQL}) s ON p.pid = s.sid
+GROUP BY p.pid, p.name, p.age
+"""
+
+
 def left_join_changes(p: DataFrame, s: DataFrame) -> DataFrame:
     """The left-join changelog of typed person and salary records, in its published column order."""
     changes = joins.left_join_changes(persons(p), salaries(s), "id", "sid")
@@ -237,6 +287,37 @@ GROUP BY pid, ws
 """
 
 
+def join_window_pair_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined salaries of each pid and 5 s window, added to those of the pid's previous window.
+
+    Both feeds are queried through the tables ``persons`` and ``salaries``, with their
+    event-time columns ``time`` and ``stime``.
+    """
+    p, s = (feed_records(spark, data_dir, feed) for feed in ("timed_person_lines", "timed_salary_lines"))
+    event_time_table(p.withColumn("time", to_timestamp(F.col("ts_ms"))), "time", "persons")
+    event_time_table(s.withColumn("stime", to_timestamp(F.col("ts_ms"))), "stime", "salaries")
+    p = windows.tumbling(spark.table("persons"), "ts_ms", WINDOW_MS)
+    totals = joins.pair_window_sum(p, spark.table("salaries"), "pid", "sid", "salary")
+    # One row per window: a hot pid has no more of them than its time span has windows.
+    before = F.lag("total").over(Window.partitionBy("pid").orderBy("window_start_ms"))
+    summed = totals.withColumn("salary", F.coalesce(before, F.lit(0)) + F.col("total"))
+    return summed.select(
+        "pid",
+        to_timestamp(F.col("window_start_ms")).alias("window_start"),
+        to_timestamp(F.col("window_end_ms")).alias("window_end"),
+        "total",
+        "salary",
+        render_person_salary(F.col("pid"), F.lit(""), F.lit(0), F.col("salary")).alias("rendered"),
+    )
+
+
+JOIN_WINDOW_PAIR_SUM_SQL = f"""
+SELECT pid, window_start, window_end, salary AS total,
+       coalesce(lag(salary) OVER w, 0) + salary AS salary, concat(pid, '__0_', coalesce(lag(salary) OVER w, 0) + salary) AS rendered
+FROM ({JOIN_TUMBLING_SUM_SQL}) WINDOW w AS (PARTITION BY pid ORDER BY window_start)
+"""
+
+
 def window_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timed persons left-joined to timed salaries of the same id and 5 s window."""
     p, s = _timed(spark, data_dir)

@@ -116,3 +116,16 @@ SELECT seq, key, label, amount,
        CAST(sum(amount) OVER (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
 FROM ({AMOUNTS_SQL})
 """
+
+
+def running_sum_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per labelled amount line: its key's running total (BIGINT) with the key's first label."""
+    records = feed_records(spark, data_dir, "amount_lines")
+    summed = keyed.first_row_sum(records, "key", "amount", feed_blocks(spark, data_dir, "amount_lines"), ["label"])
+    return summed.select("seq", "key", "label", F.col("amount").alias("total"))
+
+
+RUNNING_SUM_FIRST_ROW_SQL = f"""
+SELECT seq, key, first_value(label) OVER w AS label, CAST(sum(amount) OVER w AS BIGINT) AS total
+FROM ({AMOUNTS_SQL}) WINDOW w AS (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING)
+"""

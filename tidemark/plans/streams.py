@@ -41,6 +41,8 @@ TUMBLING_INT_AVG = Job("tumbling_int_avg", ("order_lines",), windows.tumbling_in
 LEFT_JOIN_CHANGELOG = Job("left_join_changelog", PAY, _left_join_changes, tuple(joins.CHANGE_ORDER))
 LEFT_JOIN_PAIR_SUM = Job("left_join_pair_sum", PAY, joins.left_join_pair_sum)
 
+JOIN_WINDOW_PAIR_SUM = Job("join_window_pair_sum", TIMED, joins.join_window_pair_sum)
+
 
 def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total per key of the labelled amount feed."""
@@ -109,6 +111,11 @@ def left_join_pair_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, LEFT_JOIN_PAIR_SUM, data_dir)[0]
 
 
+def join_window_pair_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined salaries per pid and 5 s window, added to those of the pid's previous window."""
+    return publish(spark, JOIN_WINDOW_PAIR_SUM, data_dir)[0]
+
+
 def wall_clock_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 5, wait_seconds: int = 900) -> DataFrame:
     """Live processing-time sessions of the keyed amount feed.
 

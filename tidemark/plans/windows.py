@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import lines as L
 from tidemark.functions.time import format_utc_seconds, to_timestamp
 from tidemark.operators import lateness, parse, windows
-from tidemark.operators.ordered import Blocks, plan_blocks
+from tidemark.operators.ordered import Blocks, plan_blocks, running_sum
 from tidemark.plans.feeds import event_time_table, typed_feed
 from tidemark.plans.sql import duck_timestamp, pmod_sql, trunc_div_sql, valid_records_sql
 from tidemark.session import run_dir
@@ -200,6 +200,35 @@ FROM ({LATENESS_BOUNDED_SQL}) GROUP BY id
 """
 
 
+def tolerance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many timed events need each whole second of tolerated disorder to be on time,
+    and how many would still be late under it: the choice of a watermark delay."""
+    events = feed_records(spark, data_dir, "timed_event_lines", distinct=False)
+    blocks = feed_blocks(spark, data_dir, "timed_event_lines")
+    audited = lateness.audit(events, blocks, floor_ms=0, dedupe=True)
+    # A row is on time once the tolerance exceeds how far its window's last millisecond lies
+    # behind the largest earlier time.  Decimals hold the distance of any two 64-bit times.
+    wide = "decimal(20,0)"
+    last = F.col("ts_ms").cast(wide) - F.pmod("ts_ms", F.lit(WINDOW_MS)) + (WINDOW_MS - 1)
+    audited = audited.withColumn("behind", F.col("watermark").cast(wide) - last)
+    need = F.when(F.col("behind") < 0, F.lit(0).cast("bigint")).otherwise(F.expr("behind div 1000") + 1)
+    needs = audited.groupBy(need.alias("tolerance_s")).agg(F.count(F.lit(1)).alias("n_rows"))
+    needs = write_table(needs.withColumn("descending", -F.col("tolerance_s")), run_dir(spark, "tolerance_profile"))
+    summed = running_sum(needs, [], ["descending"], "n_rows", "n_from", plan_blocks(needs, "descending"), "descending")
+    return summed.select("tolerance_s", "n_rows", (F.col("n_from") - F.col("n_rows")).alias("n_late"))
+
+
+TOLERANCE_PROFILE_SQL = f"""
+WITH b AS (SELECT greatest(coalesce(max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0)
+                  - (ts_ms - {pmod_sql('ts_ms', 5000)} + 4999) AS behind
+           FROM ({EVENTS_SQL})),
+n AS (SELECT CASE WHEN behind < 0 THEN 0 ELSE behind // 1000 + 1 END AS tolerance_s, count(*) AS n_rows FROM b GROUP BY 1)
+SELECT CAST(tolerance_s AS BIGINT) AS tolerance_s, n_rows,
+       CAST(sum(n_rows) OVER (ORDER BY tolerance_s DESC) - n_rows AS BIGINT) AS n_late
+FROM n
+"""
+
+
 def format_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timed event's time as a timestamp and as 'yyyy-MM-dd HH:mm:ss' in UTC."""
     events = feed_records(spark, data_dir, "timed_event_lines")
@@ -267,6 +296,42 @@ FROM (SELECT o.a, l.window_end AS we, sum(o.b) AS s, count(*) AS n
 """
 
 
+def corrected_averages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Correct the averages that ``tumbling_int_avg`` published, for rows that came late.
+
+    Returns the corrections, with the old and the new average and the number of late rows,
+    and the published table with them applied; both are written.
+    """
+    published = tumbling_int_avg(spark, data_dir)
+    orders = feed_records(spark, data_dir, "order_lines", distinct=False)
+    audited = lateness.audit(orders, feed_blocks(spark, data_dir, "order_lines"), delay_ms=1, dedupe=True)
+    windowed = windows.tumbling(audited, "ts_ms", WINDOW_MS)
+    late = windowed.groupBy("a", "window_end_ms").agg(F.sum(F.col("is_late").cast("bigint")).alias("n_late"))
+    late = late.where("n_late > 0").select("a", to_timestamp(F.col("window_end_ms")).alias("hwe"), "n_late")
+    complete = tumbling_int_avg_all_rows(spark, data_dir).withColumnRenamed("ab", "new_ab")
+    old = published.withColumnRenamed("ab", "old_ab")
+    changed = late.join(complete, ["a", "hwe"]).join(old, ["a", "hwe"], "left")
+    changed = changed.where(~F.col("old_ab").eqNullSafe(F.col("new_ab")))
+    corrections = write_table(changed.select("a", "hwe", "old_ab", "new_ab", "n_late"), run_dir(spark, "late_corrections"))
+    updated = published.join(corrections, ["a", "hwe"], "full").select("a", "hwe", F.coalesce("new_ab", "ab").alias("ab"))
+    return corrections, write_table(updated, run_dir(spark, "corrected_averages"))
+
+
+def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published window averages that late rows change, and those that only late rows have."""
+    return corrected_averages(spark, data_dir)[0]
+
+
+LATE_CORRECTIONS_SQL = f"""
+SELECT a, hwe, p.ab AS old_ab, c.ab AS new_ab, n_late
+FROM ({TUMBLING_INT_AVG_ALL_ROWS_SQL}) c
+JOIN (SELECT a, {duck_timestamp('window_end')} AS hwe, count(*) AS n_late
+      FROM ({LATENESS_ASCENDING_SQL}) WHERE is_late GROUP BY ALL) l USING (a, hwe)
+LEFT JOIN ({TUMBLING_INT_AVG_SQL}) p USING (a, hwe)
+WHERE p.ab IS DISTINCT FROM c.ab
+"""
+
+
 def arrival_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of amount per key over arrival-time sessions with a 5 s gap.
 
