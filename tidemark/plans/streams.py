@@ -159,6 +159,7 @@ def quarantine_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "left_join_changelog_job": LEFT_JOIN_CHANGELOG,
         "left_join_pair_sum_job": LEFT_JOIN_PAIR_SUM,
         "group_sum_changelog_job": GROUP_SUM_CHANGELOG,
+        "join_window_pair_sum_job": JOIN_WINDOW_PAIR_SUM,
     }
     written = [publish(spark, job, data_dir)[1].select(F.lit(name).alias("job"), "*") for name, job in jobs.items()]
     return reduce(DataFrame.union, written)
