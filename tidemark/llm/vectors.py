@@ -113,17 +113,20 @@ def _compare(group: pa.Table, least: float, step: int = 1024) -> pa.RecordBatch
     group = group.take(pa.array(np.argsort(group["vec_id"].to_numpy())))
     exact = _unit(group["v"].combine_chunks().flatten().to_numpy().reshape(n, -1))
     rough = exact.astype(np.float32)
-    part, apart = group["part"].to_numpy(), group["i"][0].as_py() != group["j"][0].as_py()
+    part, i, j = group["part"].to_numpy(), group["i"][0].as_py(), group["j"][0].as_py()
+    one, two = np.flatnonzero(part == i), np.flatnonzero(part == j)
+    across = rough[two].T
     linked = np.zeros((n, n), bool)
-    for at in range(0, n, step):
+    for at in range(0, len(one), step):
+        # Each pair is met once: within a part, only vectors from here on remain.
+        begin = at if i == j else 0
         # Single precision rules most pairs out; the rest is decided in double.
-        close = rough[at : at + step] @ rough.T >= least - 1e-4
-        if apart:
-            close &= part[at : at + step, None] != part
-        a, b = np.nonzero(close)
+        a, b = np.nonzero(rough[one[at : at + step]] @ across[:, begin:] >= least - 1e-4)
         for k in range(0, len(a), 1 << 18):
-            x, y = a[k : k + (1 << 18)] + at, b[k : k + (1 << 18)]
-            linked[x, y] = (x != y) & (np.einsum("ij,ij->i", exact[np.minimum(x, y)], exact[np.maximum(x, y)]) >= least)
+            x, y = one[a[k : k + (1 << 18)] + at], two[b[k : k + (1 << 18)] + begin]
+            close = (x != y) & (np.einsum("ij,ij->i", exact[np.minimum(x, y)], exact[np.maximum(x, y)]) >= least)
+            x, y = x[close], y[close]
+            linked[x, y] = linked[y, x] = True
     some = np.flatnonzero(linked.any(axis=1))
     if not len(some):
         return None
