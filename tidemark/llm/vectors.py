@@ -24,7 +24,8 @@ from tidemark.llm.groups import by_group, meet, places, shared, smallest_reached
 from tidemark.llm.storage import written
 from tidemark.llm.words import mix
 
-BLOCKS = 4
+#: A block more narrows each range a little, but compares all vectors in range once more.
+BLOCKS = 2
 #: Vectors of one part of a crowded cell.
 PART = 6000
 
@@ -48,7 +49,8 @@ def cells(vectors: np.ndarray, least: float, axes: int) -> list[list[int]]:
     reach = math.sqrt((2 - 2 * least) / len(blocks)) * (1 + 1e-9) + 1e-9
     out: list[list[np.ndarray]] = []
     for b, dims in enumerate(blocks):
-        own = turned[:, dims[:axes]] / (2 * reach)
+        # Half a cell on, so that no border runs through the middle, where vectors are dense.
+        own = turned[:, dims[:axes]] / (2 * reach) + 0.5
         low, high = np.floor(own - 0.25 - 1e-9).astype(np.int64), np.floor(own + 0.25 + 1e-9).astype(np.int64)
         for side in itertools.product((0, 1), repeat=own.shape[1]):
             key = np.full(n, size * 1000 + b, np.uint64)
