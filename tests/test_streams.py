@@ -1,13 +1,14 @@
 """Streaming jobs equal their table operators, in whatever order and number of runs the files come."""
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tests.oracle import spark_rows
+from tests.oracle import assert_same, duck, spark_rows
 from tidemark.operators import parse
 from tidemark.functions.lines import FEED_FORMATS
 from tidemark.plans import feeds, streams
@@ -98,3 +99,28 @@ def test_a_feed_without_bad_lines_and_an_empty_feed(spark):
         assert query(spark, folder).count() > 0, query.__name__
     ordinary = w.tumbling_sum(spark, folder).where("window_start = timestamp '1970-01-01 00:00:00'").collect()
     assert [r.total for r in ordinary] == [2]
+
+
+@pytest.mark.parametrize("table", sorted(feeds.EVENT_TABLES))
+def test_streamed_tables_declare_their_event_time(spark, table):
+    stream, column = feeds.stream_table(spark, data_dir("sf0.001"), table), feeds.EVENT_TABLES[table][1]
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    assert stream.isStreaming and re.search(rf"EventTimeWatermark .*\b{column}#", plan)
+
+
+def test_closed_windows_come_once_over_several_runs(spark):
+    """Made-up orders in two files, the second without late rows."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def arrive(*lines):
+        rows = spark.createDataFrame(lines, "seq long, line string").selectExpr("seq", "timestamp '2025-01-01' AS arrival_ts", "line")
+        rows.coalesce(1).write.mode("append").parquet(feed_path(folder, "order_lines"))
+        return {(r.a, r.hwe.timestamp(), r.ab) for r in streams.closed_window_averages(spark, folder).collect()}
+
+    assert arrive((1, "1 -3 0 1000"), (2, "1 -4 0 2000"), (2, "1 -4 0 2000"), (3, "x"), (4, "1 8 0 6000")) == {(1, 5.0, -3)}
+    assert arrive((4, "1 8 0 6000"), (5, "1 3 0 7000"), (6, "2 1 0 10000")) == {(1, 5.0, -3), (1, 10.0, 5)}
+
+
+def test_closed_windows_of_one_batch_equal_the_sql(spark):
+    folder = data_dir("sf0.001")
+    assert assert_same(streams.closed_window_averages(spark, folder), duck(folder), streams.CLOSED_WINDOW_AVERAGES_SQL) > 0

@@ -12,6 +12,7 @@ from tidemark.plans.sql import duck_timestamp, reject_reason_sql, valid_records_
 from tidemark.session import run_dir
 from tidemark.sources.feeds import FEED_NAMES, arrivals, feed_path, read_feed, tagged_feeds
 from tidemark.sources.sinks import write_table
+from tidemark.streaming.runs import feed_stream
 
 
 def ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +59,10 @@ def typed_feed(
     """
     fmt = L.FEED_FORMATS[feed]
     classified = parse.classify(read_feed(spark, feed_path(data_dir, feed)), fmt)
-    classified = arrivals(classified.where(F.col("outcome") != L.OUTCOME_EMPTY))
     # Valid rows keep only their fields, quarantined rows only their line and
-    # reason: the other half is null, which Parquet stores almost for free.
+    # reason, so that nothing is shuffled and stored twice.
     valid = F.col("outcome") == L.OUTCOME_VALID
-    classified = classified.select(
+    classified = classified.where(F.col("outcome") != L.OUTCOME_EMPTY).select(
         "seq",
         "arrival_ts",
         F.when(~valid, F.col("line")).alias("line"),
@@ -71,7 +71,7 @@ def typed_feed(
         *[F.when(valid, F.col(name)).alias(name) for name in fmt.field_names],
     )
     out = run_dir(spark, job or f"typed_{feed}")
-    written = write_table(classified, out, partition_by=["outcome"])
+    written = write_table(arrivals(classified), out, partition_by=["outcome"])
     return written.where(F.col("outcome") == L.OUTCOME_VALID).select("seq", *extra, *fmt.field_names)
 
 
@@ -125,25 +125,42 @@ def parse_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSE_SALARIES_SQL = valid_records_sql("salary_lines")
 
 
-def event_time_table(df: DataFrame, ts_col: str, name: str) -> DataFrame:
-    """Declare ``ts_col`` as the ascending event-time column of ``df`` and register
-    it as the temporary view ``name``.
+#: Tables of timed records: the feed of each and its event-time column.
+EVENT_TABLES = {
+    "orders": ("order_lines", "rowtime"),
+    "persons": ("timed_person_lines", "time"),
+    "salaries": ("timed_salary_lines", "stime"),
+}
 
-    Ascending time means a watermark of the largest time seen; Spark closes a
-    window at ``end <= watermark``, so the equivalent delay is zero.  On tables
-    the declaration has no effect; on streams it bounds state.
+
+def event_time_table(records: DataFrame, table: str, name: str | None = None) -> DataFrame:
+    """Register a feed's records, as a temporary view called ``name`` or else ``table``, with
+    ``ts_ms`` as a timestamp in the table's event-time column.
+
+    The column is declared ascending: the watermark is the largest time seen.  Spark closes
+    a window at ``end <= watermark``, so the equivalent delay is zero.  On stored tables the
+    declaration has no effect; on streams it decides when windows close.
+    """
+    column = EVENT_TABLES[table][1]
+    declared = records.withColumn(column, to_timestamp(F.col("ts_ms"))).withWatermark(column, "0 seconds")
+    declared.createOrReplaceTempView(name or table)
+    return records.sparkSession.table(name or table)
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of ``EVENT_TABLES`` as a stream, registered as ``<table>_stream``, for streaming SQL.
+
+    Each arrival comes once; Spark remembers every one for that, so use the RocksDB state store.
     """
-    declared = df.withWatermark(ts_col, "0 seconds")
-    declared.createOrReplaceTempView(name)
-    return declared
+    feed = EVENT_TABLES[table][0]
+    records = parse.records(feed_stream(spark, feed_path(data_dir, feed)), L.FEED_FORMATS[feed])
+    return event_time_table(records, table, f"{table}_stream")
 
 
 def source_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines ``a b c ts_ms`` as the table ``orders`` with event time ``rowtime``."""
     typed = typed_feed(spark, data_dir, "order_lines", job="source_orders")
-    table = typed.select("seq", "a", "b", "c", to_timestamp(F.col("ts_ms")).alias("rowtime"))
-    event_time_table(table, "rowtime", "orders")
-    return spark.table("orders")
+    return event_time_table(typed, "orders").drop("ts_ms")
 
 
 SOURCE_ORDERS_SQL = (
@@ -154,9 +171,7 @@ SOURCE_ORDERS_SQL = (
 def source_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timed person lines ``pid salary ts_ms`` as the table ``persons`` with event time ``time``."""
     typed = typed_feed(spark, data_dir, "timed_person_lines", job="source_persons")
-    table = typed.select("seq", "pid", "salary", to_timestamp(F.col("ts_ms")).alias("time"))
-    event_time_table(table, "time", "persons")
-    return spark.table("persons")
+    return event_time_table(typed, "persons").drop("ts_ms")
 
 
 SOURCE_PERSONS_SQL = (
@@ -167,9 +182,7 @@ SOURCE_PERSONS_SQL = (
 def source_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timed salary lines ``sid salary ts_ms`` as the table ``salaries`` with event time ``stime``."""
     typed = typed_feed(spark, data_dir, "timed_salary_lines", job="source_salaries")
-    table = typed.select("seq", "sid", "salary", to_timestamp(F.col("ts_ms")).alias("stime"))
-    event_time_table(table, "stime", "salaries")
-    return spark.table("salaries")
+    return event_time_table(typed, "salaries").drop("ts_ms")
 
 
 SOURCE_SALARIES_SQL = (

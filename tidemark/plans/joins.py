@@ -293,11 +293,9 @@ def join_window_pair_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     Both feeds are queried through the tables ``persons`` and ``salaries``, with their
     event-time columns ``time`` and ``stime``.
     """
-    p, s = (feed_records(spark, data_dir, feed) for feed in ("timed_person_lines", "timed_salary_lines"))
-    event_time_table(p.withColumn("time", to_timestamp(F.col("ts_ms"))), "time", "persons")
-    event_time_table(s.withColumn("stime", to_timestamp(F.col("ts_ms"))), "stime", "salaries")
-    p = windows.tumbling(spark.table("persons"), "ts_ms", WINDOW_MS)
-    totals = joins.pair_window_sum(p, spark.table("salaries"), "pid", "sid", "salary")
+    p = event_time_table(feed_records(spark, data_dir, "timed_person_lines"), "persons")
+    s = event_time_table(feed_records(spark, data_dir, "timed_salary_lines"), "salaries")
+    totals = joins.pair_window_sum(windows.tumbling(p, "ts_ms", WINDOW_MS), s, "pid", "sid", "salary")
     # One row per window: a hot pid has no more of them than its time span has windows.
     before = F.lag("total").over(Window.partitionBy("pid").orderBy("window_start_ms"))
     summed = totals.withColumn("salary", F.coalesce(before, F.lit(0)) + F.col("total"))

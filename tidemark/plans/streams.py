@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import joins, keyed, windows
+from tidemark.plans.feeds import SOURCE_ORDERS_SQL, stream_table
 from tidemark.session import stable_dir
 from tidemark.sources.feeds import feed_path
 from tidemark.streaming.jobs import Job, publish
-from tidemark.streaming.runs import output_dir
+from tidemark.streaming.runs import ensure_dir, output_dir, run
 from tidemark.streaming.wall_clock import wall_clock_session_stream
 
 TIMED = ("timed_person_lines", "timed_salary_lines")
@@ -116,6 +117,37 @@ def join_window_pair_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, JOIN_WINDOW_PAIR_SUM, data_dir)[0]
 
 
+#: Over the stream of orders, registered by name; ``div`` rounds toward zero.
+CLOSED_WINDOW_AVERAGES = """
+select a, window.end as hwe, cast(sum(b) div count(*) as int) as ab
+from orders_stream group by a, window(rowtime, '5 seconds')
+"""
+
+
+def closed_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer average of b per a and 5 s window by streaming SQL, each window written once, when
+    the largest time seen has passed its end.
+
+    A run costs as much as its new files.  In return, windows still open are not in the result,
+    and which rows are late depends on the micro-batches, as Spark moves its watermark between
+    them, beginning at 1970: earlier windows count as closed.  Use ``tumbling_int_avg``, which goes
+    by arrival order, where every window must come out.
+    """
+    job_dir = stable_dir(spark, "closed_window_averages", data_dir)
+    stream_table(spark, data_dir, "orders")
+    averages, path = spark.sql(CLOSED_WINDOW_AVERAGES), output_dir(job_dir, "averages")
+    ensure_dir(spark, path)
+    run(averages.writeStream.format("parquet").option("path", path), job_dir, "averages")
+    return spark.read.schema(averages.schema).parquet(path)
+
+
+#: For a feed that comes in one micro-batch.
+CLOSED_WINDOW_AVERAGES_SQL = f"""
+SELECT a, hwe, ab FROM ({windows.TUMBLING_INT_AVG_ALL_ROWS_SQL})
+WHERE hwe > TIMESTAMP '1970-01-01' AND hwe <= (SELECT max(rowtime) FROM ({SOURCE_ORDERS_SQL}))
+"""
+
+
 def wall_clock_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 5, wait_seconds: int = 900) -> DataFrame:
     """Live processing-time sessions of the keyed amount feed.
 

@@ -279,8 +279,7 @@ def tumbling_int_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantined beside it) and queried by name; the result is written.
     """
     typed = typed_feed(spark, data_dir, "order_lines", job="tumbling_int_avg_orders")
-    event_time_table(typed.withColumn("rowtime", to_timestamp(F.col("ts_ms"))), "rowtime", "orders")
-    orders = spark.table("orders")
+    orders = event_time_table(typed, "orders")
     blocks = feed_blocks(spark, data_dir, "order_lines")
     kept, _ = lateness.split_late(lateness.audit(orders, blocks, delay_ms=1))
     result = windows.window_int_avg(windows.tumbling(kept, "ts_ms", WINDOW_MS), ["a"], "b")
