@@ -156,10 +156,25 @@ def test_pitman_yor_beats_shares_on_held_out_text(spark, prose):
     assert pitman_yor.score(docs.limit(0)).count() == 0
 
 
+def test_pitman_yor_reads_the_whole_word_before(spark, rng, monkeypatch):
+    # Made-up words that differ in their first letter alone, each followed by a word of its own.
+    pairs = [(f"{a}ation", f"{a}") for a in "bcdfghklmnprstvw"]
+    texts = [" ".join(w for _ in range(40) for w in rng.choice(pairs)) for _ in range(60)]
+    docs = frame(spark, texts).withColumn("held_out", F.col("doc_id") % 5 == 1)
+    rows = pitman_yor.score(docs).where("held_out").collect()
+    # Half of the words are certain given the word before, the others one of 16.
+    assert sum(r.score for r in rows) / sum(r.n_tokens for r in rows) > -0.75
+    monkeypatch.setattr(pitman_yor, "SHARD_BYTES", 1 << 12)
+    several = pitman_yor.score(docs).where("held_out").collect()
+    assert sum(r.score for r in several) == pytest.approx(sum(r.score for r in rows), rel=0.01)
+
+
 def test_pitman_yor_probabilities_sum_to_one(rng):
-    n_words, contexts = 30, (0, 1, 65, 66, 4095)
+    # Two of the words before share all their letters that count.
+    letters = (0, 1, 65, 66, 66, 4095)
+    n_words, contexts = 30, [c << pitman_yor.HASHED | k for k, c in enumerate(letters)]
     word = np.repeat(np.arange(1, n_words + 1, dtype=np.uint64), len(contexts))
-    context = np.tile(np.array(contexts, np.int32), n_words)
+    context = np.tile(np.array(contexts, np.uint64), n_words)
     count = np.array([rng.choice((0, 0, 1, 2, 40)) for _ in word])
     count[:: len(contexts)] += 1
     dishes = pitman_yor.Shard(word, context, count)
@@ -170,13 +185,14 @@ def test_pitman_yor_probabilities_sum_to_one(rng):
         totals.customers = [np.bincount(w, c, 1 << 6 * n).astype(int) for n, (w, c) in enumerate(zip(dishes.where, own))]
         totals.tables = [np.bincount(w, c, 1 << 6 * n).astype(int) for n, (w, c) in enumerate(zip(dishes.where, tables))]
         totals.words = n_words
+        assert len(totals.customers) == pitman_yor.WHOLE + 1
         chance = dishes.probabilities(tables, totals)[-1]
-        for c in contexts:
+        for k, c in enumerate(letters):
             # What is left belongs to the unknown word, which all restaurants pass on.
             left = 1 / (n_words + 1)
-            for n in range(pitman_yor.DEPTH + 1):
-                at = c >> 6 * (pitman_yor.DEPTH - n)
-                left *= totals.openness(n, at) / (pitman_yor.STRENGTH[n] + totals.customers[n][at])
-            assert chance[context == c].sum() + left == pytest.approx(1)
+            for n in range(pitman_yor.WHOLE + 1):
+                at = c >> 6 * (pitman_yor.DEPTH - n) if n < pitman_yor.WHOLE else k
+                left *= totals.openness(n, at) / (totals.strength[n] + totals.customers[n][at])
+            assert chance[context == contexts[k]].sum() + left == pytest.approx(1)
         tables = dishes.seat(tables, totals, np.random.default_rng(sweep))
         assert all((t <= c).all() and ((t > 0) == (c > 0)).all() for t, c in zip(tables, dishes.customers(tables)))

@@ -1,19 +1,22 @@
 """A hierarchical Pitman-Yor language model over a whole corpus.
 
-A word's context is the end of the word before it: its last letter's restaurant, the
-one of its last two letters, and so on up to ``DEPTH``.  Each restaurant's parent is
-the one with a letter less, and all share the root, so the number of restaurants is
-bounded while the words in them grow with the corpus.  Words are dealt over shards
-that hold everything known of them; what a restaurant needs from other shards are
-its totals of customers and tables.
+A word's context is the whole word before it.  The restaurant of that word has as parent
+the one of its last ``DEPTH`` letters; each further parent has a letter less, and all
+share the root.  Words are dealt over shards that hold everything known of them; what a
+restaurant needs from other shards are its totals of customers and tables.  The number
+of restaurants of letters is bounded, so their totals go to every shard.  Those of whole
+words grow with the corpus: they are dealt over parts, which add up what the shards
+send and return to each shard the totals that it asked for.
 
 In each Gibbs sweep the customers of every dish are seated anew, given the rest:
 from the longest contexts down, each table opened sends a customer to the parent.
+Each level's discount and strength are estimated anew from the seating before.
 Probabilities are averaged over the sweeps after the first ones.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 import os
 from collections.abc import Iterator
@@ -26,12 +29,16 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.groups import by_group
 from tidemark.llm.kneser_ney import BITS, CLASSES
-from tidemark.llm.storage import replaced, written
+from tidemark.llm.storage import released, replaced, written
 from tidemark.llm.words import SPACED, bounds, buffers, mix, split
 
-DEPTH = 2
-#: Discount and strength of the root, then of contexts of one letter and more.
-DISCOUNT, STRENGTH = (0.6, 0.75, 0.8), (1.0, 1.0, 1.0)
+DEPTH = 3
+#: The level of whole words, below those of letters.
+WHOLE = DEPTH + 1
+#: Bits of a context that tell words with the same last letters apart; its letters stand above them.
+HASHED = 64 - DEPTH * BITS
+#: Strengths that a level can have; the likeliest is taken.
+STRENGTHS = 10 ** np.linspace(-1, 4, 26)
 #: Sweeps before and with averaging.
 FIRST, AVERAGED = 2, 3
 #: Bytes of text for each shard of words, and tokens of a block of texts.
@@ -52,7 +59,7 @@ def unpack(raw: bytes, kind: type) -> np.ndarray:
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All words and an end for each text; the context of each, nearest letter in the highest bits; where texts begin."""
+    """All words and an end for each text; the context of each, the word before with its nearest letter in the highest bits; where texts begin."""
     words = split(texts)
     data, offsets = buffers(texts)
     begin, end = bounds(data, offsets, SPACED)
@@ -67,8 +74,8 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     is_end[rows[1:] - 1] = True
     hashes = np.full(rows[-1], END, np.uint64)
     hashes[~is_end] = words.hashes
-    context = np.zeros(rows[-1] + 1, np.int32)
-    context[1:][~is_end] = after
+    context = np.zeros(rows[-1] + 1, np.uint64)
+    context[1:][~is_end] = after.astype(np.uint64) << np.uint64(HASHED) | words.hashes >> np.uint64(64 - HASHED)
     return hashes, context[:-1], rows
 
 
@@ -80,7 +87,7 @@ def encode(ids: list[int], held_out: np.ndarray, texts: pa.Array, block: int, sh
     """A block of texts as numbers of its distinct (word, context) pairs, and the pairs with their
     training counts, by shard of the word."""
     word, context, rows = tokens(texts)
-    _, first, at = np.unique(mix(word + context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True, return_inverse=True)
+    _, first, at = np.unique(mix(word + context * np.uint64(0x9E3779B97F4A7C15)), return_index=True, return_inverse=True)
     learned = np.repeat(~held_out, np.diff(rows))
     count = np.bincount(at[learned], minlength=len(first)).astype(np.int64)
     word, context = word[first], context[first]
@@ -104,14 +111,16 @@ def encode(ids: list[int], held_out: np.ndarray, texts: pa.Array, block: int, sh
 
 class Shard:
     """The dishes of some words in all restaurants.  Level 0 is the root; a dish of level n is
-    a word in a context of n letters, and ``parent[n]`` is the same word with a letter less."""
+    a word in a context of n letters, and ``parent[n]`` is the same word with a letter less.
+    At level ``WHOLE``, restaurants are numbered as in ``contexts``, those that the shard has."""
 
     def __init__(self, word: np.ndarray, context: np.ndarray, count: np.ndarray) -> None:
-        self.word, self.count = word, count
-        self.where: list[np.ndarray] = [context]
+        self.word, self.context, self.count = word, context, count
+        self.contexts, at = np.unique(context, return_inverse=True)
+        self.where: list[np.ndarray] = [at]
         self.parent: list[np.ndarray] = [np.zeros(0, np.int64)]
-        for _ in range(DEPTH):
-            shorter = self.where[0] >> BITS
+        for level in range(DEPTH, -1, -1):
+            shorter = self.where[0] >> BITS if level < DEPTH else (context >> np.uint64(HASHED)).astype(np.int32)
             new = np.ones(len(word), bool)
             new[1:] = (shorter[1:] != shorter[:-1]) | (word[1:] != word[:-1])
             self.parent.insert(1, np.cumsum(new) - 1)
@@ -121,14 +130,14 @@ class Shard:
     def customers(self, tables: list[np.ndarray]) -> list[np.ndarray]:
         """Customers of each dish: words read, or tables of the restaurants below."""
         out = [self.count]
-        for level in range(DEPTH, 0, -1):
+        for level in range(WHOLE, 0, -1):
             out.insert(0, np.bincount(self.parent[level], tables[level], len(self.where[level - 1])).astype(np.int64))
         return out
 
     def alone(self) -> list[np.ndarray]:
         """The first seating: one table for each dish that has customers."""
         tables = [np.minimum(self.count, 1)]
-        for level in range(DEPTH, 0, -1):
+        for level in range(WHOLE, 0, -1):
             below = np.bincount(self.parent[level], tables[0], len(self.where[level - 1]))
             tables.insert(0, np.minimum(below, 1).astype(np.int64))
         return tables
@@ -136,27 +145,59 @@ class Shard:
     def probabilities(self, tables: list[np.ndarray], totals: Totals) -> list[np.ndarray]:
         """Of each dish in its restaurant, from the root up; first comes the even chance of all words and an unknown one."""
         own, out = self.customers(tables), [np.full(len(self.where[0]), 1 / (totals.words + 1))]
-        for level in range(DEPTH + 1):
+        for level in range(WHOLE + 1):
             above = out[-1][self.parent[level]] if level else out[-1]
-            seated = own[level] - DISCOUNT[level] * tables[level] + totals.openness(level, self.where[level]) * above
-            out.append(seated / (STRENGTH[level] + totals.customers[level][self.where[level]]))
+            seated = own[level] - totals.discount[level] * tables[level] + totals.openness(level, self.where[level]) * above
+            out.append(seated / (totals.strength[level] + totals.customers[level][self.where[level]]))
         return out
 
+    def fit(self, tables: list[np.ndarray], totals: Totals | None = None) -> np.ndarray:
+        """The shard's dishes with one customer on each level, those with two, and the likelihood of the
+        strengths of whole words.  A restaurant counts by the share of its customers that the shard has."""
+        own = self.customers(tables)
+        dishes = [[(c == n).sum() for c in own] for n in (1, 2)]
+        likely = np.zeros(len(STRENGTHS))
+        if totals is not None:
+            share = np.bincount(self.where[WHOLE], self.count, len(self.contexts)) / np.maximum(totals.customers[WHOLE], 1)
+            likely = likelihood(totals.customers[WHOLE], totals.tables[WHOLE], totals.discount[WHOLE], share)
+        return np.concatenate([*dishes, likely])
+
     def seat(self, tables: list[np.ndarray], totals: Totals, rng: np.random.Generator) -> list[np.ndarray]:
         """All customers seated anew, from the longest contexts to the root."""
         chance, own, out = self.probabilities(tables, totals), self.count, []
-        for level in range(DEPTH, -1, -1):
+        for level in range(WHOLE, -1, -1):
             above = chance[level][self.parent[level]] if level else chance[level]
-            out.insert(0, opened(own, totals.openness(level, self.where[level]) * above, DISCOUNT[level], rng))
+            out.insert(0, opened(own, totals.openness(level, self.where[level]) * above, totals.discount[level], rng))
             if level:
                 own = np.bincount(self.parent[level], out[0], len(self.where[level - 1])).astype(np.int64)
         return out
 
 
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    out = np.zeros_like(x)
+    for _ in range(6):
+        out, x = out - np.log(x), x + 1
+    return out + (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x)
+
+
+def likelihood(customers: np.ndarray, tables: np.ndarray, discount: float, weight: np.ndarray | None = None) -> np.ndarray:
+    """For each of ``STRENGTHS`` the log of the chance, up to a constant, that restaurants have these totals."""
+    some = np.flatnonzero(customers > 1)
+    kinds, at = np.unique(customers[some] + 1j * tables[some], return_inverse=True)
+    times = np.bincount(at, None if weight is None else weight[some], len(kinds))
+    size, opened, x = kinds.real[:, None], kinds.imag[:, None], STRENGTHS[None]
+    chance = _log_gamma(x / discount + opened) - _log_gamma(x / discount + 1) - _log_gamma(x + size) + _log_gamma(x + 1)
+    return times @ chance
+
+
 class Totals:
-    """Customers and tables of each restaurant over all shards, and the number of known words."""
+    """Customers and tables of each restaurant of letters over all shards, and the numbers of known words and of tokens."""
+
+    #: Of the root, then of contexts of one letter and more, then of whole words.
+    discount, strength = (0.75,) * (WHOLE + 1), (1.0,) * (WHOLE + 1)
 
-    def __init__(self, rows: pa.Table) -> None:
+    def __init__(self, rows: pa.Table, fit: np.ndarray) -> None:
+        """``fit`` has the sums over all shards of what `Shard.fit` returns."""
         self.customers = [np.zeros(1 << BITS * n, np.int64) for n in range(DEPTH + 1)]
         self.tables = [np.zeros(1 << BITS * n, np.int64) for n in range(DEPTH + 1)]
         level, where = rows["level"].to_numpy(), rows["where"].to_numpy()
@@ -165,10 +206,22 @@ class Totals:
             self.customers[n][at] = rows["customers"].to_numpy()[level == n]
             self.tables[n][at] = rows["tables"].to_numpy()[level == n]
         self.words = int(rows["known"].to_numpy()[level == 0].sum())
+        self.tokens = int(rows["customers"].to_numpy()[level == WHOLE].sum())
+        # Dishes with one customer and with two tell the discount, as in Kneser-Ney smoothing.
+        one, two = fit[: 2 * WHOLE + 2].reshape(2, -1)
+        self.discount = tuple(np.clip(one / np.maximum(one + 2 * two, 1), 0.01, 0.99).tolist())
+        likely = [likelihood(c, t, d) for c, t, d in zip(self.customers, self.tables, self.discount)] + [fit[2 * WHOLE + 2 :]]
+        self.strength = tuple(float(STRENGTHS[x.argmax()]) if x.any() else 1.0 for x in likely)
+
+    def joined(self, customers: np.ndarray, tables: np.ndarray) -> Totals:
+        """With the restaurants of whole words that a shard has."""
+        out = copy.copy(self)
+        out.customers, out.tables = [*self.customers, customers], [*self.tables, tables]
+        return out
 
     def openness(self, level: int, where: np.ndarray) -> np.ndarray:
         """The weight of a new table."""
-        return STRENGTH[level] + DISCOUNT[level] * self.tables[level][where]
+        return self.strength[level] + self.discount[level] * self.tables[level][where]
 
 
 def opened(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -188,22 +241,28 @@ def opened(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.r
     return tables
 
 
-STATE = "shard int, words binary, times binary, contexts binary, counts binary, tables array<binary>, average binary, level array<int>, where array<int>, customers array<long>, opened array<long>, known array<long>"
+STATE = "shard int, words binary, times binary, contexts binary, counts binary, tables array<binary>, average binary, asked array<struct<block: long, at: binary>>, fit array<double>, level array<int>, where array<int>, customers array<long>, opened array<long>, known array<long>"
 _STATE = pa.schema([
     ("shard", pa.int32()), *((n, pa.binary()) for n in ("words", "times", "contexts", "counts")), ("tables", pa.list_(pa.binary())), ("average", pa.binary()),
+    ("asked", pa.list_(pa.struct([("block", pa.int64()), ("at", pa.binary())]))), ("fit", pa.list_(pa.float64())),
     ("level", pa.list_(pa.int32())), ("where", pa.list_(pa.int32())), *((n, pa.list_(pa.int64())) for n in ("customers", "opened", "known")),
 ])
 
 
-def _state(shard: int, dishes: Shard, tables: list[np.ndarray], average: np.ndarray) -> pa.RecordBatch:
+#: What a shard's next sweep starts from.
+KEPT = ["shard", "words", "times", "contexts", "counts", "tables", "average", "asked"]
+
+
+def _state(shard: int, dishes: Shard, tables: list[np.ndarray], average: np.ndarray, asked: list[dict], fit: np.ndarray) -> pa.RecordBatch:
+    """``asked`` has the steps from dish to dish that each block of texts asks for."""
     sums: list[list] = [[] for _ in range(5)]
     for level, own in enumerate(dishes.customers(tables)):
-        where, at = np.unique(dishes.where[level], return_inverse=True)
+        where, at = np.unique(dishes.where[level] if level < WHOLE else np.zeros(len(own), np.int64), return_inverse=True)
         known = np.bincount(at, own > 0) if level == 0 else np.zeros(len(where))
         for out, x in zip(sums, (np.full(len(where), level), where, np.bincount(at, own), np.bincount(at, tables[level]), known)):
             out.append(x.astype(np.int64))
     words, times = np.unique(dishes.word, return_counts=True)
-    packed = [pack(words), pack(times.astype(np.int32)), pack(dishes.where[DEPTH]), pack(dishes.count), [pack(t) for t in tables], pack(average)]
+    packed = [pack(words), pack(times.astype(np.int32)), pack(dishes.context), pack(dishes.count), [pack(t) for t in tables], pack(average), asked, fit]
     values = [shard, *packed, *(np.concatenate(x) for x in sums)]
     return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, _STATE)], schema=_STATE)
 
@@ -214,7 +273,7 @@ def _read(row: dict) -> tuple[Shard, list[np.ndarray], np.ndarray]:
 
 
 def _pairs(message: dict) -> tuple[np.ndarray, np.ndarray]:
-    return np.repeat(unpack(message["words"], np.uint64), unpack(message["times"], np.int32)), unpack(message["contexts"], np.int32)
+    return np.repeat(unpack(message["words"], np.uint64), unpack(message["times"], np.int32)), unpack(message["contexts"], np.uint64)
 
 
 def _gather(group: pa.Table) -> pa.RecordBatch:
@@ -227,14 +286,75 @@ def _gather(group: pa.Table) -> pa.RecordBatch:
     new = np.ones(len(word), bool)
     new[1:] = (word[1:] != word[:-1]) | (context[1:] != context[:-1])
     dishes = Shard(word[new], context[new], np.add.reduceat(count, np.flatnonzero(new)))
-    return _state(rows[0]["shard"], dishes, dishes.alone(), np.zeros(int(new.sum()), np.float32))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    places = np.split(place, np.cumsum([len(unpack(r["counts"], np.int64)) for r in rows])[:-1])
+    asked = [{"block": r["block"], "at": pack(np.diff(p, prepend=0).astype(np.int32))} for r, p in zip(rows, places)]
+    return _state(rows[0]["shard"], dishes, dishes.alone(), np.zeros(int(new.sum()), np.float32), asked, dishes.fit(dishes.alone()))
+
+
+REPORT = "part int, shard int, contexts binary, customers binary, opened binary"
+REPLY = "part int, shard int, customers binary, opened binary"
+
+
+def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    kinds = (pa.int32(), pa.int32(), *(pa.binary() for _ in names[2:]))
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+
+def _add_up(group: pa.Table) -> pa.RecordBatch:
+    """The totals of a part's restaurants, for each shard in the order in which it reported them."""
+    rows = group.to_pylist()
+    contexts = [unpack(r["contexts"], np.uint64) for r in rows]
+    at = np.unique(np.concatenate(contexts), return_inverse=True)[1]
+    ends, sums = np.cumsum([len(c) for c in contexts])[:-1], []
+    for name in ("customers", "opened"):
+        total = np.bincount(at, np.concatenate([unpack(r[name], np.int64) for r in rows])).astype(np.int64)
+        sums.append(np.split(total[at], ends))
+    return _batch([(r["part"], r["shard"], pack(c), pack(t)) for r, c, t in zip(rows, *sums)], ["part", "shard", "customers", "opened"])
+
+
+def _with_totals(states: DataFrame, shards: int) -> DataFrame:
+    """The states, each followed or preceded in its partition by the totals of its restaurants of whole words."""
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                contexts, at = np.unique(unpack(row["contexts"], np.uint64), return_inverse=True)
+                sums = [np.bincount(at, unpack(row[c], np.int64)).astype(np.int64) for c in ("counts", "opened")]
+                part = contexts % np.uint64(shards)
+                order = np.argsort(part, kind="stable")
+                parts, begin = np.unique(part[order], return_index=True)
+                split_up = zip(*(np.split(x[order], begin[1:]) for x in (contexts, *sums)))
+                out = [(int(p), row["shard"], *map(pack, own)) for p, own in zip(parts, split_up)]
+                yield _batch(out, ["part", "shard", "contexts", "customers", "opened"])
+
+    own = states.select("shard", "contexts", "counts", F.col("tables")[WHOLE].alias("opened"))
+    reports = own.mapInArrow(report, REPORT).repartition(shards, "part").sortWithinPartitions("part")
+    replies = reports.mapInArrow(lambda batches: by_group(batches, ["part"], _add_up), REPLY)
+    return states.select(*KEPT).unionByName(replies, allowMissingColumns=True).repartition(shards, "shard").sortWithinPartitions("shard")
+
+
+def _joined(group: pa.Table, totals: Totals, shards: int) -> tuple[dict, Shard, list[np.ndarray], np.ndarray, Totals]:
+    """A shard's row, what it holds, and the totals of all its restaurants."""
+    rows = group.to_pylist()
+    state = next(r for r in rows if r["tables"] is not None)
+    dishes, tables, average = _read(state)
+    replies = sorted((r for r in rows if r["tables"] is None), key=lambda r: r["part"])
+    sums = np.empty((2, len(dishes.contexts)), np.int64)
+    order = np.argsort(dishes.contexts % np.uint64(shards), kind="stable")
+    sums[:, order] = [np.concatenate([unpack(r[name], np.int64) for r in replies]) for name in ("customers", "opened")]
+    return state, dishes, tables, average, totals.joined(*sums)
 
 
 def _totals(states: DataFrame) -> Totals:
     """At most 64**DEPTH restaurants of each level."""
     rows = states.select(F.explode(F.arrays_zip("level", "where", "customers", "opened", "known")).alias("x")).select("x.*")
     sums = rows.groupBy("level", "where").agg(F.sum("customers").alias("customers"), F.sum("opened").alias("tables"), F.sum("known").alias("known"))
-    return Totals(sums.toArrow())
+    fit = np.zeros(2 * WHOLE + 2 + len(STRENGTHS))
+    for at, total in states.select(F.posexplode("fit")).groupBy("pos").agg(F.sum("col")).collect():
+        fit[at] = total
+    return Totals(sums.toArrow(), fit)
 
 
 def score(documents: DataFrame, held_out: str = "held_out", seed: int = 0) -> DataFrame:
@@ -268,49 +388,43 @@ def score(documents: DataFrame, held_out: str = "held_out", seed: int = 0) -> Da
     messages = blocks.select("block", F.explode("messages").alias("m")).select("block", "m.*")
     dealt = messages.repartition(shards, "shard").sortWithinPartitions("shard", "block")
     states = written(dealt.mapInArrow(lambda batches: by_group(batches, ["shard"], _gather), STATE), "seating")
+    del messages, dealt
+    released(documents.sparkSession)
+    blocks = replaced(blocks.drop("messages"), "encoded-texts", blocks)
     totals = _totals(states)
-    train_tokens = None
+    train_tokens = totals.tokens
     for sweep in range(FIRST + AVERAGED):
         held = documents.sparkSession.sparkContext.broadcast(totals)
-        if train_tokens is None:
-            train_tokens = int(totals.customers[DEPTH].sum())
-
-        def reseat(batches: Iterator[pa.RecordBatch], held=held, sweep=sweep) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.select(["shard", "words", "times", "contexts", "counts", "tables", "average"]).to_pylist():
-                    dishes, tables, average = _read(row)
-                    if sweep > FIRST:
-                        average = average + dishes.probabilities(tables, held.value)[-1].astype(np.float32)
-                    yield _state(row["shard"], dishes, dishes.seat(tables, held.value, np.random.default_rng((seed, sweep, row["shard"]))), average)
-
-        states = replaced(states.mapInArrow(reseat, STATE), "seating", states)
+
+        def reseat(group: pa.Table, held=held, sweep=sweep) -> pa.RecordBatch:
+            state, dishes, tables, average, totals = _joined(group, held.value, shards)
+            if sweep > FIRST:
+                average = average + dishes.probabilities(tables, totals)[-1].astype(np.float32)
+            seated = dishes.seat(tables, totals, np.random.default_rng((seed, sweep, state["shard"])))
+            return _state(state["shard"], dishes, seated, average, state["asked"], dishes.fit(seated, totals))
+
+        states = replaced(_with_totals(states, shards).mapInArrow(lambda batches, reseat=reseat: by_group(batches, ["shard"], reseat), STATE), "seating", states)
+        released(documents.sparkSession)
         totals = _totals(states)
     held = documents.sparkSession.sparkContext.broadcast(totals)
 
     def answer(group: pa.Table) -> pa.RecordBatch:
         """For each block, the log10 probability of its pairs and the training count of their words."""
-        rows = group.to_pylist()
-        dishes, tables, average = _read(next(r for r in rows if r["tables"] is not None))
-        chance = np.log10((average + dishes.probabilities(tables, held.value)[-1]) / AVERAGED)
+        state, dishes, tables, average, totals = _joined(group, held.value, shards)
+        chance = np.log10((average + dishes.probabilities(tables, totals)[-1]) / AVERAGED)
         chance = np.minimum(np.rint(-STEPS * chance), 65535).astype(np.uint16)
         word = np.cumsum(np.r_[False, dishes.word[1:] != dishes.word[:-1]])
         seen = np.bincount(word, dishes.count).astype(np.int64)[word]
-        key = mix(dishes.word) + dishes.where[DEPTH].astype(np.uint64)
-        order = np.argsort(key)
-        key = key[order]
         out = []
-        for row in rows:
-            if row["tables"] is None:
-                own, context = _pairs(row)
-                at = order[np.searchsorted(key, mix(own) + context.astype(np.uint64))]
-                out.append((row["block"], row["shard"], pack(chance[at]), pack(seen[at])))
+        for row in state["asked"]:
+            at = np.cumsum(unpack(row["at"], np.int32))
+            out.append((row["block"], state["shard"], pack(chance[at]), pack(seen[at])))
         kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["block", "shard", "chance", "seen"])
 
-    state = states.select("shard", "words", "times", "contexts", "counts", "tables", "average")
-    asked = messages.drop("counts").unionByName(state, allowMissingColumns=True)
-    asked = asked.repartition(shards, "shard").sortWithinPartitions("shard")
-    answers = asked.mapInArrow(lambda batches: by_group(batches, ["shard"], answer), "block long, shard int, chance binary, seen binary")
+    answers = _with_totals(states, shards).mapInArrow(lambda batches: by_group(batches, ["shard"], answer), "block long, shard int, chance binary, seen binary")
+    answers = replaced(answers, "answers", states)
+    released(documents.sparkSession)
     answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "chance", "seen"))).alias("answers"))
     known_words = totals.words
 
@@ -330,4 +444,4 @@ def score(documents: DataFrame, held_out: str = "held_out", seed: int = 0) -> Da
                 )
 
     scored = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.drop("messages").join(answers, "block").mapInArrow(finish, scored)
+    return blocks.join(answers, "block").mapInArrow(finish, scored)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import run_dir
 
@@ -25,3 +28,12 @@ def replaced(rows: DataFrame, name: str, *before: DataFrame) -> DataFrame:
         path = jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(conf).delete(path, True)
     return new
+
+
+def released(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are written.  It does so once
+    nothing refers to the steps, which it only learns when memory is collected; Python passes
+    on what it let go from another thread, a moment later."""
+    gc.collect()
+    time.sleep(0.3)
+    spark._jvm.System.gc()
