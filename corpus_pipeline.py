@@ -25,9 +25,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a passage of any benchmark item."""
-    marks = decontaminate.passages("text", spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.where(F.size(marks["spans"]) == 0)
+    """Documents without the passages of benchmark items that they held; those that held nothing else go."""
+    clean = decontaminate.cleaned("text", spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    docs = docs.withColumn("clean", clean).where("clean.n_cut = 0 or clean.n_words > 0")
+    n_chars = F.when(F.col("clean.n_cut") > 0, F.length("clean.text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return docs.withColumns({"text": F.col("clean.text"), "n_chars": n_chars}).drop("clean")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

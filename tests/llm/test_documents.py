@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemark.llm import decontaminate, jaccard, mixing, pitman_yor, quality, tokens
 from tidemark.llm.components import components
 
@@ -62,6 +63,18 @@ def test_test_passages_equal_a_scan(spark, prose):
         assert {k for s in row.spans for k in range(s.first_word, s.first_word + s.n_words)} == hit
 
 
+def test_test_passages_are_cut_and_the_rest_stays(spark, tmp_path):
+    # Made-up test items of ten words each.
+    one, two = ([f"{c}{k}" for k in range(10)] for c in "xy")
+    spark.createDataFrame([("1", " ".join(one)), ("2", " ".join(two))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [f"Before, é {' '.join(one).upper()}. After", " ".join(one), None, "", "no hit", " ".join(["a", *one[:5], *two, *one[5:], "b"])]
+    rows = [(k, t, len(t or "")) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_test_passages(spark, docs, str(tmp_path)).collect()}
+    assert {k: t if t is None else t.split() for k, (t, _) in got.items()} == {0: ["Before,", "é", ".", "After"], 2: None, 3: [], 4: ["no", "hit"], 5: ["a", "b"]}
+    assert all(n == len(t or "") for t, n in got.values())
+
+
 def test_near_duplicates_equal_all_pairs(spark, prose, rng):
     texts = odd(prose)
     for n in (8, 40, 300):

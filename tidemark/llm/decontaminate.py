@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.fm_index import FmIndex
-from tidemark.llm.words import ALPHANUMERIC, Words, split
+from tidemark.llm.words import ALPHANUMERIC, Words, bounds, buffers, split
 
 #: Words in a test phrase.
 WINDOW = 10
 #: Test phrases go to every worker, so their texts must stay within this many bytes.
 MAX_TEST_BYTES = 256 << 20
 MARKS = "struct<n_words: bigint, spans: array<struct<first_word: bigint, n_words: bigint>>, items: array<string>>"
+CLEANED = "struct<text: string, n_words: bigint, n_cut: bigint>"
 
 
 class Phrases:
@@ -99,6 +102,14 @@ def _spans(hit: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return begin - rows[owner], end - begin, owner
 
 
+def _held(tests: DataFrame, item: str, phrase: str, window: int) -> Broadcast[Phrases]:
+    size = tests.agg(F.sum(F.octet_length(phrase))).first()[0] or 0
+    if size > MAX_TEST_BYTES:
+        raise ValueError(f"{size} bytes of test texts are too many for one search; search them in parts")
+    rows = tests.select(F.col(item).cast("string").alias("i"), F.col(phrase).cast("string").alias("t")).toArrow()
+    return tests.sparkSession.sparkContext.broadcast(Phrases(rows["i"].to_pylist(), split(rows["t"], ALPHANUMERIC), window))
+
+
 def passages(text: str | Column, tests: DataFrame, *, item: str = "item_id", phrase: str = "text", window: int = WINDOW) -> Column:
     """Marks of a text column: its number of words, the spans of words that lie in some test
     phrase, and the test items they come from, as sorted text.
@@ -110,13 +121,7 @@ def passages(text: str | Column, tests: DataFrame, *, item: str = "item_id", phr
 
     Raises ValueError where the test texts exceed ``MAX_TEST_BYTES``: search them in parts.
     """
-    size = tests.agg(F.sum(F.octet_length(phrase))).first()[0] or 0
-    if size > MAX_TEST_BYTES:
-        raise ValueError(f"{size} bytes of test texts are too many for one search; search them in parts")
-    rows = tests.select(F.col(item).cast("string").alias("i"), F.col(phrase).cast("string").alias("t")).toArrow()
-    held = tests.sparkSession.sparkContext.broadcast(
-        Phrases(rows["i"].to_pylist(), split(rows["t"], ALPHANUMERIC), window)
-    )
+    held = _held(tests, item, phrase, window)
 
     @F.arrow_udf(MARKS)
     def marks(texts: pa.Array) -> pa.Array:
@@ -134,3 +139,49 @@ def passages(text: str | Column, tests: DataFrame, *, item: str = "item_id", phr
         return pa.StructArray.from_arrays([pa.array(words.counts()), spans, listed], ["n_words", "spans", "items"])
 
     return marks(F.col(text) if isinstance(text, str) else text)
+
+
+def _cut(texts: pa.Array, first: np.ndarray, length: np.ndarray) -> pa.Array:
+    """The texts without the spans that begin with these words, counted over all texts."""
+    data, offsets = buffers(texts)
+    begin, end = bounds(data, offsets, ALPHANUMERIC)
+    edge = np.zeros(len(data) + 1, np.int8)
+    edge[begin[first]] += 1
+    edge[end[first + length - 1]] -= 1
+    kept = np.cumsum(edge[:-1], dtype=np.int8) == 0
+    offsets = np.concatenate([[0], np.cumsum(kept)])[offsets]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[kept])]).cast(pa.string())
+
+
+def cleaned(text: str | Column, tests: DataFrame, *, item: str = "item_id", phrase: str = "text", window: int = WINDOW) -> Column:
+    """A text column without the spans that `passages` marks: the text left, its number of words,
+    and the number of words cut.
+
+    What stood around a span stays as it was.  Where that brings the parts of another
+    test phrase together, they are cut too, so that `passages` finds nothing in the result.
+    """
+    held = _held(tests, item, phrase, window)
+
+    @F.arrow_udf(CLEANED)
+    def clean(texts: pa.Array) -> pa.Array:
+        texts = texts.cast(pa.string())
+        left, n_cut, some = split(texts, ALPHANUMERIC).counts(), np.zeros(len(texts), np.int64), np.arange(len(texts))
+        now, changed, pieces = texts, np.full(len(texts), -1), [texts]
+        while len(some):
+            words = split(now, ALPHANUMERIC)
+            first, length, owner = _spans(held.value.mark(words)[0], words.rows)
+            if not len(first):
+                break
+            hit = np.unique(owner)
+            cut = np.bincount(owner, length, len(some)).astype(np.int64)
+            now = _cut(now, words.rows[owner] + first, length).take(pa.array(hit))
+            n_cut[some] += cut
+            some = some[hit]
+            changed[some] = sum(map(len, pieces)) + np.arange(len(some))
+            pieces.append(now)
+        at = np.where(changed < 0, np.arange(len(texts)), changed)
+        result = pc.take(pa.chunked_array(pieces, pa.string()), pa.array(at)).combine_chunks()
+        result = result if isinstance(result, pa.Array) else pa.concat_arrays(result.chunks)
+        return pa.StructArray.from_arrays([result, pa.array(left - n_cut), pa.array(n_cut)], ["text", "n_words", "n_cut"])
+
+    return clean(F.col(text) if isinstance(text, str) else text)
