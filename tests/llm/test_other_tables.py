@@ -8,7 +8,7 @@ import tempfile
 import numpy as np
 import pytest
 
-from tidemark.llm import chat, pages, vectors, warc
+from tidemark.llm import chat, html, pages, vectors, warc
 
 SITE = "<nav><a href=/>Home</a></nav><div>Welcome to the site</div>{}<div>All rights reserved</div>"
 
@@ -105,3 +105,16 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     expected = {k: (int(linked[k].sum()) - 1, int(label[k])) for k in range(n)} | {n + k: (0, n + k) for k in range(6)}
     assert got == expected | {n + 6: (1, n + 6), n + 7: (1, n + 6)}
     assert vectors.near(table.limit(0)).count() == 0
+
+
+def test_a_class_does_not_hide_the_article_it_wraps():
+    def inside(page):
+        return [b.text for b in html.blocks(page) if b.part == html.IN_ARTICLE]
+
+    comments = "<div id=comments><article>A reply</article></div>"
+    for wrapper in ("<div class=has-sidebar>", "<div class='content-sidebar-wrap'><div id=share-page>"):
+        for tag in ("article", "main"):
+            assert inside(f"<p>Skip</p>{wrapper}<div class=sidebar>Menu</div><{tag}>The text</{tag}>{comments}</div>") == ["The text"]
+    assert inside(f"<article>The text</article>{comments}") == ["The text"]
+    assert inside("<nav class=sidebar><article>Menu</article></nav>") == []
+    assert inside("<p>A text without an article element</p><div class=related><article>Other</article></div>") == []

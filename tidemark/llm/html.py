@@ -46,7 +46,7 @@ class Block(NamedTuple):
     place: str
 
 
-def _is_around(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_around(tag: str, attributes: str, in_article: bool, by_name: bool = True) -> bool:
     if tag in AROUND or tag == "header" and not in_article:
         return True
     if not attributes or tag in WHOLE:
@@ -55,7 +55,7 @@ def _is_around(tag: str, attributes: str, in_article: bool) -> bool:
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value.lower() in ROLES:
             return True
-        if name in ("class", "id") and any(w.lower() in NAMES for w in _WORD.findall(value)):
+        if by_name and name in ("class", "id") and any(w.lower() in NAMES for w in _WORD.findall(value)):
             return True
     return False
 
@@ -66,12 +66,34 @@ def blocks(page: str | None) -> list[Block]:
 
     Works on any text: unclosed elements end with what encloses them, and end tags
     without a start are passed over.
+
+    A class such as has-sidebar may also stand on an element around the article.  So no
+    class or id sets apart what holds the main element or, on a page without an article
+    elsewhere, an article element with at least as much text as the rest of the page.
     """
+    free: set[int] = set()
+    plain: list[Block] | None = None
+    while True:
+        out, mains, articles = _blocks(page, free)
+        inside = sum(len(b.text) for b in out if b.part == IN_ARTICLE)
+        if not mains and (inside or not articles):
+            return plain if plain and inside < sum(len(b.text) for b in plain if b.part == ELSEWHERE) else out
+        if not mains and plain is None:
+            plain = out
+        free |= mains or articles
+
+
+def _blocks(page: str | None, free: set[int]) -> tuple[list[Block], set[int], set[int]]:
+    """The blocks, where the class or id of elements that start at ``free`` has no say; and where the
+    elements start that are set apart by class or id and hold a main element, or an article element."""
     out: list[Block] = []
     pieces: list[str] = []
     # Open elements, each with the part of the page that it puts its text in.
     opened: list[tuple[str, int]] = []
     part = ELSEWHERE
+    # Where the element starts that last set a place apart, if only its class or id did.
+    named = -1
+    holding: dict[str, set[int]] = {tag: set() for tag in ARTICLE}
 
     def close() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -104,9 +126,13 @@ def blocks(page: str | None) -> list[Block]:
                     del opened[k:]
             above = opened[-1][1] if opened else ELSEWHERE
             inner = above
-            if above != AROUND_IT:
-                if _is_around(tag, token[4], above == IN_ARTICLE):
+            if above == AROUND_IT:
+                if tag in ARTICLE and named >= 0:
+                    holding[tag].add(named)
+            else:
+                if _is_around(tag, token[4], above == IN_ARTICLE, token.start() not in free):
                     inner = AROUND_IT
+                    named = -1 if _is_around(tag, token[4], above == IN_ARTICLE, False) else token.start()
                 elif tag in ARTICLE:
                     inner = IN_ARTICLE
             if inner != above and tag not in BLOCKS:
@@ -118,4 +144,4 @@ def blocks(page: str | None) -> list[Block]:
             part = new
     pieces.append(page[at:])
     close()
-    return out
+    return out, holding["main"], holding["article"]
