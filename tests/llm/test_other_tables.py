@@ -118,3 +118,10 @@ def test_a_class_does_not_hide_the_article_it_wraps():
     assert inside(f"<article>The text</article>{comments}") == ["The text"]
     assert inside("<nav class=sidebar><article>Menu</article></nav>") == []
     assert inside("<p>A text without an article element</p><div class=related><article>Other</article></div>") == []
+
+
+def test_copies_do_not_hide_the_frame(spark):
+    texts = ["First text"] * 3 + ["Second text"] * 2
+    rows = [(k, f"http://a.example/x?{k}", SITE.format(f"<p>{t}</p>")) for k, t in enumerate(texts)]
+    got = pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in sorted(got)] == texts

@@ -1,8 +1,9 @@
 """Find the main text of web pages by what a page shares with its neighbour.
 
-Pages of a site repeat their frame: menus, notices, footers.  Each page is paired
-with the one whose URL path is nearest on the same host, their blocks are aligned by
-a longest common subsequence, and shared blocks are deleted.
+Pages of a site repeat their frame: menus, notices, footers.  Of pages that are copies
+of each other one is kept for comparison.  Each is paired with the one whose URL path is
+nearest on the same host, their blocks are aligned by a longest common subsequence, and
+shared blocks are deleted.
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ def main_text(page: list[Block], shared: list[int]) -> str:
     as articles may quote or copy each other.  Two checks follow: what the markup sets
     around the article goes even where no neighbour has it, and so does what is outside
     an article element that holds text.  Where nothing of a page without such an element
-    would be left, the neighbour is a copy, and the page keeps its text.
+    would be left, the neighbour holds all of it, and the page keeps its text.
     """
     shared_blocks = set(shared)
     inside = [b.text for b in page if b.part == IN_ARTICLE]
@@ -115,7 +116,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs page_id (each once), url and html.  Returns page_id, url and text, a
     row per page; text is empty where html is null, empty or has none.  Pages without a
-    host, or alone on theirs, have no neighbour and rely on their markup.
+    host, or alone on theirs but for copies, have no neighbour and rely on their markup.
     """
     pages = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     kind = pages.schema["page_id"].dataType.simpleString()
@@ -125,13 +126,17 @@ def extract(pages: DataFrame) -> DataFrame:
             sites = [_site(u) for u in batch.column(1).to_pylist()]
             keys = [[_key(b) for b in blocks(h.as_py())] for h in batch.column(2)]
             host, path = ([s[k] for s in sites] for k in (0, 1))
+            content = [hashlib.blake2b(np.array(k, np.int64).tobytes(), digest_size=16).digest() for k in keys]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(host, pa.string()), pa.array(path, pa.string()), pa.array(keys, pa.list_(pa.int64()))],
-                ["page_id", "host", "path", "keys"],
+                [batch.column(0), pa.array(host, pa.string()), pa.array(path, pa.string()), pa.array(content, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                ["page_id", "host", "path", "content", "keys"],
             )
 
-    order = ["host", "path", "page_id"]
-    outlines = pages.mapInArrow(outline, f"page_id {kind}, host string, path string, keys array<long>").where("host <> ''")
+    order = ["host", "path", "content"]
+    outlined = pages.mapInArrow(outline, f"page_id {kind}, host string, path string, content binary, keys array<long>").where("host <> ''")
+    outlined = written(outlined, "pages-by-content")
+    # A copy would share all blocks with its neighbour and hide which of them are the frame.
+    outlines = outlined.groupBy("host", "content").agg(F.min(F.struct("path", "keys")).alias("page")).select("host", "content", "page.*")
     # Sorted over all tasks, so that no host needs one to itself: a page's neighbours are in
     # its own range of rows, or at the near end of the next.
     outlines = written(outlines.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "page-outlines")
@@ -143,15 +148,16 @@ def extract(pages: DataFrame) -> DataFrame:
     paired = outlines.withColumns({"before": F.lag(page).over(along), "after": F.lead(page).over(along)}).join(ends, "range")
     near = [F.coalesce("before", "below"), F.coalesce("after", "above")]
     near = F.filter(F.array(*near), lambda n: n.isNotNull() & (n["host"] == F.col("host")))
-    paired = paired.select("page_id", "path", "keys", F.transform(near, lambda n: F.struct(n["path"].alias("path"), n["keys"].alias("keys"))).alias("near"))
+    paired = paired.select("host", "content", "path", "keys", F.transform(near, lambda n: F.struct(n["path"].alias("path"), n["keys"].alias("keys"))).alias("near"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(*(batch.column(c).to_pylist() for c in ("path", "keys", "near")))
             found = [frame_blocks(keys, [(n["path"], n["keys"]) for n in near], path) for path, keys, near in rows]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["page_id", "shared"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int32()))], ["host", "content", "shared"])
 
-    shared = paired.mapInArrow(align, f"page_id {kind}, shared array<int>").dropDuplicates(["page_id"])
+    shared = paired.mapInArrow(align, "host string, content binary, shared array<int>")
+    shared = outlined.select("page_id", "host", "content").join(shared, ["host", "content"]).select("page_id", "shared").dropDuplicates(["page_id"])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
