@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import chat, decontaminate, jaccard, mixing, pages, pitman_yor, quality, tokens, vectors, warc
+from tidemark.llm import chat, decontaminate, jaccard, manifest, mixing, pages, pitman_yor, quality, tokens, vectors, warc
 from tidemark.session import run_dir
 
 #: Tokens that fit into a model's context.
@@ -95,6 +95,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(_table(spark, data_dir, "documents"), trusted(spark, data_dir))
 
 
+def checked_documents(documents: DataFrame, text_now: str = "text") -> DataFrame:
+    """The manifest of documents, by source, and whether each still is what it was: its record, with
+    the text that ``text_now`` holds today, must lead to the same root."""
+    record = lambda text: manifest.record_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", text)))
+    leaves = documents.select("doc_id", "source", record("text").alias("leaf"), record(text_now).alias("leaf_now"))
+    return manifest.manifest(leaves, "source", "doc_id").select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.path_digest(F.col("path")).alias("proof_sha256"),
+        manifest.folded(F.col("leaf_now"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents labelled as good and not toxic."""
     return _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
