@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import chat, decontaminate, jaccard, manifest, mixing, pages, pitman_yor, quality, tokens, vectors, warc
+from tidemark.llm import chat, decontaminate, jaccard, lines, manifest, mixing, pages, pitman_yor, quality, tokens, vectors, warc
 from tidemark.session import run_dir
 
 #: Tokens that fit into a model's context.
@@ -110,6 +110,12 @@ def checked_documents(documents: DataFrame, text_now: str = "text") -> DataFrame
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document has and loses because others repeat them, and a digest of what stays."""
+    kept = lines.drop_repeated_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents labelled as good and not toxic."""
     return _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")

@@ -8,6 +8,7 @@ hash is about 3%.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,6 +71,15 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def pieces(texts: pa.Array, most: int = 4 * STEP) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive texts of together about ``most`` bytes, one text at least, and where they start."""
+    ends, at = buffers(texts)[1], 0
+    while at < len(texts):
+        stop = max(at + 1, int(np.searchsorted(ends, ends[at] + most, "right")) - 1)
+        yield at, texts[at:stop]
+        at = stop
+
+
 @dataclass
 class Words:
     """Words of many texts in order; ``rows[i]`` to ``rows[i + 1]`` are those of text i."""
@@ -97,10 +107,8 @@ def bounds(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[n
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def split(texts: pa.Array, inside: np.ndarray = SPACED) -> Words:
-    """The words of each text: longest runs of bytes in ``inside``."""
-    data, offsets = buffers(texts)
-    begin, end = bounds(data, offsets, inside)
+def hashed(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each ``begin`` to its ``end``, with A-Z as a-z; spans ascend and don't overlap."""
     hashes = np.empty(len(begin), np.uint64)
     at = 0
     while at < len(begin):
@@ -113,7 +121,14 @@ def split(texts: pa.Array, inside: np.ndarray = SPACED) -> Words:
         b, e = begin[at:stop] - low, end[at:stop] - low
         hashes[at:stop] = (total[e] - total[b]) * down[b]
         at = stop
-    return Words(mix(hashes), np.searchsorted(begin, offsets))
+    return mix(hashes)
+
+
+def split(texts: pa.Array, inside: np.ndarray = SPACED) -> Words:
+    """The words of each text: longest runs of bytes in ``inside``."""
+    data, offsets = buffers(texts)
+    begin, end = bounds(data, offsets, inside)
+    return Words(hashed(data, begin, end), np.searchsorted(begin, offsets))
 
 
 def shingles(words: Words, width: int) -> Words:
