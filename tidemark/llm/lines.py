@@ -120,6 +120,7 @@ def drop_repeated_lines(
     n_lines = (F.length("text") - F.length(F.translate("text", "\n", "")) + 1).cast("long")
     kept = F.when(F.col("numbers").isNull(), F.col("text")).otherwise(without(F.when(F.col("numbers").isNotNull(), F.col("text")), "numbers"))
     n_dropped = F.when(F.col("numbers").isNull(), 0).otherwise(F.size("numbers")).cast("long")
-    return rows.join(written(drops, "lines-to-drop"), "document", "left").select(
+    # Dealt by document at every size; the texts need no sorting, as the numbers fit into memory.
+    return rows.join(written(drops, "lines-to-drop").hint("shuffle_hash"), "document", "left").select(
         F.col("id").alias(key), kept.alias(text), n_lines.alias("n_lines"), n_dropped.alias("n_dropped")
     )

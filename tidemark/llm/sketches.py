@@ -26,7 +26,7 @@ SCHEMA = "segment int, once binary, twice binary"
 
 def _places(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bits that 64-bit keys mark in a table of ``size`` bytes, a row for each place."""
-    at = np.stack([mix(keys + np.uint64(k)) & np.uint64(8 * size - 1) for k in range(1, PLACES + 1)]).astype(np.int64)
+    at = np.stack([mix(mix(keys) + np.uint64(k)) & np.uint64(8 * size - 1) for k in range(1, PLACES + 1)]).astype(np.int64)
     return at >> 3, np.left_shift(1, at & 7).astype(np.uint8)
 
 
