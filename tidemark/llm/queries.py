@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import chat, decontaminate, jaccard, lines, manifest, mixing, pages, pitman_yor, quality, tokens, vectors, warc
+from tidemark.llm import chat, decontaminate, jaccard, lines, manifest, mixing, pages, phrases, pitman_yor, quality, tokens, vectors, warc
 from tidemark.session import run_dir
 
 #: Tokens that fit into a model's context.
@@ -116,6 +116,11 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
 def trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents labelled as good and not toxic."""
     return _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")

@@ -51,7 +51,7 @@ def _segments(once: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
 def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of one segment follow each other; only its two tables are held."""
     grow, last = zstandard.ZstdDecompressor().decompress, None
-    out = lambda: pa.record_batch([pa.array([last], pa.int32()), pa.array([b""], pa.binary()), pa.array([twice.tobytes()], pa.binary())], ["segment", "once", "twice"])
+    out = lambda: pa.record_batch([pa.array([last], pa.int32()), pa.array([once.tobytes()], pa.binary()), pa.array([twice.tobytes()], pa.binary())], ["segment", "once", "twice"])
     for batch in batches:
         for segment, a, b in zip(*(c.to_pylist() for c in batch.columns)):
             a, b = (np.frombuffer(grow(x), np.uint8) for x in (a, b))
@@ -65,11 +65,7 @@ def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out()
 
 
-def seen_twice(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], size: int = SIZE) -> np.ndarray:
-    """A Bloom filter of the keys that ``keys_of`` makes more than once of all Arrow batches of ``rows``.
-
-    ``size`` is its number of bytes, a power of two and at least SEGMENT."""
-
+def _seen(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], size: int, which: str) -> np.ndarray:
     def mark(batches):
         once, twice = np.zeros(size, np.uint8), np.zeros(size, np.uint8)
         for batch in batches:
@@ -81,6 +77,18 @@ def seen_twice(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.
 
     parts = rows.mapInArrow(mark, SCHEMA).repartition("segment").sortWithinPartitions("segment")
     table = np.zeros(size, np.uint8)
-    for row in parts.mapInArrow(_combined, SCHEMA).select("segment", "twice").collect():
-        table[row.segment * SEGMENT : (row.segment + 1) * SEGMENT] = np.frombuffer(row.twice, np.uint8)
+    for segment, part in parts.mapInArrow(_combined, SCHEMA).select("segment", which).collect():
+        table[segment * SEGMENT : (segment + 1) * SEGMENT] = np.frombuffer(part, np.uint8)
     return table
+
+
+def seen(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], size: int = SIZE) -> np.ndarray:
+    """A Bloom filter of the keys that ``keys_of`` makes of all Arrow batches of ``rows``.
+
+    ``size`` is its number of bytes, a power of two and at least SEGMENT."""
+    return _seen(rows, keys_of, size, "once")
+
+
+def seen_twice(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], size: int = SIZE) -> np.ndarray:
+    """Like ``seen``, of the keys that are made more than once."""
+    return _seen(rows, keys_of, size, "twice")
