@@ -28,7 +28,7 @@ MOST = 5
 #: Occurrences of a group's prefixes; a task sorts one group at a time.
 BUDGET = 1 << 21
 #: Words or suffixes that a task sums up before it sends them on.
-HELD = 1 << 22
+HELD = 1 << 21
 _BREAKS = byte_set((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _INSIDE = ~(_BREAKS | byte_set((0x20, 0x20), (0x09, 0x09)))
 NODE = "lang string, words array<long>, n long"
@@ -85,9 +85,8 @@ def _count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     held, total = [], 0
 
     def out():
-        codes = np.concatenate([np.zeros(0, np.uint64), *held])
-        at, n = _sums(codes, np.ones(len(codes), np.int64))
-        return pa.record_batch([np.append(codes[at], np.uint64(0)).view(np.int64), np.append(n, total)], ["code", "n"])
+        codes, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+        return pa.record_batch([np.append(codes, np.uint64(0)).view(np.int64), np.append(n, total)], ["code", "n"])
 
     for batch in batches:
         for start, texts in pieces(batch.column(1)):
@@ -142,7 +141,7 @@ def _suffixes(frequent, heavy, groups: int):
                 at, n = _sums(codes, np.ones(len(codes), np.int64))
                 langs = np.array(own.to_pylist(), dtype=object)[spoken.text[at]]
                 held.append((codes[at], langs, words[at], cut[at], group[at].astype(np.int32), n))
-                if sum(len(h[0]) for h in held) >= HELD // 4:
+                if sum(len(h[0]) for h in held) >= HELD // 2:
                     yield out()
                     held = []
         if held:
