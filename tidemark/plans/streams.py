@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import joins, keyed, windows
+from tidemark.plans import joins, keyed, steps, windows
 from tidemark.plans.feeds import SOURCE_ORDERS_SQL, stream_table
 from tidemark.session import stable_dir
 from tidemark.sources.feeds import feed_path
@@ -28,17 +28,17 @@ def _left_join_changes(spark: SparkSession, folder: str) -> DataFrame:
     return joins.left_join_changes(*(windows.feed_records(spark, folder, feed) for feed in PAY))
 
 
-RUNNING_SUM = Job("running_sum", ("amount_lines",), keyed.running_sum)
-ARRIVAL_SESSIONS = Job("arrival_sessions", ("tally_lines",), windows.arrival_sessions)
-GROUP_SUM = Job("group_sum", ("timed_person_lines",), keyed.group_sum)
-GROUP_SUM_CHANGELOG = Job("group_sum_changelog", ("timed_person_lines",), keyed.group_sum_changelog, ("seq", "is_add"))
+RUNNING_SUM = Job("running_sum", ("amount_lines",), keyed.running_sum, step=steps.running_sum)
+ARRIVAL_SESSIONS = Job("arrival_sessions", ("tally_lines",), windows.arrival_sessions, step=steps.arrival_sessions, finish=steps.sessions)
+GROUP_SUM = Job("group_sum", ("timed_person_lines",), keyed.group_sum, step=steps.group_sum, finish=lambda totals: totals, newest_only=True)
+GROUP_SUM_CHANGELOG = Job("group_sum_changelog", ("timed_person_lines",), keyed.group_sum_changelog, ("seq", "is_add"), steps.group_sum_changelog)
 INNER_JOIN = Job("inner_join", TIMED, joins.inner_join)
 EVENT_SESSIONS = Job("event_sessions", ("order_lines",), windows.session_sum_event_time)
 WINDOW_LEFT_JOIN = Job("window_left_join", TIMED, joins.window_left_join)
-TUMBLING_SUM = Job("tumbling_sum", ("order_lines",), windows.tumbling_sum_on_time)
+TUMBLING_SUM = Job("tumbling_sum", ("order_lines",), windows.tumbling_sum_on_time, step=steps.window_sum, finish=steps.totals)
 SLIDING_SUM = Job("sliding_sum", ("order_lines",), windows.sliding_sum_on_time)
-WINDOW_MEMBERS = Job("window_members", ("timed_event_lines",), windows.window_members)
-TUMBLING_INT_AVG = Job("tumbling_int_avg", ("order_lines",), windows.tumbling_int_avg)
+WINDOW_MEMBERS = Job("window_members", ("timed_event_lines",), windows.window_members, step=steps.window_members, finish=steps.members)
+TUMBLING_INT_AVG = Job("tumbling_int_avg", ("order_lines",), windows.tumbling_int_avg, step=steps.window_int_avg, finish=steps.averages)
 LEFT_JOIN_CHANGELOG = Job("left_join_changelog", PAY, _left_join_changes, tuple(joins.CHANGE_ORDER))
 LEFT_JOIN_PAIR_SUM = Job("left_join_pair_sum", PAY, joins.left_join_pair_sum)
 

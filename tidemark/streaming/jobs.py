@@ -1,10 +1,12 @@
 """Streaming jobs whose results do not depend on how their input arrives.
 
 A job streams the new files of its feeds into a store of its own, exactly once and
-with nothing dropped for being late, and then publishes its result over everything
-stored.  So files may come in any order and in any number of runs, and the result
-is always that of the table operator over all arrivals so far: windows and sessions
-that a later file extends are published anew, not twice.
+with nothing dropped for being late.  Files may come in any order and in any number of
+runs, and the result is always that of the table operator over all arrivals so far.
+
+Jobs with a ``step`` work on what is new (``tidemark.streaming.stretches``): they cost as much as
+the new files, and older files only replace what was published since.  The others
+compute their table anew over everything stored.
 """
 
 from __future__ import annotations
@@ -23,16 +25,24 @@ from tidemark.session import stable_dir
 from tidemark.sources.feeds import feed_path, read_feed
 from tidemark.sources.sinks import write_table
 from tidemark.streaming.runs import ensure_dir, feed_stream, output_dir, run
+from tidemark.streaming.stretches import Step, advance, read_result
 
 
 @dataclass(frozen=True)
 class Job:
-    """A table operator of (spark, folder) to publish over ``feeds``, in ``order`` if it has one."""
+    """A table operator of (spark, folder) to publish over ``feeds``, in ``order`` if it has one.
+
+    With a ``step``, the published rows are those of all stretches and, through ``finish``, of the
+    state after the last; with ``newest_only``, they are that state alone.
+    """
 
     name: str
     feeds: tuple[str, ...]
     table: Callable[[SparkSession, str], DataFrame]
     order: tuple[str, ...] = ()
+    step: Step | None = None
+    finish: Callable[[DataFrame], DataFrame] | None = None
+    newest_only: bool = False
 
 
 def land(spark: SparkSession, folder: str, feeds: tuple[str, ...], job_dir: str) -> str:
@@ -52,6 +62,12 @@ def publish(spark: SparkSession, job: Job, folder: str) -> tuple[DataFrame, Data
     A result with an order is written in it: its files, by name, follow each other.
     """
     job_dir = stable_dir(spark, job.name, folder)
+    if job.step:
+        advance(spark, job.feeds, job.step, folder, job_dir)
+        result, state, quarantine = read_result(spark, job.feeds, job.step, job_dir)
+        if job.finish:
+            result = job.finish(state) if job.newest_only else result.unionByName(job.finish(state))
+        return result.orderBy(*job.order) if job.order else result, quarantine
     store = land(spark, folder, job.feeds, job_dir)
     run_name = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
     bad = None
