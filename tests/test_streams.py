@@ -19,7 +19,7 @@ JOBS = [
     streams.RUNNING_SUM, streams.ARRIVAL_SESSIONS, streams.GROUP_SUM, streams.GROUP_SUM_CHANGELOG, streams.INNER_JOIN,
     streams.EVENT_SESSIONS, streams.WINDOW_LEFT_JOIN, streams.TUMBLING_SUM, streams.SLIDING_SUM, streams.WINDOW_MEMBERS,
     streams.TUMBLING_INT_AVG, streams.LEFT_JOIN_CHANGELOG, streams.LEFT_JOIN_PAIR_SUM,
-    streams.JOIN_WINDOW_PAIR_SUM,
+    streams.JOIN_WINDOW_PAIR_SUM, streams.PAUSES, streams.BALANCES,
 ]
 
 
@@ -95,8 +95,9 @@ def test_a_feed_without_bad_lines_and_an_empty_feed(spark):
         rows.selectExpr("seq", "timestamp '2025-01-01' AS arrival_ts", "line").write.mode("append").parquet(feed_path(folder, name))
     w = streams.windows
     for query in (w.tumbling_sum, w.sliding_sum, w.session_sum_event_time, w.lateness_bounded, w.lateness_ascending, w.lateness_last_seen,
-                  w.lateness_report, w.drop_late_rows, w.window_members, w.tumbling_int_avg, w.tumbling_int_avg_all_rows, w.format_event_time):
-        assert query(spark, folder).count() > 0, query.__name__
+                  w.lateness_report, w.drop_late_rows, w.window_members, w.tumbling_int_avg, w.tumbling_int_avg_all_rows, w.format_event_time,
+                  streams.joins.window_left_join):
+        assert query(spark, folder).collect(), query.__name__
     ordinary = w.tumbling_sum(spark, folder).where("window_start = timestamp '1970-01-01 00:00:00'").collect()
     assert [r.total for r in ordinary] == [2]
 

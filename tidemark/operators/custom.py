@@ -247,3 +247,42 @@ def event_window(df: DataFrame, ts_col: str, size_ms: int) -> DataFrame:
     """Add the epoch-aligned tumbling window (``window_start_ms``, ``window_end_ms``)."""
     start = window_start(F.col(ts_col), size_ms)
     return df.withColumn("window_start_ms", start).withColumn("window_end_ms", window_end(F.col(ts_col), size_ms))
+
+
+def resumed_fold(df: DataFrame, states: DataFrame | None, keys: list[str], order: list[str], fn: FoldFn, schema: str) -> DataFrame:
+    """``keyed_fold`` that goes on from ``states``: a row of ``keys`` and ``fold_state`` for each key so far.
+
+    Returns the rows of ``fn`` with ``fold_state`` null and, for each key, a row that has it; ``schema`` includes ``keys``.
+    """
+    rows = df.withColumn("fold_state", F.lit(None).cast("binary"))
+    if states is not None:
+        rows = rows.unionByName(states.select(*keys, "fold_state"), allowMissingColumns=True)
+    rows = rows.withColumn("fold_new", F.col("fold_state").isNull())
+    columns, frames = _columns(schema), df.columns
+
+    def fold(batches: Iterator[pd.DataFrame], ended: list[dict]) -> Iterator[pd.DataFrame]:
+        for key, chunks in _groups(batches, keys):
+            state = None
+            for chunk in chunks:
+                if not chunk["fold_new"].iloc[0]:
+                    state = pickle.loads(chunk["fold_state"].iloc[0])
+                    chunk = chunk.iloc[1:]
+                if len(chunk):
+                    state, out = fn(key, state, chunk[frames])
+                    yield out
+            ended.append({**dict(zip(keys, key)), "fold_state": pickle.dumps(state)})
+
+    # A row of state has no other fields; nulls would turn a chunk's whole numbers into floats.
+    whole = [f.name for f in df.schema.fields if f.dataType.typeName() in ("long", "integer") and f.name not in keys]
+    rows = rows.withColumns({c: F.when(F.col("fold_new"), F.col(c)).otherwise(0) for c in whole})
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ended: list[dict] = []
+        for frame in _buffered(fold(batches, ended), columns):
+            yield frame.assign(fold_state=None)
+            if len(ended) >= OUTPUT_ROWS:
+                yield pd.DataFrame(ended, columns=[*columns, "fold_state"], dtype=object)
+                ended.clear()
+        yield pd.DataFrame(ended, columns=[*columns, "fold_state"], dtype=object)
+
+    return _clustered(rows, keys, ["fold_new", *order]).mapInPandas(apply, f"{schema}, fold_state binary")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import to_timestamp
-from tidemark.operators import custom
-from tidemark.plans.windows import WINDOW_MS, feed_blocks, feed_records
+from tidemark.operators import custom, lateness
+from tidemark.plans.windows import DISORDER_MS, WINDOW_MS, feed_blocks, feed_records
 
 
 def canonical_key(batch: pd.DataFrame) -> pd.DataFrame:
@@ -100,6 +100,46 @@ def rank_members(key: tuple, start: int, end: int, chunks):
         yield [(key[0], start, end, seq, name, r) for seq, name, r in zip(chunk["seq"], chunk["name"], ranks)]
 
 
+def longest_pause(key: tuple, start: int, end: int, chunks):
+    """A caller's window function: rows and longest time between neighbours of windows with more than one row."""
+    n, last, longest = 0, None, 0
+    for chunk in chunks:
+        for ts in chunk["ts_ms"].tolist():
+            longest = longest if last is None else max(longest, ts - last)
+            n, last = n + 1, ts
+    if n > 1:
+        yield [(key[0], start, end, n, longest)]
+
+
+PAUSES = "id int, window_start_ms long, window_end_ms long, n_rows long, longest_ms long"
+
+
+def pauses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``longest_pause`` over each id's windows of the timed events that were open when their rows came."""
+    events = feed_records(spark, data_dir, "timed_event_lines", distinct=False)
+    audited = lateness.audit(events, feed_blocks(spark, data_dir, "timed_event_lines"), delay_ms=DISORDER_MS, floor_ms=0, dedupe=True)
+    kept = custom.event_window(audited.where(~F.col("is_late")), "ts_ms", WINDOW_MS)
+    return custom.process_windows(kept, ["id"], "window_start_ms", "window_end_ms", ["ts_ms", "seq"], longest_pause, PAUSES)
+
+
+def balance(key: tuple, state, chunk: pd.DataFrame):
+    """A caller's ordered fold: a balance that never falls below 0, and what was short of it."""
+    held, out = state or 0, []
+    for seq, amount in zip(chunk["seq"].tolist(), chunk["amount"].tolist()):
+        total = held + amount
+        held = max(0, total)
+        out.append((seq, key[0], held, held - total))
+    return held, out
+
+
+BALANCES = "seq long, key string, balance long, shortfall long"
+
+
+def balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``balance`` over each key of the labelled amounts."""
+    return custom.keyed_fold(feed_records(spark, data_dir, "amount_lines"), ["key"], ["seq"], balance, BALANCES)
+
+
 def udf_process_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timed events per id and 5 s event-time window through a caller's window function."""
     records = custom.event_window(feed_records(spark, data_dir, "timed_event_lines"), "ts_ms", WINDOW_MS)

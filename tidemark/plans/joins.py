@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.render import render_person_salary
-from tidemark.functions.time import to_timestamp
+from tidemark.functions.time import to_timestamp, window_start
 from tidemark.operators import changelog, joins, keyed, windows
 from tidemark.plans.feeds import event_time_table, typed_feed
 from tidemark.plans.sql import duck_timestamp, pmod_sql, valid_records_sql
@@ -175,7 +175,7 @@ def _change_state_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return changes, feed_blocks(spark, data_dir, "person_lines", "salary_lines")
 
 
-def _state_output(df: DataFrame) -> DataFrame:
+def state_output(df: DataFrame) -> DataFrame:
     return df.select(
         "person_seq",
         "salary_seq",
@@ -193,7 +193,7 @@ def left_join_pair_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     change emits the previous record with previous plus current salary."""
     changes, blocks = _change_state_input(spark, data_dir)
     summed = keyed.pair_sum(changes, "id", "salary", blocks, ["name", "age"], CHANGE_ORDER, "emit_seq")
-    return _state_output(summed)
+    return state_output(summed)
 
 
 def _state_sql(expr_name: str, expr_age: str, expr_salary: str) -> str:
@@ -224,7 +224,7 @@ def left_join_first_row_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     fields and accumulates every salary."""
     changes, blocks = _change_state_input(spark, data_dir)
     summed = keyed.first_row_sum(changes, "id", "salary", blocks, ["name", "age"], CHANGE_ORDER, "emit_seq")
-    return _state_output(summed)
+    return state_output(summed)
 
 
 LEFT_JOIN_FIRST_ROW_SUM_SQL = _state_sql("f_name", "f_age", "run_sal")
@@ -319,8 +319,8 @@ FROM ({JOIN_TUMBLING_SUM_SQL}) WINDOW w AS (PARTITION BY pid ORDER BY window_sta
 def window_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timed persons left-joined to timed salaries of the same id and 5 s window."""
     p, s = _timed(spark, data_dir)
-    p = p.withColumn("window_start_ms", F.col("p_ts") - F.pmod("p_ts", F.lit(WINDOW_MS)))
-    s = s.withColumn("r_window_start_ms", F.col("s_ts") - F.pmod("s_ts", F.lit(WINDOW_MS)))
+    p = p.withColumn("window_start_ms", window_start(F.col("p_ts"), WINDOW_MS))
+    s = s.withColumn("r_window_start_ms", window_start(F.col("s_ts"), WINDOW_MS))
     joined = joins.same_window_left_join(p, s, "pid", "sid")
     return joined.select(
         "person_seq",

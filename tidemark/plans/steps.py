@@ -7,15 +7,19 @@ stretches, and what is still open at the end, equal the table form of the job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import to_timestamp
 from tidemark.operators import changelog, keyed, lateness, windows
+from tidemark.operators.custom import FoldFn, WindowFn, process_windows, resumed_fold
 from tidemark.operators.ordered import plan_blocks
+from tidemark.plans import joins
 from tidemark.plans.keyed import group_sum_changes
 from tidemark.plans.windows import DISORDER_MS, SESSION_GAP_MS, WINDOW_MS
-from tidemark.streaming.stretches import Past
+from tidemark.streaming.stretches import Past, Step
 
 Outcome = tuple[DataFrame, DataFrame, dict]
 
@@ -55,6 +59,45 @@ def group_sum_changelog(past: Past, records: dict[str, DataFrame]) -> Outcome:
     return changes.orderBy("seq", "is_add"), changelog.group_sum(rows, "pid", "salary"), {}
 
 
+# ---- the person-salary join -----------------------------------------------------------
+
+
+def _join_changes(past: Past, paid: DataFrame | None, records: dict[str, DataFrame]) -> DataFrame:
+    """What new persons and salaries change in the left join; ``paid`` has the ids that had a salary before, as ``sid``."""
+    persons, salaries = records["person_lines"], records["salary_lines"]
+    if past.until is None:
+        return joins.left_join_changes(persons, salaries)
+    of_new = joins.left_join_changes(persons, past.earlier("salary_lines").unionByName(salaries))
+    of_old = _new(past, joins.left_join_changes(past.earlier("person_lines"), salaries), "emit_seq")
+    # An earlier person's row without salary went when its id's very first salary came.
+    of_old = of_old.join(paid, (F.col("id") == F.col("sid")) & ~F.col("is_add"), "left_anti")
+    return of_new.unionByName(of_old)
+
+
+def left_join_changelog(past: Past, records: dict[str, DataFrame]) -> Outcome:
+    """State: the ids that have a salary."""
+    ids = records["salary_lines"].select("sid")
+    ids = ids if past.state is None else ids.unionByName(past.state)
+    return _join_changes(past, past.state, records).orderBy(*joins.CHANGE_ORDER), ids.distinct(), {}
+
+
+def left_join_pair_sum(past: Past, records: dict[str, DataFrame]) -> Outcome:
+    """State: of each id whether it has a salary, and the record of its last change."""
+    paid = None if past.state is None else past.state.where("paid").select(F.col("id").alias("sid"))
+    changes = past.written(_join_changes(past, paid, records).withColumn("salary", F.coalesce("salary", F.lit(0))))
+    if past.state is not None:
+        last = past.state.where("last IS NOT NULL").select("id", "last.*").withColumn("emit_seq", F.lit(past.until).cast("bigint"))
+        changes = changes.unionByName(last, allowMissingColumns=True)
+    summed = keyed.pair_sum(changes, "id", "salary", plan_blocks(changes, "emit_seq"), ["name", "age"], joins.CHANGE_ORDER, "emit_seq")
+    order = F.struct(*(F.coalesce(c, F.lit(-(2**63))) if c != "is_add" else F.coalesce(c, F.lit(False)) for c in joins.CHANGE_ORDER))
+    lasts = changes.groupBy("id").agg(F.max_by(F.struct("name", "age", "salary"), order).alias("last")).withColumn("paid", F.lit(False))
+    ids = records["salary_lines"].select(F.col("sid").alias("id")).distinct().withColumn("paid", F.lit(True))
+    state = lasts.unionByName(ids, allowMissingColumns=True)
+    if past.state is not None:
+        state = state.unionByName(past.state.where("paid").select("id", "paid"), allowMissingColumns=True)
+    return joins.state_output(_new(past, summed, "emit_seq")), state.groupBy("id").agg(F.max("paid").alias("paid"), F.first("last", True).alias("last")), {}
+
+
 # ---- windows that come out once, when they close --------------------------------------
 
 
@@ -117,6 +160,30 @@ def window_members(past: Past, records: dict[str, DataFrame]) -> Outcome:
     return members(rows), still_open, marks
 
 
+def with_function(fn: WindowFn, schema: str) -> tuple[Step, Callable[[DataFrame], DataFrame]]:
+    """Call ``fn`` with all timed events and the bounds of each id's window once it closes: the step, and how to finish open windows."""
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return process_windows(rows, ["id"], "window_start_ms", "window_end_ms", ["ts_ms", "seq"], fn, schema)
+
+    def step(past: Past, records: dict[str, DataFrame]) -> Outcome:
+        rows, still_open, marks = closed_events(past, records)
+        return finish(rows), still_open, marks
+
+    return step, finish
+
+
+def with_fold(fn: FoldFn, schema: str) -> Step:
+    """Fold the amount lines of each key in order with ``fn``; state: what it returned last for each key, pickled."""
+
+    def step(past: Past, records: dict[str, DataFrame]) -> Outcome:
+        rows = records["amount_lines"].select("seq", "key", "label", "amount")
+        rows = past.written(resumed_fold(rows, past.state, ["key"], ["seq"], fn, schema))
+        return rows.where("fold_state IS NULL").drop("fold_state"), rows.where("fold_state IS NOT NULL").select("key", "fold_state"), {}
+
+    return step
+
+
 # ---- sessions -----------------------------------------------------------------------
 
 

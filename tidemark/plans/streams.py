@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import joins, keyed, steps, windows
+from tidemark.functions.time import to_timestamp
+from tidemark.plans import custom, joins, keyed, steps, windows
 from tidemark.plans.feeds import SOURCE_ORDERS_SQL, stream_table
 from tidemark.session import stable_dir
 from tidemark.sources.feeds import feed_path
@@ -39,8 +40,12 @@ TUMBLING_SUM = Job("tumbling_sum", ("order_lines",), windows.tumbling_sum_on_tim
 SLIDING_SUM = Job("sliding_sum", ("order_lines",), windows.sliding_sum_on_time)
 WINDOW_MEMBERS = Job("window_members", ("timed_event_lines",), windows.window_members, step=steps.window_members, finish=steps.members)
 TUMBLING_INT_AVG = Job("tumbling_int_avg", ("order_lines",), windows.tumbling_int_avg, step=steps.window_int_avg, finish=steps.averages)
-LEFT_JOIN_CHANGELOG = Job("left_join_changelog", PAY, _left_join_changes, tuple(joins.CHANGE_ORDER))
-LEFT_JOIN_PAIR_SUM = Job("left_join_pair_sum", PAY, joins.left_join_pair_sum)
+LEFT_JOIN_CHANGELOG = Job("left_join_changelog", PAY, _left_join_changes, tuple(joins.CHANGE_ORDER), steps.left_join_changelog)
+LEFT_JOIN_PAIR_SUM = Job("left_join_pair_sum", PAY, joins.left_join_pair_sum, step=steps.left_join_pair_sum)
+
+_PAUSES_STEP, _LAST_PAUSES = steps.with_function(custom.longest_pause, custom.PAUSES)
+PAUSES = Job("pauses", ("timed_event_lines",), custom.pauses, step=_PAUSES_STEP, finish=_LAST_PAUSES)
+BALANCES = Job("balances", ("amount_lines",), custom.balances, step=steps.with_fold(custom.balance, custom.BALANCES))
 
 JOIN_WINDOW_PAIR_SUM = Job("join_window_pair_sum", TIMED, joins.join_window_pair_sum)
 
@@ -117,6 +122,20 @@ def join_window_pair_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, JOIN_WINDOW_PAIR_SUM, data_dir)[0]
 
 
+def window_pauses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller's function over each id's 5 s window of the timed events, called when the window closes: here
+    the longest time between two rows of windows that have more than one."""
+    found = publish(spark, PAUSES, data_dir)[0]
+    bounds = [to_timestamp(F.col(f"{c}_ms")).alias(c) for c in ("window_start", "window_end")]
+    return found.select("id", *bounds, "n_rows", "longest_ms")
+
+
+def balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller's fold over each key's amounts in order, its state kept between runs: here a balance that
+    never falls below 0."""
+    return publish(spark, BALANCES, data_dir)[0]
+
+
 #: Over the stream of orders, registered by name; ``div`` rounds toward zero.
 CLOSED_WINDOW_AVERAGES = """
 select a, window.end as hwe, cast(sum(b) div count(*) as int) as ab

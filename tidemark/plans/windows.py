@@ -185,7 +185,9 @@ WHERE NOT l.is_late
 def lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event id: valid rows, late rows, and how far it trailed the largest earlier time."""
     audited = lateness_bounded(spark, data_dir)
-    behind = F.greatest(F.lit(0), F.col("watermark") + DISORDER_MS - F.col("ts_ms"))
+    # The distance can exceed 64 bits; what then exceeds them counts as the most they hold.
+    behind = F.col("watermark").cast("decimal(20,0)") + DISORDER_MS - F.col("ts_ms")
+    behind = F.least(F.greatest(F.lit(0), behind), F.lit(2**63 - 1).cast("decimal(20,0)"))
     return audited.groupBy("id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.col("is_late").cast("bigint")).alias("n_late"),
