@@ -78,6 +78,15 @@ def test_wall_clock_sessions_close_and_account_for_every_line(spark):
     assert sessions.where(F.col("session_end") <= F.col("session_start")).count() == 0
 
 
+def test_wall_clock_sessions_run_again_without_new_lines(spark):
+    """Made-up lines of one key."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.createDataFrame([(1, "x 5"), (2, "x 6")], "seq long, line string").selectExpr("seq", "timestamp '2025-01-01' AS arrival_ts", "line")
+    rows.write.parquet(feed_path(folder, "tally_lines"))
+    for _ in range(2):
+        assert [r.total for r in streams.wall_clock_sessions(spark, folder, gap_seconds=1, wait_seconds=60).collect()] == [11]
+
+
 def test_wall_clock_sessions_still_open_at_the_limit_raise(spark):
     with pytest.raises(TimeoutError):
         streams.wall_clock_sessions(spark, data_dir("odd"), gap_seconds=60, wait_seconds=3)

@@ -192,7 +192,10 @@ def wall_clock_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 5
 
 
 def _caught_up_and_closed(query) -> bool:
-    """A batch after the first took no new input and no session is left open."""
+    """A batch after the first took no new input and no session is left open; or there was nothing to start a batch for."""
+    if not any("addBatch" in p["durationMs"] for p in query.recentProgress):
+        status = query.status
+        return status["message"].startswith("Waiting") and not status["isDataAvailable"]
     progress = query.lastProgress
     if not progress or progress.get("batchId", 0) < 1 or progress.get("numInputRows", 0) > 0:
         return False
