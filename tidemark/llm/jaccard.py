@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import components
 from tidemark.llm.groups import by_group, meet, places, shared, smallest_reached
 from tidemark.llm.storage import written
-from tidemark.llm.words import Words, mix, shingles, split
+from tidemark.llm.words import Words, mix, pieces, shingles, split
 
 #: Members that a set draws at each split, on average.
 DRAWN = 1.5
@@ -53,13 +53,14 @@ def distinct(sets: Words) -> Words:
 
 def _pieces(texts: pa.Array, width: int) -> Iterator[Words]:
     """The shingle sets of runs of texts with a bounded number of words, or of a single text."""
-    words = split(texts)
-    at = 0
-    while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(words.rows, words.rows[at] + STEP, "right")) - 1)
-        rows = words.rows[at : end + 1]
-        yield distinct(shingles(Words(words.hashes[rows[0] : rows[-1]], rows - rows[0]), width))
-        at = end
+    for _, some in pieces(texts):
+        words = split(some)
+        at = 0
+        while at < len(some):
+            end = max(at + 1, int(np.searchsorted(words.rows, words.rows[at] + STEP, "right")) - 1)
+            rows = words.rows[at : end + 1]
+            yield distinct(shingles(Words(words.hashes[rows[0] : rows[-1]], rows - rows[0]), width))
+            at = end
 
 
 def _draw(sets: Words, owner: np.ndarray, path: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

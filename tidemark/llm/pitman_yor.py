@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.groups import by_group
 from tidemark.llm.kneser_ney import BITS, CLASSES
 from tidemark.llm.storage import released, replaced, written
-from tidemark.llm.words import SPACED, bounds, buffers, mix, split
+from tidemark.llm.words import SPACED, bounds, buffers, mix, pieces, split
 
 DEPTH = 3
 #: The level of whole words, below those of letters.
@@ -60,6 +60,12 @@ def unpack(raw: bytes, kind: type) -> np.ndarray:
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All words and an end for each text; the context of each, the word before with its nearest letter in the highest bits; where texts begin."""
+    parts = [_tokens(some) for _, some in pieces(texts)]
+    lengths = np.concatenate([np.diff(rows) for _, _, rows in parts])
+    return np.concatenate([w for w, _, _ in parts]), np.concatenate([c for _, c, _ in parts]), np.append(0, np.cumsum(lengths))
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = split(texts)
     data, offsets = buffers(texts)
     begin, end = bounds(data, offsets, SPACED)
@@ -87,7 +93,7 @@ def encode(ids: list[int], held_out: np.ndarray, texts: pa.Array, block: int, sh
     """A block of texts as numbers of its distinct (word, context) pairs, and the pairs with their
     training counts, by shard of the word."""
     word, context, rows = tokens(texts)
-    _, first, at = np.unique(mix(word + context * np.uint64(0x9E3779B97F4A7C15)), return_index=True, return_inverse=True)
+    first, at = np.unique(mix(word + context * np.uint64(0x9E3779B97F4A7C15)), return_index=True, return_inverse=True)[1:]
     learned = np.repeat(~held_out, np.diff(rows))
     count = np.bincount(at[learned], minlength=len(first)).astype(np.int64)
     word, context = word[first], context[first]
