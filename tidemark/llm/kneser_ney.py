@@ -7,7 +7,6 @@ counts of any corpus fit in tables of bounded size.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -121,18 +120,13 @@ def _discounted(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return tuple(x.to_numpy() for x in (own["gram"], own["p"], left["context"], left["p"]))
 
 
-@functools.lru_cache(maxsize=1)
-def _table(held) -> np.ndarray:
-    return held.value.table()
+def perplexity(texts: pa.Array, table: np.ndarray, typical: float, prior: int = 0) -> pa.Array:
+    """Perplexity per byte of each text under a model's ``table``; null where a text has no bytes.
 
-
-def perplexity(texts: pa.Array, held, prior: int = 0) -> pa.Array:
-    """Perplexity per byte of each text under a broadcast model; null where a text has no bytes.
-
-    Each text counts as if ``prior`` bytes of typical training text came with it,
+    Each text counts as if ``prior`` bytes of ``typical`` training text came with it,
     so that a few words cannot score as far out as a long text.
     """
-    table, total = _table(held), np.full(len(texts), prior * held.value.typical)
+    total = np.full(len(texts), prior * typical)
     for grams, owner in ngrams(texts):
         total += np.bincount(owner, table[grams], len(texts))
     n = np.diff(buffers(texts)[1])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,8 +48,11 @@ def judge(
     held = documents.sparkSession.sparkContext.broadcast(kneser_ney.train(documents.join(sample, "doc_id", "left_semi")))
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return kneser_ney.perplexity(texts, held, PRIOR)
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Made for each task, so that idle workers don't keep its 64 MB.
+        table = held.value.table()
+        for texts in batches:
+            yield kneser_ney.perplexity(texts, table, held.value.typical, PRIOR)
 
     scores = documents.select("doc_id", "lang", score("text").alias("perplexity")).checkpoint()
     good = scores.join(trusted.join(sample, "doc_id", "left_anti"), "doc_id", "left_semi")
