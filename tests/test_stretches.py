@@ -28,11 +28,11 @@ class Feed:
         self.sizes.clear()
         stretches.advance(self.spark, (self.name,), self.counted, self.folder, self.job_dir)
         result, state, bad = stretches.read_result(self.spark, (self.name,), self.step, self.job_dir)
-        self.parts = [[tuple(r) for r in stretches._table(self.spark, s["result"]).collect()] for s in self.log()["stretches"]]
+        self.parts = [[tuple(r) for r in stretches.stored_table(self.spark, s["result"]).collect()] for s in self.log()["stretches"]]
         return sorted(map(tuple, result.collect())), state, bad
 
     def log(self):
-        return stretches._newest(self.spark, self.job_dir)
+        return stretches.newest_entry(self.spark, self.job_dir)
 
 
 def test_a_run_reads_new_lines_and_what_older_ones_change(spark):
@@ -56,7 +56,7 @@ def test_a_repeated_batch_changes_nothing(spark):
     stretches._take(spark, ("amount_lines",), feed.step, feed.job_dir, batch, log["batch"])
     assert json.dumps(feed.log()) == json.dumps(log)
     with pytest.raises(Exception):
-        stretches._commit(spark, feed.job_dir, log)
+        stretches.commit_entry(spark, feed.job_dir, log)
     assert sorted(map(tuple, stretches.read_result(spark, ("amount_lines",), feed.step, feed.job_dir)[0].collect())) == before
 
 

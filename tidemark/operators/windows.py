@@ -90,3 +90,19 @@ def session_sum(df: DataFrame, keys: list[str], ts_col: str, value: str, gap_ms:
         F.max("_last").alias("_end"), F.sum("_sum").alias("total")
     )
     return out.select(*keys, "session_start_ms", F.try_add("_end", F.lit(gap_ms)).alias("session_end_ms"), "total")
+
+
+def merge_sessions(sessions: DataFrame, keys: list[str]) -> DataFrame:
+    """Join sessions of the same key that reach into each other, as when later rows close the gap between two.
+
+    Takes and returns the columns of ``session_sum``; an end beyond 64 bits is their largest number here.
+    """
+    end = F.coalesce("session_end_ms", F.lit(2**63 - 1))
+    rows = sessions.select(*keys, "session_start_ms", end.alias("session_end_ms"), "total")
+    by_time = Window.partitionBy(*keys).orderBy("session_start_ms")
+    reached = F.max("session_end_ms").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_reached", reached)
+    start = F.when(F.col("_reached").isNull() | (F.col("session_start_ms") > F.col("_reached")), F.col("session_start_ms"))
+    rows = rows.withColumn("_start", F.max(start).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = rows.groupBy(*keys, "_start").agg(F.max("session_end_ms").alias("session_end_ms"), F.sum("total").alias("total"))
+    return merged.select(*keys, F.col("_start").alias("session_start_ms"), "session_end_ms", "total")

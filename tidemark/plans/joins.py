@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.render import render_person_salary
 from tidemark.functions.time import to_timestamp, window_start
 from tidemark.operators import changelog, joins, keyed, windows
+from tidemark.operators.ordered import Blocks, prefix_max_before, previous_row
 from tidemark.plans.feeds import event_time_table, typed_feed
 from tidemark.plans.sql import duck_timestamp, pmod_sql, valid_records_sql
 from tidemark.plans.windows import WINDOW_MS, feed_blocks, feed_records
@@ -95,6 +96,53 @@ GROUP BY p.pid, p.name, p.age
 """
 
 
+def pay_history_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The versions of each person's record with the salaries that came while each was current, and the
+    salaries that had no person yet; both are written.
+
+    A record opens a version where its name or age differs from the id's record before.
+    """
+    p = typed_feed(spark, data_dir, "person_lines", job="pay_history_persons")
+    s = typed_feed(spark, data_dir, "salary_lines", job="pay_history_salaries")
+    blocks = feed_blocks(spark, data_dir, "person_lines", "salary_lines")
+    changed = previous_row(p, ["pid"], ["seq"], ["name", "age"], blocks)
+    changed = changed.where(~(F.col("name").eqNullSafe(F.col("prev_name")) & F.col("age").eqNullSafe(F.col("prev_age"))))
+    versions = changed.select(F.col("pid").alias("id"), F.col("seq").alias("valid_from"), "name", "age", (-F.col("seq")).alias("back"))
+    # Going backwards, the row before is the version after.
+    versions = previous_row(versions, ["id"], ["back"], ["valid_from"], Blocks(-blocks.origin, blocks.width), "back")
+    versions = versions.select("id", "valid_from", F.col("prev_valid_from").alias("valid_to"), "name", "age")
+    versions = write_table(versions, run_dir(spark, "person_versions"))
+    both = s.select("seq", F.col("sid").alias("id"), "salary").unionByName(
+        versions.select(F.col("valid_from").alias("seq"), "id", "valid_from"), allowMissingColumns=True
+    )
+    placed = prefix_max_before(both, ["id"], ["seq", F.col("valid_from").isNull()], "valid_from", "version", blocks)
+    placed = placed.where("salary IS NOT NULL").select("seq", "id", "salary", "version", F.col("version").isNull().alias("unplaced"))
+    placed = write_table(placed, run_dir(spark, "salaries_by_version"), partition_by=["unplaced"])
+    paid = placed.where("NOT unplaced").groupBy(F.col("id").alias("sid"), "version")
+    paid = paid.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("salary").cast("bigint")).alias("total"))
+    history = versions.join(paid, (F.col("id") == F.col("sid")) & (F.col("valid_from") == F.col("version")), "left").select(
+        *versions.columns, F.coalesce("n", F.lit(0).cast("bigint")).alias("n_salaries"), F.coalesce("total", F.lit(0).cast("bigint")).alias("salary")
+    )
+    early = placed.where("unplaced").select("seq", F.col("id").alias("sid"), "salary")
+    return write_table(history, run_dir(spark, "pay_history")), early
+
+
+def pay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of a person's record with the number and sum of the salaries that came while it was current."""
+    return pay_history_tables(spark, data_dir)[0]
+
+
+PAY_HISTORY_SQL = f"""
+WITH c AS (SELECT *, lag(seq) OVER w AS p_seq, lag(name) OVER w AS p_name, lag(age) OVER w AS p_age
+           FROM ({PERSONS_SQL}) WINDOW w AS (PARTITION BY pid ORDER BY seq)),
+v AS (SELECT pid AS id, seq AS valid_from, lead(seq) OVER (PARTITION BY pid ORDER BY seq) AS valid_to, name, age
+      FROM c WHERE p_seq IS NULL OR name <> p_name OR age <> p_age)
+SELECT v.id, valid_from, valid_to, name, age, count(s.seq) AS n_salaries, CAST(coalesce(sum(s.salary), 0) AS BIGINT) AS salary
+FROM v LEFT JOIN ({SALARIES_SQL}) s ON s.sid = v.id AND s.seq >= valid_from AND (valid_to IS NULL OR s.seq < valid_to)
+GROUP BY ALL
+"""
+
+
 def left_join_changes(p: DataFrame, s: DataFrame) -> DataFrame:
     """The left-join changelog of typed person and salary records, in its published column order."""
     changes = joins.left_join_changes(persons(p), salaries(s), "id", "sid")
@@ -233,19 +281,24 @@ LEFT_JOIN_FIRST_ROW_SUM_SQL = _state_sql("f_name", "f_age", "run_sal")
 # ---- timed persons and salaries ----------------------------------------------------------
 
 
-def _timed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    p = feed_records(spark, data_dir, "timed_person_lines").select(
-        F.col("seq").alias("person_seq"), "pid", F.col("salary").alias("person_salary"), F.col("ts_ms").alias("p_ts")
-    )
-    s = feed_records(spark, data_dir, "timed_salary_lines").select(
-        F.col("seq").alias("salary_seq"), "sid", F.col("salary").alias("salary_salary"), F.col("ts_ms").alias("s_ts")
-    )
+def _renamed(persons: DataFrame, salaries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    p = persons.select(F.col("seq").alias("person_seq"), "pid", F.col("salary").alias("person_salary"), F.col("ts_ms").alias("p_ts"))
+    s = salaries.select(F.col("seq").alias("salary_seq"), "sid", F.col("salary").alias("salary_salary"), F.col("ts_ms").alias("s_ts"))
     return p, s
 
 
+def _timed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _renamed(feed_records(spark, data_dir, "timed_person_lines"), feed_records(spark, data_dir, "timed_salary_lines"))
+
+
 def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timed person row with every timed salary row of its id, regardless of time."""
-    p, s = _timed(spark, data_dir)
+    return timed_pairs(feed_records(spark, data_dir, "timed_person_lines"), feed_records(spark, data_dir, "timed_salary_lines"))
+
+
+def timed_pairs(persons: DataFrame, salaries: DataFrame) -> DataFrame:
+    """The inner join of timed person and salary records."""
+    p, s = _renamed(persons, salaries)
     pairs = joins.inner_pairs(p, s, "pid", "sid")
     return pairs.select(
         "person_seq",
@@ -318,7 +371,12 @@ FROM ({JOIN_TUMBLING_SUM_SQL}) WINDOW w AS (PARTITION BY pid ORDER BY window_sta
 
 def window_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timed persons left-joined to timed salaries of the same id and 5 s window."""
-    p, s = _timed(spark, data_dir)
+    return same_window_rows(feed_records(spark, data_dir, "timed_person_lines"), feed_records(spark, data_dir, "timed_salary_lines"))
+
+
+def same_window_rows(persons: DataFrame, salaries: DataFrame) -> DataFrame:
+    """The left join of timed person and salary records that share the id and the window."""
+    p, s = _renamed(persons, salaries)
     p = p.withColumn("window_start_ms", window_start(F.col("p_ts"), WINDOW_MS))
     s = s.withColumn("r_window_start_ms", window_start(F.col("s_ts"), WINDOW_MS))
     joined = joins.same_window_left_join(p, s, "pid", "sid")

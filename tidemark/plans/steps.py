@@ -18,7 +18,7 @@ from tidemark.operators.custom import FoldFn, WindowFn, process_windows, resumed
 from tidemark.operators.ordered import plan_blocks
 from tidemark.plans import joins
 from tidemark.plans.keyed import group_sum_changes
-from tidemark.plans.windows import DISORDER_MS, SESSION_GAP_MS, WINDOW_MS
+from tidemark.plans.windows import DISORDER_MS, SESSION_GAP_MS, SLIDE_MS, WINDOW_MS, session_times
 from tidemark.streaming.stretches import Past, Step
 
 Outcome = tuple[DataFrame, DataFrame, dict]
@@ -98,6 +98,35 @@ def left_join_pair_sum(past: Past, records: dict[str, DataFrame]) -> Outcome:
     return joins.state_output(_new(past, summed, "emit_seq")), state.groupBy("id").agg(F.max("paid").alias("paid"), F.first("last", True).alias("last")), {}
 
 
+# ---- the joins of timed persons and salaries -------------------------------------------
+
+
+def _with_earlier(past: Past, records: dict[str, DataFrame], feed: str) -> DataFrame:
+    return records[feed] if past.earlier is None else past.earlier(feed).unionByName(records[feed])
+
+
+def inner_join(past: Past, records: dict[str, DataFrame]) -> Outcome:
+    """Each pair once, when the later of the two has come.  No state: earlier lines are read again for their ids."""
+    persons, salaries = records["timed_person_lines"], records["timed_salary_lines"]
+    pairs = joins.timed_pairs(persons, _with_earlier(past, records, "timed_salary_lines"))
+    if past.earlier is not None:
+        pairs = pairs.unionByName(joins.timed_pairs(past.earlier("timed_person_lines"), salaries))
+    return pairs, persons.where("false").select("seq"), {}
+
+
+def window_left_join(past: Past, records: dict[str, DataFrame]) -> Outcome:
+    """Pairs of the same window; state: the persons that have no salary in theirs, as result rows."""
+    rows = joins.same_window_rows(records["timed_person_lines"], _with_earlier(past, records, "timed_salary_lines"))
+    if past.earlier is not None:
+        of_old = joins.same_window_rows(past.earlier("timed_person_lines"), records["timed_salary_lines"])
+        rows = rows.unionByName(of_old.where("salary_seq IS NOT NULL"))
+    rows = past.written(rows)
+    paired, alone = rows.where("salary_seq IS NOT NULL"), rows.where("salary_seq IS NULL")
+    if past.state is not None:
+        alone = alone.unionByName(past.state.join(paired.select("person_seq").distinct(), "person_seq", "left_anti"))
+    return paired, alone, {}
+
+
 # ---- windows that come out once, when they close --------------------------------------
 
 
@@ -138,6 +167,20 @@ def window_sum(past: Past, records: dict[str, DataFrame]) -> Outcome:
     return totals(closed), still_open, marks
 
 
+def sliding_sum(past: Past, records: dict[str, DataFrame]) -> Outcome:
+    """Sums of closed sliding windows, each row counted in those still open when it came; state: the sums of open ones."""
+    rows, before = records["order_lines"], past.marks.get("seen")
+    audited = lateness.audit(rows, plan_blocks(rows), delay_ms=0, seed_ms=before)
+    spread = windows.sliding(audited, "ts_ms", WINDOW_MS, SLIDE_MS)
+    spread = spread.where(F.col("watermark").isNull() | (F.col("window_end_ms") > F.col("watermark")))
+    sums = spread.select("a", "window_start_ms", "window_end_ms", F.col("b").cast("bigint").alias("total"))
+    sums = sums if past.state is None else sums.unionByName(past.state)
+    sums = past.written(sums.groupBy("a", "window_start_ms", "window_end_ms").agg(F.sum("total").alias("total")))
+    seen = max((t for t in (before, rows.agg(F.max("ts_ms")).first()[0]) if t is not None), default=None)
+    closed = F.coalesce(F.col("window_end_ms") <= F.lit(seen).cast("bigint"), F.lit(False))
+    return totals(sums.where(closed)), sums.where(~closed), {"seen": seen}
+
+
 def _bounds() -> list[Column]:
     return [to_timestamp(F.col(f"{c}_ms")).alias(c) for c in ("window_start", "window_end")]
 
@@ -209,3 +252,11 @@ def arrival_sessions(past: Past, records: dict[str, DataFrame]) -> Outcome:
     now = max((t for t in (past.marks.get("now"), rows.agg(F.max("us")).first()[0]) if t is not None), default=None)
     found, closed = past.written(found), F.coalesce(F.col("end") < F.lit(now).cast("bigint"), F.lit(False))
     return sessions(found.where(closed)), found.where(~closed), {"now": now}
+
+
+def event_sessions(past: Past, records: dict[str, DataFrame]) -> Outcome:
+    """State: all sessions so far, as an order of any time may come yet.  The result has those of ids with new orders."""
+    found = windows.session_sum(records["order_lines"], ["a"], "ts_ms", "b", SESSION_GAP_MS)
+    found = found if past.state is None else found.unionByName(past.state)
+    found = past.written(windows.merge_sessions(found, ["a"]))
+    return session_times(found.join(records["order_lines"].select("a").distinct(), "a", "left_semi")), found, {}

@@ -33,11 +33,13 @@ RUNNING_SUM = Job("running_sum", ("amount_lines",), keyed.running_sum, step=step
 ARRIVAL_SESSIONS = Job("arrival_sessions", ("tally_lines",), windows.arrival_sessions, step=steps.arrival_sessions, finish=steps.sessions)
 GROUP_SUM = Job("group_sum", ("timed_person_lines",), keyed.group_sum, step=steps.group_sum, finish=lambda totals: totals, newest_only=True)
 GROUP_SUM_CHANGELOG = Job("group_sum_changelog", ("timed_person_lines",), keyed.group_sum_changelog, ("seq", "is_add"), steps.group_sum_changelog)
-INNER_JOIN = Job("inner_join", TIMED, joins.inner_join)
-EVENT_SESSIONS = Job("event_sessions", ("order_lines",), windows.session_sum_event_time)
-WINDOW_LEFT_JOIN = Job("window_left_join", TIMED, joins.window_left_join)
+INNER_JOIN = Job("inner_join", TIMED, joins.inner_join, step=steps.inner_join)
+EVENT_SESSIONS = Job(
+    "event_sessions", ("order_lines",), windows.session_sum_event_time, step=steps.event_sessions, finish=windows.session_times, newest_only=True
+)
+WINDOW_LEFT_JOIN = Job("window_left_join", TIMED, joins.window_left_join, step=steps.window_left_join, finish=lambda alone: alone)
 TUMBLING_SUM = Job("tumbling_sum", ("order_lines",), windows.tumbling_sum_on_time, step=steps.window_sum, finish=steps.totals)
-SLIDING_SUM = Job("sliding_sum", ("order_lines",), windows.sliding_sum_on_time)
+SLIDING_SUM = Job("sliding_sum", ("order_lines",), windows.sliding_sum_on_time, step=steps.sliding_sum, finish=steps.totals)
 WINDOW_MEMBERS = Job("window_members", ("timed_event_lines",), windows.window_members, step=steps.window_members, finish=steps.members)
 TUMBLING_INT_AVG = Job("tumbling_int_avg", ("order_lines",), windows.tumbling_int_avg, step=steps.window_int_avg, finish=steps.averages)
 LEFT_JOIN_CHANGELOG = Job("left_join_changelog", PAY, _left_join_changes, tuple(joins.CHANGE_ORDER), steps.left_join_changelog)

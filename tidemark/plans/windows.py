@@ -79,8 +79,13 @@ GROUP BY a, ws
 def session_sum_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of b per a over event-time sessions with a 5 s gap, whole feed."""
     orders = feed_records(spark, data_dir, "order_lines")
-    sessions = windows.session_sum(orders, ["a"], "ts_ms", "b", SESSION_GAP_MS)
+    return session_times(windows.session_sum(orders, ["a"], "ts_ms", "b", SESSION_GAP_MS))
+
+
+def session_times(sessions: DataFrame, *extra: str) -> DataFrame:
+    """Sessions of the orders with their bounds as timestamps, after any ``extra`` columns."""
     return sessions.select(
+        *extra,
         "a",
         to_timestamp(F.col("session_start_ms")).alias("session_start"),
         to_timestamp(F.col("session_end_ms")).alias("session_end"),

@@ -57,7 +57,7 @@ def _file_system(spark: SparkSession, path: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _newest(spark: SparkSession, job_dir: str) -> dict:
+def newest_entry(spark: SparkSession, job_dir: str) -> dict:
     """The last entry of the log."""
     fs, pattern = _file_system(spark, f"{job_dir}/log/*.json")
     names = sorted(status.getPath().toString() for status in fs.globStatus(pattern) or [])
@@ -66,7 +66,7 @@ def _newest(spark: SparkSession, job_dir: str) -> dict:
     return json.loads(spark.read.text(names[-1], wholetext=True).first().value)
 
 
-def _commit(spark: SparkSession, job_dir: str, entry: dict) -> None:
+def commit_entry(spark: SparkSession, job_dir: str, entry: dict) -> None:
     """Write under another name first: a log entry is there as a whole or not at all."""
     fs, draft = _file_system(spark, f"{job_dir}/log/{uuid.uuid4().hex}.draft")
     out = fs.create(draft)
@@ -76,11 +76,11 @@ def _commit(spark: SparkSession, job_dir: str, entry: dict) -> None:
         raise RuntimeError(f"batch {entry['batch']} of {job_dir} is already in its log")
 
 
-def _table(spark: SparkSession, part: dict) -> DataFrame:
+def stored_table(spark: SparkSession, part: dict) -> DataFrame:
     return spark.read.schema(StructType.fromJson(part["schema"])).parquet(part["path"])
 
 
-def _stored(rows: DataFrame, path: str) -> dict:
+def stored(rows: DataFrame, path: str) -> dict:
     write_table(rows, path)
     return {"path": path, "schema": rows.schema.jsonValue()}
 
@@ -101,16 +101,16 @@ def _made(spark: SparkSession, feeds: tuple[str, ...], step: Step, stretch: dict
     past = Past(folder)
     if before:
         last = before[-1]
-        past = Past(folder, last["until"], _table(spark, last["state"]), last["marks"], lambda feed: _records(_lines(spark, before), feed))
+        past = Past(folder, last["until"], stored_table(spark, last["state"]), last["marks"], lambda feed: _records(_lines(spark, before), feed))
     lines = _lines(spark, [stretch])
     result, state, marks = step(past, {feed: _records(lines, feed) for feed in feeds})
     name = f"{folder}/{uuid.uuid4().hex}"
-    return stretch | {"result": _stored(result, f"{name}-result"), "state": _stored(state, f"{name}-state"), "marks": marks}
+    return stretch | {"result": stored(result, f"{name}-result"), "state": stored(state, f"{name}-state"), "marks": marks}
 
 
 def _take(spark: SparkSession, feeds: tuple[str, ...], step: Step, job_dir: str, batch: DataFrame, number: int) -> None:
     """Add a batch of lines, some of which may have been here before."""
-    log = _newest(spark, job_dir)
+    log = newest_entry(spark, job_dir)
     low = batch.agg(F.min("seq")).first()[0]
     if number <= log["batch"] or low is None:
         return
@@ -140,8 +140,8 @@ def _take(spark: SparkSession, feeds: tuple[str, ...], step: Step, job_dir: str,
             stretch["arrivals"] = [*stretch["arrivals"], f"{folder}/arrivals"]
         done.append(_made(spark, feeds, step, stretch, done, folder))
     bad = [parse.rejects(arrived.where(F.col("source") == feed), FEED_FORMATS[feed], distinct=False).withColumn("source", F.lit(feed)) for feed in feeds]
-    rejected = _stored(reduce(DataFrame.unionByName, bad).select("source", "seq", "line", "reason"), f"{folder}/quarantine")
-    _commit(spark, job_dir, {"batch": number, "stretches": done, "quarantine": [*log["quarantine"], rejected]})
+    rejected = stored(reduce(DataFrame.unionByName, bad).select("source", "seq", "line", "reason"), f"{folder}/quarantine")
+    commit_entry(spark, job_dir, {"batch": number, "stretches": done, "quarantine": [*log["quarantine"], rejected]})
 
 
 def advance(spark: SparkSession, feeds: tuple[str, ...], step: Step, folder: str, job_dir: str) -> None:
@@ -153,10 +153,10 @@ def advance(spark: SparkSession, feeds: tuple[str, ...], step: Step, folder: str
 
 def read_result(spark: SparkSession, feeds: tuple[str, ...], step: Step, job_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The result rows of all stretches, the state after them and the quarantined lines."""
-    log = _newest(spark, job_dir)
+    log = newest_entry(spark, job_dir)
     if not log["stretches"]:
         nothing = spark.createDataFrame([], ARRIVALS)
         result, state, _ = step(Past(f"{job_dir}/empty"), {feed: _records(nothing, feed) for feed in feeds})
         return result, state, nothing.select("source", "seq", "line", F.lit("").alias("reason"))
     whole = lambda parts: spark.read.schema(StructType.fromJson(parts[0]["schema"])).parquet(*(p["path"] for p in parts))
-    return whole([s["result"] for s in log["stretches"]]), _table(spark, log["stretches"][-1]["state"]), whole(log["quarantine"])
+    return whole([s["result"] for s in log["stretches"]]), stored_table(spark, log["stretches"][-1]["state"]), whole(log["quarantine"])
