@@ -7,6 +7,7 @@ import tempfile
 
 import numpy as np
 import pytest
+import zstandard
 
 from tidemark.llm import chat, html, pages, vectors, warc
 
@@ -50,6 +51,26 @@ def test_archives_read_back(spark, prose):
     assert all(open(f, "rb").read(4) == warc.DICTIONARY for f in glob.glob(os.path.join(path, "part-*")))
 
 
+def test_archives_of_pages_that_hold_the_separator(spark, rng):
+    """Made-up pages of noise, which is stored as it is, with the bytes that stand between records."""
+    noise = lambda n: "".join(map(chr, rng.choices(range(33, 127), k=n)))
+    htmls = [noise(200_000) + warc.BETWEEN + noise(160_000), warc.BETWEEN * 3 + noise(300) + warc.BETWEEN, warc.BETWEEN[:5], noise(90_000) + warc.BETWEEN[:4]]
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/archives"
+    rows = [(k, warc.BETWEEN, h) for k, h in enumerate(htmls * 5)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    got = sorted(warc.read_archives(spark, path, payloads=True).where("refers_to IS NULL").collect())
+    assert {r.payload.decode() for r in got} == set(htmls)
+
+
+@pytest.mark.parametrize("around", [b"", b"x" * 50])
+def test_frames_never_hold_the_separator(rng, around):
+    press, between = zstandard.ZstdCompressor(level=warc.LEVEL, write_checksum=True), warc.BETWEEN.encode()
+    for _ in range(300):
+        raw = around + b"".join(rng.choice([between, between[:4], between[4:], rng.randbytes(rng.randint(0, 3000))]) for _ in range(rng.randint(1, 9)))
+        frame = warc.frame_of(raw, press)
+        assert between not in frame and zstandard.ZstdDecompressor().decompress(frame) == raw
+
+
 def longest(a, b):
     rows = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i, x in enumerate(a):

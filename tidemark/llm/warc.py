@@ -71,15 +71,39 @@ def parse(raw: bytes) -> tuple[int, str | None, int, str, str, int | None, bytes
     return page(fields["WARC-Record-ID"]), url, length, digest, "revisit", page(fields["WARC-Refers-To"]), payload
 
 
-def _dictionary(payloads: DataFrame) -> bytes:
-    """A dictionary from at most ``SAMPLES`` payloads, chosen by hash, and of each at most its
-    first ``SAMPLE_BYTES``; none where they are too few to learn from."""
-    some = payloads.where(F.octet_length("payload") > 0).select("page_id", F.substring("payload", 1, SAMPLE_BYTES).alias("p"))
-    rows = some.orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLES).toArrow()["p"].to_pylist()
+def _dictionary(pages: DataFrame, date: str) -> bytes:
+    """A dictionary from the records of at most ``SAMPLES`` pages, chosen by hash, each with at most the
+    first ``SAMPLE_BYTES`` of its payload; none where they are too few to learn from."""
+    some = pages.where(F.octet_length("payload") > 0).select("page_id", "url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload"))
+    some = some.where(~F.contains("payload", F.lit(BETWEEN.encode())))
+    rows = some.orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLES).toArrow().to_pylist()
+    records = [record(r["page_id"], r["url"], r["payload"], hashlib.sha256(r["payload"]).hexdigest(), None, date) for r in rows]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, rows).as_bytes() if len(rows) > 7 else b""
+        words = zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes() if len(records) > 7 else b""
     except zstandard.ZstdError:
         return b""
+    return b"" if BETWEEN.encode() in words else words
+
+
+def frame_of(raw: bytes, press: zstandard.ZstdCompressor) -> bytes:
+    """The record as one frame that does not hold what stands between frames.
+
+    A frame may hold parts of a record as they are.  Where the record has those bytes, a new block begins
+    in the middle of them, so that the block's header parts them.
+    """
+    between = BETWEEN.encode()
+    frame = press.compress(raw)
+    if between not in frame:
+        return frame
+    half = len(between) // 2
+    stream, out, at = press.compressobj(size=len(raw)), [], 0
+    while (found := raw.find(between, at)) >= 0:
+        out += [stream.compress(raw[at : found + half]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        at = found + half
+    frame = b"".join([*out, stream.compress(raw[at:]), stream.flush()])
+    if between in frame:
+        raise ValueError("a compressed record holds the bytes that separate records")
+    return frame
 
 
 def write_archives(pages: DataFrame, path: str, *, date: str | None = None) -> None:
@@ -96,7 +120,7 @@ def write_archives(pages: DataFrame, path: str, *, date: str | None = None) -> N
     long = pages.where(F.octet_length("payload") >= LEAST_REVISIT).select("page_id", F.sha2("payload", 256).alias("digest"))
     first = long.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     again = long.join(first, "digest").where("page_id <> first").select("page_id", "first").distinct()
-    words = _dictionary(pages)
+    words = _dictionary(pages, date)
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(words) if words else None
@@ -107,7 +131,7 @@ def write_archives(pages: DataFrame, path: str, *, date: str | None = None) -> N
             for page, url, html, refers in zip(*(c for c in batch.columns)):
                 html = html.as_py()
                 raw = record(page.as_py(), url.as_py(), html, hashlib.sha256(html).hexdigest(), refers.as_py(), date)
-                ready.append(press.compress(raw))
+                ready.append(frame_of(raw, press))
                 size += len(ready[-1])
                 if size > 1 << 24:
                     yield pa.RecordBatch.from_arrays([pa.array(ready, pa.binary())], ["frame"])
