@@ -4,6 +4,7 @@ import glob
 import hashlib
 import os
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -141,6 +142,22 @@ def test_a_class_does_not_hide_the_article_it_wraps():
     assert inside("<p>A text without an article element</p><div class=related><article>Other</article></div>") == []
 
 
+def test_a_class_inside_the_article_must_name_a_part_as_a_whole():
+    """Made-up article with text in elements whose classes contain words such as notice or social."""
+    kept = ["social-history", "notice-of-death", "related-work", "footer-design", "adverse"]
+    gone = ["ad", "ad-slot", "share-bar", "comments", "post-comments-list", "newsletter signup", "adBox"]
+    page = "<article>" + "".join(f"<section class='{c}'>{c}</section>" for c in kept + gone) + "</article>"
+    assert [b.text for b in html.blocks(page) if b.part == html.IN_ARTICLE] == kept
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a '\"", "<!", "<script ", "</p", "<b></i>", "<title>"])
+def test_time_grows_with_the_length_of_a_page(piece):
+    """Made-up pages of nothing but broken tags; at quadratic cost each would take minutes."""
+    start = time.monotonic()
+    html.blocks(piece * 100_000)
+    assert time.monotonic() - start < 10
+
+
 def test_copies_do_not_hide_the_frame(spark):
     texts = ["First text"] * 3 + ["Second text"] * 2
     rows = [(k, f"http://a.example/x?{k}", SITE.format(f"<p>{t}</p>")) for k, t in enumerate(texts)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import html
 import re
 from typing import NamedTuple
@@ -28,12 +29,15 @@ ARTICLE = frozenset(("article", "main"))
 WHOLE = ARTICLE | {"html", "body"}
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<({UNSEEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    # A tag ends before the next one begins, so that unclosed tags don't each search the rest of the page.
+    rf"<!--.*?(?:-->|$)|<({UNSEEN})\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|$)"
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^<>]*+>",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 _WORD = re.compile(r"[A-Za-z][a-z]*")
+#: Words that only say that something holds the part named before them, as in share-bar.
+HOLDERS = frozenset("area bar block body box btn button buttons container content inner item items link links list outer panel section slot top unit wrap wrapper".split())
 
 IN_ARTICLE, ELSEWHERE, AROUND_IT = range(3)
 
@@ -46,6 +50,23 @@ class Block(NamedTuple):
     place: str
 
 
+def _names_part(value: str, in_article: bool) -> bool:
+    """Whether a class or id names a part around the article.
+
+    Inside the article, where authors name parts of their text too, a name must mean such a part as a
+    whole: comment-list and ad-slot do, notice-of-death and social-history don't.
+    """
+    if not in_article:
+        return any(w.lower() in NAMES for w in _WORD.findall(value))
+    for name in value.split():
+        words = [w.lower() for w in _WORD.findall(name)]
+        while len(words) > 1 and words[-1] in HOLDERS:
+            words.pop()
+        if words and words[-1] in NAMES:
+            return True
+    return False
+
+
 def _is_around(tag: str, attributes: str, in_article: bool, by_name: bool = True) -> bool:
     if tag in AROUND or tag == "header" and not in_article:
         return True
@@ -55,7 +76,7 @@ def _is_around(tag: str, attributes: str, in_article: bool, by_name: bool = True
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value.lower() in ROLES:
             return True
-        if by_name and name in ("class", "id") and any(w.lower() in NAMES for w in _WORD.findall(value)):
+        if by_name and name in ("class", "id") and _names_part(value, in_article):
             return True
     return False
 
@@ -90,11 +111,16 @@ def _blocks(page: str | None, free: set[int]) -> tuple[list[Block], set[int], se
     pieces: list[str] = []
     # Open elements, each with the part of the page that it puts its text in.
     opened: list[tuple[str, int]] = []
+    n_open: collections.Counter[str] = collections.Counter()
     part = ELSEWHERE
     # Where the element starts that last set a place apart, if only its class or id did.
     named = -1
     holding: dict[str, set[int]] = {tag: set() for tag in ARTICLE}
 
+    def leave(k: int) -> None:
+        n_open.subtract(t for t, _ in opened[k:])
+        del opened[k:]
+
     def close() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
@@ -113,17 +139,17 @@ def _blocks(page: str | None, free: set[int]) -> tuple[list[Block], set[int], se
         if tag in BLOCKS:
             close()
         if token[2]:
-            k = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == tag), None)
+            k = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == tag), None) if n_open[tag] else None
             if k is not None and tag not in BLOCKS and any(t in BLOCKS for t, _ in opened[k:]):
                 k = None
             if k is not None:
-                del opened[k:]
+                leave(k)
         elif tag not in VOID and not token[4].endswith("/"):
             if tag in BLOCKS:
                 # A new block ends an open paragraph.
                 k = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] in BLOCKS), None)
                 if k is not None and opened[k][0] == "p":
-                    del opened[k:]
+                    leave(k)
             above = opened[-1][1] if opened else ELSEWHERE
             inner = above
             if above == AROUND_IT:
@@ -138,6 +164,7 @@ def _blocks(page: str | None, free: set[int]) -> tuple[list[Block], set[int], se
             if inner != above and tag not in BLOCKS:
                 close()
             opened.append((tag, inner))
+            n_open[tag] += 1
         new = opened[-1][1] if opened else ELSEWHERE
         if new != part:
             close()
