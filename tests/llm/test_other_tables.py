@@ -158,6 +158,15 @@ def test_time_grows_with_the_length_of_a_page(piece):
     assert time.monotonic() - start < 10
 
 
+def test_pages_of_one_site_under_several_hosts_and_with_counting_footers(spark):
+    """Made-up pages; the footer has another number on each, and so does a line of their own."""
+    page = "<div>Menu</div><p>{}</p><p>2024-01-0{}</p><div>Visitor {} of a.example</div>"
+    hosts = ["http://www.a.example/x/1", "https://m.A.example/x/2#top", "http://a.example/x/3"]
+    rows = [(k, url, page.format(text, k, 70 + k)) for k, (url, text) in enumerate(zip(hosts, ("One", "Two", "Three")))]
+    got = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: "One\n2024-01-00", 1: "Two\n2024-01-01", 2: "Three\n2024-01-02"}
+
+
 def test_copies_do_not_hide_the_frame(spark):
     texts = ["First text"] * 3 + ["Second text"] * 2
     rows = [(k, f"http://a.example/x?{k}", SITE.format(f"<p>{t}</p>")) for k, t in enumerate(texts)]

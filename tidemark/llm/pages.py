@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import re
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -25,6 +26,10 @@ from tidemark.llm.storage import written
 BITS = 1 << 27
 
 
+_PREFIX = re.compile(r"^(?:www|m)\.(?=[^.]+\.)")
+_NUMBER = re.compile(r"\d+")
+
+
 def _rows(a: list[int], b: list[int]) -> Iterator[int]:
     """After each block of ``a``, a number whose zero bits are where the common subsequence grows along ``b``."""
     places: dict[int, int] = {}
@@ -70,17 +75,25 @@ def common(a: list[int], b: list[int]) -> list[int]:
 
 
 def _site(url: str | None) -> tuple[str, str]:
-    """Host and path of a URL, query included; both empty where there are none."""
+    """Host and path of a URL, query included; both empty where there are none.
+
+    A site's pages with and without www. or m. have the same host.
+    """
     try:
         parts = urlsplit(url or "")
-        return (parts.hostname or ""), f"{parts.path}?{parts.query}"
+        return _PREFIX.sub("", parts.hostname or ""), f"{parts.path}?{parts.query}"
     except ValueError:
         return "", ""
 
 
 def _key(block: Block) -> int:
-    """What makes blocks of two pages the same: their place in the frame, or else their text."""
+    """What makes blocks of two pages the same: their place in the frame, or else their text.
+
+    Footers count visitors or years, so numbers between words may differ; a line of numbers alone is taken as it is.
+    """
     text = f"<{block.place}>" if block.part == AROUND_IT else block.text
+    if any(map(str.isalpha, text)):
+        text = _NUMBER.sub("0", text)
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 

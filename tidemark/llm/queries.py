@@ -40,6 +40,12 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.extract(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def frameless_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The own text of pages whose markup doesn't set it apart: what is left without the lines that neighbouring
+    pages of the site share."""
+    return pages.extract(_table(spark, data_dir, "page_frames")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix takes of each document: sources weigh 3, 1, 2 in turn, and the
     mix has one and a half times the corpus's words."""
