@@ -26,6 +26,7 @@ def judge(
     *,
     max_training_documents: int = MAX_TRAINING_DOCUMENTS,
     kept: float = KEPT,
+    key: str = "doc_id",
 ) -> DataFrame:
     """Perplexity of every document and whether its language's threshold keeps it.
 
@@ -36,11 +37,12 @@ def judge(
     documents that the model has not seen, times ``MARGIN``; a language without any, or
     null, takes the quantile over those of all languages.
 
-    Returns doc_id, lang, perplexity, threshold and keep, a row for each document.
+    Returns doc_id, lang, perplexity, threshold and keep, a row for each document.  Where
+    doc_id doesn't tell the rows apart, ``key`` names a column that does, to return in its place.
     Texts that are null or empty have no perplexity and are kept, as is everything
     where no document is trusted.
     """
-    documents = documents.select("doc_id", F.col("text").cast("string").alias("text"), "lang")
+    documents = documents.select("doc_id", F.col("text").cast("string").alias("text"), "lang", F.col(key).alias("key"))
     trusted = trusted.select("doc_id").where("doc_id is not null").distinct()
     seen = F.pmod(F.xxhash64(F.lit("unseen"), "doc_id"), F.lit(UNSEEN)) > 0
     sample = trusted.where(seen).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_documents)
@@ -54,7 +56,7 @@ def judge(
         for texts in batches:
             yield kneser_ney.perplexity(texts, table, held.value.typical, PRIOR)
 
-    scores = documents.select("doc_id", "lang", score("text").alias("perplexity")).checkpoint()
+    scores = documents.select("doc_id", "key", "lang", score("text").alias("perplexity")).checkpoint()
     good = scores.join(trusted.join(sample, "doc_id", "left_anti"), "doc_id", "left_semi")
     highest = F.percentile_approx("perplexity", F.lit(kept), F.lit(100_000)) * MARGIN
     by_language = good.where("lang is not null").groupBy("lang").agg(highest.alias("own"))
@@ -63,6 +65,6 @@ def judge(
     return (
         scores.join(by_language, "lang", "left")
         .crossJoin(F.broadcast(overall))
-        .select("doc_id", "lang", "perplexity", threshold.alias("threshold"))
+        .select(F.col("key").alias(key), "lang", "perplexity", threshold.alias("threshold"))
         .withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
     )
