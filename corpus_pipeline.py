@@ -14,29 +14,68 @@ from tidemark.llm.queries import trusted
 from tidemark.llm.storage import written
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """The name, with underscores behind it where the documents have a column of that name."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def told_apart(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, and the column that tells their rows apart: doc_id, or where ids are missing
+    or repeat, a number that is written with the rows."""
+    if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("doc_id is null or n > 1").isEmpty():
+        return docs, "doc_id"
+    key = unused(docs, "row")
+    return written(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-documents"), key
+
+
 def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that a model of trusted text predicts well enough."""
-    return docs.join(quality.judge(docs, trusted(spark, data_dir)).where("keep").select("doc_id"), "doc_id", "left_semi")
+    """Documents that a model of trusted text predicts well enough.
+
+    Texts that are null or empty stay.  Rows that repeat a doc_id, or have none, are judged one by one.
+    """
+    rows, key = told_apart(docs)
+    kept = quality.judge(rows, trusted(spark, data_dir), key=key).where("keep").select(key)
+    return rows.join(kept, key, "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest doc_id."""
-    return docs.join(jaccard.similar(docs).where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    """Of each group of near-duplicates the document with the smallest doc_id.
+
+    Texts without words stay.  Rows that repeat a doc_id count as documents of their own; where ids
+    repeat or are missing, any one row of a group stays.
+    """
+    rows, key = told_apart(docs)
+    classes = jaccard.similar(rows.select(F.col(key).alias("doc_id"), "text"))
+    first = classes.where("doc_id = class_id").select(F.col("doc_id").alias(key))
+    return rows.join(first, key, "left_semi").select(docs.columns)
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages of benchmark items that they held; those that held nothing else go."""
-    clean = decontaminate.cleaned("text", spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    docs = docs.withColumn("clean", clean).where("clean.n_cut = 0 or clean.n_words > 0")
-    n_chars = F.when(F.col("clean.n_cut") > 0, F.length("clean.text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return docs.withColumns({"text": F.col("clean.text"), "n_chars": n_chars}).drop("clean")
+    """Documents without the passages of benchmark items that they held; those that held nothing else go.
+
+    Documents without such passages stay as they are, those without words or doc_id included.
+    """
+    clean = unused(docs, "clean")
+    passages = decontaminate.cleaned("text", spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    docs = docs.withColumn(clean, passages).where(f"{clean}.n_cut = 0 or {clean}.n_words > 0")
+    n_chars = F.when(F.col(f"{clean}.n_cut") > 0, F.length(f"{clean}.text")).otherwise(F.col("n_chars"))
+    return docs.withColumns({"text": F.col(f"{clean}.text"), "n_chars": n_chars.cast(docs.schema["n_chars"].dataType)}).drop(clean)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The mix itself: a row for each time that it takes a document, numbered in ``epoch``."""
-    sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"), mixing.prose("text").alias("quality"))
-    times = mixing.mix(sized).where("times > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("epoch"))
-    return docs.drop("epoch").join(times, "doc_id")
+    """The mix itself: a row for each time that it takes a document, numbered in ``epoch``.
+
+    An earlier column of that name goes.  Rows that repeat a doc_id, or have none, are drawn one by one.
+    """
+    rows, key = told_apart(docs)
+    sized = rows.select(F.col(key).alias("doc_id"), "source", mixing.word_count("text").alias("size"), mixing.prose("text").alias("quality"))
+    epochs = F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("epoch")
+    times = mixing.mix(sized).where("times > 0").select(F.col("doc_id").alias(key), epochs)
+    columns = docs.drop("epoch").columns
+    return rows.drop("epoch").join(times, key).select(*columns, "epoch")
 
 
 STAGES = [
