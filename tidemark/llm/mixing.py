@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.storage import written
 
-#: Documents of a source that are sorted together.
-BLOCK = 50_000
+#: Documents of a source that are sorted together, at most as expected.
+BLOCK = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 #: Signs that prose has few of.
 RARE_SIGNS = "#$%&*|=<>{}[]\\^~_@!"
@@ -72,9 +73,10 @@ def mix(documents: DataFrame, *, weights: Sequence[float] = (3, 1, 2), share: fl
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(1)
     targets = targets.withColumn("whole", whole).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
     targets = written(targets.withColumn("blocks", F.ceil(F.col("n") / BLOCK)).drop("n"), "mix-targets")
-    # The key's range falls into blocks of like numbers of documents, so that a large source
-    # is sorted by many tasks; sums over blocks carry the running size on.
-    block = F.floor((1 - F.exp(-F.col("key"))) * F.col("blocks"))
+    # A large source is sorted in blocks by many tasks; sums over blocks carry the running size on.
+    # Of exponential numbers, whatever their rate, at most a part of w / e lies between x and x * exp(w).
+    # So with w = e / blocks, no mixture of quality weights overfills a block.
+    block = F.floor(F.log(F.col("key")) * F.col("blocks") / math.e)
     keyed = rows.join(targets.withColumnRenamed("source", "own"), F.col("source").eqNullSafe(F.col("own"))).drop("own").withColumn("block", block)
     sums = keyed.groupBy("number", "block").agg(F.sum("size").alias("sum"))
     earlier = Window.partitionBy("number").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
