@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.fm_index import FmIndex
-from tidemark.llm.words import ALPHANUMERIC, Words, bounds, buffers, split
+from tidemark.llm.words import ALPHANUMERIC, Words, bounds, buffers, pieces, split
 
 #: Words in a test phrase.
 WINDOW = 10
@@ -153,6 +153,28 @@ def _cut(texts: pa.Array, first: np.ndarray, length: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[kept])]).cast(pa.string())
 
 
+def _without(phrases: Phrases, texts: pa.Array) -> pa.Array:
+    """What `cleaned` returns for these texts."""
+    left, n_cut, some = split(texts, ALPHANUMERIC).counts(), np.zeros(len(texts), np.int64), np.arange(len(texts))
+    now, changed, versions = texts, np.full(len(texts), -1), [texts]
+    while len(some):
+        words = split(now, ALPHANUMERIC)
+        first, length, owner = _spans(phrases.mark(words)[0], words.rows)
+        if not len(first):
+            break
+        hit = np.unique(owner)
+        cut = np.bincount(owner, length, len(some)).astype(np.int64)
+        now = _cut(now, words.rows[owner] + first, length).take(pa.array(hit))
+        n_cut[some] += cut
+        some = some[hit]
+        changed[some] = sum(map(len, versions)) + np.arange(len(some))
+        versions.append(now)
+    at = np.where(changed < 0, np.arange(len(texts)), changed)
+    result = pc.take(pa.chunked_array(versions, pa.string()), pa.array(at)).combine_chunks()
+    result = result if isinstance(result, pa.Array) else pa.concat_arrays(result.chunks)
+    return pa.StructArray.from_arrays([result, pa.array(left - n_cut), pa.array(n_cut)], ["text", "n_words", "n_cut"])
+
+
 def cleaned(text: str | Column, tests: DataFrame, *, item: str = "item_id", phrase: str = "text", window: int = WINDOW) -> Column:
     """A text column without the spans that `passages` marks: the text left, its number of words,
     and the number of words cut.
@@ -165,23 +187,7 @@ def cleaned(text: str | Column, tests: DataFrame, *, item: str = "item_id", phra
     @F.arrow_udf(CLEANED)
     def clean(texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string())
-        left, n_cut, some = split(texts, ALPHANUMERIC).counts(), np.zeros(len(texts), np.int64), np.arange(len(texts))
-        now, changed, pieces = texts, np.full(len(texts), -1), [texts]
-        while len(some):
-            words = split(now, ALPHANUMERIC)
-            first, length, owner = _spans(held.value.mark(words)[0], words.rows)
-            if not len(first):
-                break
-            hit = np.unique(owner)
-            cut = np.bincount(owner, length, len(some)).astype(np.int64)
-            now = _cut(now, words.rows[owner] + first, length).take(pa.array(hit))
-            n_cut[some] += cut
-            some = some[hit]
-            changed[some] = sum(map(len, pieces)) + np.arange(len(some))
-            pieces.append(now)
-        at = np.where(changed < 0, np.arange(len(texts)), changed)
-        result = pc.take(pa.chunked_array(pieces, pa.string()), pa.array(at)).combine_chunks()
-        result = result if isinstance(result, pa.Array) else pa.concat_arrays(result.chunks)
-        return pa.StructArray.from_arrays([result, pa.array(left - n_cut), pa.array(n_cut)], ["text", "n_words", "n_cut"])
-
-    return clean(F.col(text) if isinstance(text, str) else text)
+        return pa.concat_arrays([_without(held.value, some) for _, some in pieces(texts)] or [_without(held.value, texts)])
+
+    # Spark evaluates a deterministic function anew for each filter on its result.
+    return clean.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
