@@ -43,5 +43,12 @@ def test_collocations(spark, rng, monkeypatch, budget):
     assert sorted(map(tuple, got.collect())) == sorted(plain(rows, 12, 40))
 
 
+def test_languages_that_are_words(spark):
+    """Codes of languages are words as well, and differ by capitals; each language counts its own words."""
+    rows = [("de", "en de es"), ("en", "de en es"), ("es", "en de en"), ("EN", "de en es"), (None, "und en de"), ("und", "und en de")] * 20
+    got = phrases.collocations(spark.createDataFrame(rows, "lang string, text string").coalesce(1), least=5, top=40)
+    assert sorted(map(tuple, got.collect())) == sorted(plain(rows, 5, 40))
+
+
 def test_no_texts(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
