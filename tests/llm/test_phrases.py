@@ -50,5 +50,19 @@ def test_languages_that_are_words(spark):
     assert sorted(map(tuple, got.collect())) == sorted(plain(rows, 5, 40))
 
 
+def test_equal_scores_at_the_end(spark):
+    """Of phrases that are as good as each other, the first by text come out, though only the best are spelled."""
+    rows = [("en", f"{a}x {b}y") for a, b in zip("hgfedcba", "stuvwxyz")] * 6 + [("en", "good one")] * 9
+    got = phrases.collocations(spark.createDataFrame(rows, "lang string, text string"), least=5, top=4)
+    assert sorted(map(tuple, got.collect())) == sorted(plain(rows, 5, 4))
+
+
+def test_phrase_tables_are_not_broadcast(spark):
+    """Joins of phrases are merged however small their files are; what is broadcast has one row for each language."""
+    rows = [("en", "good one and all"), ("de", "gut und gern")] * 9
+    plan = phrases.collocations(spark.createDataFrame(rows, "lang string, text string"), least=5)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_no_texts(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
