@@ -26,3 +26,15 @@ def test_feed_jobs_match_sql(spark, folder, name, job, sql):
     path = data_dir(folder)
     n = assert_same(job(spark, path), duck(path), sql)
     assert n > 0
+
+
+def test_quality_summary_bounds_what_a_task_collapses(spark, monkeypatch):
+    """The more rows the feeds have, the more tasks they are dealt over."""
+    from tidemark.operators import parse
+
+    monkeypatch.setattr(parse, "ARRIVALS_PER_TASK", 10)
+    rows = [("tally_lines", i // 2, line) for i, line in enumerate([x for x in ("k 1", "", "k", None) * 6 for _ in range(2)])]
+    summary = parse.line_quality_summary(spark.createDataFrame(rows, "source string, seq long, line string"))
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line and ", 5)" in line]
+    assert [tuple(r) for r in summary.collect()] == [("tally_lines", 48, 24, 6, 6, 6, 6)]
