@@ -134,3 +134,18 @@ def test_closed_windows_come_once_over_several_runs(spark):
 def test_closed_windows_of_one_batch_equal_the_sql(spark):
     folder = data_dir("sf0.001")
     assert assert_same(streams.closed_window_averages(spark, folder), duck(folder), streams.CLOSED_WINDOW_AVERAGES_SQL) > 0
+
+
+def test_open_wall_clock_session_makes_no_table():
+    """Most calls leave a session open; only one that closes has rows to hand on."""
+    from types import SimpleNamespace
+
+    import pandas as pd
+
+    from tidemark.streaming.wall_clock import _wall_clock_sessions
+
+    kept = []
+    state = SimpleNamespace(hasTimedOut=False, exists=False, getCurrentProcessingTimeMs=lambda: 7, update=kept.append, setTimeoutDuration=lambda ms: None)
+    amounts = [pd.DataFrame({"amount": pd.Series(part, dtype="int32")}) for part in ([2**31 - 1, 1], [5])]
+    assert list(_wall_clock_sessions(5000)(("k",), iter(amounts), state)) == []
+    assert kept == [(7, 7, 2**31 + 5, 3)]
