@@ -149,3 +149,19 @@ def test_open_wall_clock_session_makes_no_table():
     amounts = [pd.DataFrame({"amount": pd.Series(part, dtype="int32")}) for part in ([2**31 - 1, 1], [5])]
     assert list(_wall_clock_sessions(5000)(("k",), iter(amounts), state)) == []
     assert kept == [(7, 7, 2**31 + 5, 3)]
+
+
+def test_jobs_of_the_quarantine_run_beside_each_other(spark, monkeypatch):
+    """Each made-up job here waits until another one runs too."""
+    import threading
+
+    both = threading.Barrier(2, timeout=30)
+    bad = spark.createDataFrame([("feed", 1, "x", "missing_field")], "source string, seq long, line string, reason string")
+
+    def publish(spark, job, folder):
+        both.wait()
+        return None, bad.withColumn("line", F.lit(job.name))
+
+    monkeypatch.setattr(streams, "publish", publish)
+    rows = streams.quarantine_by_job(spark, "nowhere").collect()
+    assert len(rows) == 8 and {"running_sum_job": "running_sum", "session_sum_job": "arrival_sessions"}.items() <= {r.job: r.line for r in rows}.items()

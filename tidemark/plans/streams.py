@@ -7,6 +7,7 @@ job's result over everything that has arrived.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from tidemark.streaming.wall_clock import wall_clock_session_stream
 
 TIMED = ("timed_person_lines", "timed_salary_lines")
 PAY = ("person_lines", "salary_lines")
+#: Jobs that run beside each other where several are asked for.
+JOBS_AT_ONCE = 4
 
 
 def _left_join_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,5 +220,7 @@ def quarantine_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "group_sum_changelog_job": GROUP_SUM_CHANGELOG,
         "join_window_pair_sum_job": JOIN_WINDOW_PAIR_SUM,
     }
-    written = [publish(spark, job, data_dir)[1].select(F.lit(name).alias("job"), "*") for name, job in jobs.items()]
-    return reduce(DataFrame.union, written)
+    # The jobs share nothing, so one uses the cores that another leaves idle.
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        written = list(pool.map(lambda job: publish(spark, job, data_dir)[1], jobs.values()))
+    return reduce(DataFrame.union, [bad.select(F.lit(name).alias("job"), "*") for name, bad in zip(jobs, written)])
