@@ -36,5 +36,5 @@ def test_quality_summary_bounds_what_a_task_collapses(spark, monkeypatch):
     rows = [("tally_lines", i // 2, line) for i, line in enumerate([x for x in ("k 1", "", "k", None) * 6 for _ in range(2)])]
     summary = parse.line_quality_summary(spark.createDataFrame(rows, "source string, seq long, line string"))
     plan = summary._jdf.queryExecution().executedPlan().toString()
-    assert [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line and ", 5)" in line]
+    assert [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line and f", {spark.sparkContext.defaultParallelism + 4})" in line]
     assert [tuple(r) for r in summary.collect()] == [("tally_lines", 48, 24, 6, 6, 6, 6)]
