@@ -182,6 +182,16 @@ def test_pitman_yor_reads_the_whole_word_before(spark, rng, monkeypatch):
     assert sum(r.score for r in several) == pytest.approx(sum(r.score for r in rows), rel=0.01)
 
 
+def test_pitman_yor_keeps_each_context_of_a_shard_once():
+    """Contexts are most of what sweeps move and write, and many words share them."""
+    word, context = (x.ravel() for x in np.meshgrid(np.arange(50, dtype=np.uint64), np.arange(7, dtype=np.uint64) << np.uint64(40), indexing="ij"))
+    dishes = pitman_yor.Shard(word, context, np.ones(len(word), np.int64))
+    row = pitman_yor._state(0, dishes, dishes.alone(), np.zeros(len(word), np.float32), dishes.fit(dishes.alone())).to_pylist()[0]
+    assert len(pitman_yor.unpack(row["contexts"], np.uint64)) == 7 and "asked" not in row
+    again = pitman_yor._read(row)[0]
+    assert (again.word == word).all() and (again.context == context).all()
+
+
 def test_pitman_yor_probabilities_sum_to_one(rng):
     # Two of the words before share all their letters that count.
     letters = (0, 1, 65, 66, 66, 4095)
