@@ -1,7 +1,11 @@
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
+from tidemark.operators import ordered
 from tidemark.plans import joins as J
 from tidemark.plans import keyed as K
 
@@ -43,3 +47,15 @@ def test_many_small_blocks_give_the_same_result(spark, name, job, sql):
         assert_same(job(spark, path), duck(path), sql)
     finally:
         spark.conf.unset("spark.tidemark.rowsPerBlock")
+
+
+def test_rows_move_once_for_ordered_sums(spark):
+    """Null keys are a group like others, and the rows aren't shuffled again to meet what came before their block."""
+    rows = [(seq, key, "x") for seq, key in enumerate(["a", None, "b", None, "a", "a", None])]
+    table = spark.createDataFrame(rows, "seq long, key string, label string").withColumn("n", F.col("seq") + 1)
+    summed = ordered.running_sum(table, ["key"], ["seq"], "n", "total", ordered.Blocks(0, 2))
+    assert [r.total for r in summed.orderBy("seq").collect()] == [1, 2, 3, 6, 6, 12, 13]
+    assert summed.columns == ["seq", "key", "label", "n", "total"]
+    plan = summed._jdf.queryExecution().executedPlan().toString()
+    moved = re.findall(r"Exchange hashpartitioning\(([^)]*)\), (\w+)", plan)
+    assert [how for _, how in moved].count("REPARTITION_BY_COL") == 1 and len(moved) == 4, plan

@@ -115,7 +115,8 @@ def _take(spark: SparkSession, feeds: tuple[str, ...], step: Step, job_dir: str,
     if number <= log["batch"] or low is None:
         return
     folder = f"{job_dir}/stretches/{number:012d}-{uuid.uuid4().hex[:8]}"
-    lines, known = batch.distinct(), [s for s in log["stretches"] if s["until"] >= low]
+    # Copies meet by seq, and lines stay in its order: sums per key and stretch of time are then small before they move.
+    lines, known = batch.repartitionByRange("seq").distinct(), [s for s in log["stretches"] if s["until"] >= low]
     if known:
         lines = lines.join(_lines(spark, known).select("source", "seq"), ["source", "seq"], "left_anti").select(*ARRIVALS.names)
     seen = Observation()
