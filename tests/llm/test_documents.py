@@ -6,12 +6,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tidemark.llm import decontaminate, jaccard, mixing, pitman_yor, quality, tokens
+from tidemark.llm import decontaminate, jaccard, mixing, pitman_yor, quality, storage, tokens
 from tidemark.llm.components import components
 
 DOCS = "doc_id long, text string, lang string, source string, key string, part int, size string"
@@ -192,6 +193,27 @@ def test_pitman_yor_keeps_each_context_of_a_shard_once():
     assert (again.word == word).all() and (again.context == context).all()
 
 
+def test_pitman_yor_sends_each_context_of_a_message_once():
+    """A block's message to a shard names a context once, however many words follow it, and one message has the texts."""
+    texts = pa.array([" ".join(f"{a} {b}" for a in "pqr" for b in range(50)), None])
+    rows = pitman_yor.encode([1, 2], np.array([False, True]), texts, -3, 4).to_pylist()
+    known = 0
+    for row in rows:
+        word, context, count = pitman_yor._dishes(row)
+        assert len(pitman_yor.unpack(row["contexts"], np.uint64)) == len(np.unique(context)) <= len(word)
+        known += count.sum()
+    assert known == 301 and [len(r["texts"]) for r in rows if r["texts"]] == [1]
+
+
+def test_tables_written_apart(spark):
+    """One can be deleted without the other; a value without rows has an empty table."""
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "kind string, n int")
+    a, b, c = storage.written_apart(rows, "apart", "kind", "a", "b", "c")
+    assert c.columns == ["n"] and c.count() == 0
+    assert [r.n for r in sorted(storage.replaced(a, "apart", a).collect())] == [1, 3]
+    assert [r.n for r in b.collect()] == [2]
+
+
 def test_pitman_yor_probabilities_sum_to_one(rng):
     # Two of the words before share all their letters that count.
     letters = (0, 1, 65, 66, 66, 4095)
