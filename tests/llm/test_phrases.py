@@ -2,10 +2,13 @@
 
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tidemark.llm import phrases
+from tidemark.llm import phrases, sketches
 
 CAPITALS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -64,5 +67,17 @@ def test_phrase_tables_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_suffixes_end_where_triples_are_rare(rng):
+    """Every pair of these words is frequent and hardly any triple is: no suffix goes beyond its pair."""
+    words = [f"w{k}" for k in range(12)]
+    texts = pa.array([" ".join(rng.choices(words, k=3)) for _ in range(4000)])
+    batch = pa.record_batch([pa.array(["en"] * len(texts)), texts], ["lang", "text"])
+    codes, n = (np.concatenate([b.column(k).to_numpy() for b in phrases._count_prefixes(iter([batch]))]) for k in range(2))
+    frequent = np.zeros(sketches.SIZE, np.uint8)
+    sketches._mark(frequent, codes[n >= 20].view(np.uint64))
+    made = phrases._suffixes(SimpleNamespace(value=frequent), SimpleNamespace(value=np.zeros(0, np.uint64)), 1)(iter([batch]))
+    assert sum(b.num_rows for b in made) <= 12 + 12 * 12
+
+
 def test_no_texts(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
