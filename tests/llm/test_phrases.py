@@ -79,5 +79,25 @@ def test_suffixes_end_where_triples_are_rare(rng):
     assert sum(b.num_rows for b in made) <= 12 + 12 * 12
 
 
+def test_phrases_are_named_about_once(rng):
+    """However many tasks read texts with the same frequent words and pairs, few rows tell their words."""
+    words = [f"w{k}" for k in range(12)]
+    tasks = []
+    for _ in range(40):
+        texts = pa.array([". ".join(" ".join(rng.choices(words, k=2)) for _ in range(20)) for _ in range(200)])
+        tasks.append(pa.record_batch([pa.array(["en"] * len(texts)), texts], ["lang", "text"]))
+    counted = pa.Table.from_batches([b for t in tasks for b in phrases._count_prefixes(iter([t]))])
+    counted = counted.group_by("code").aggregate([("n", "sum"), *((c, "max") for c in counted.column_names[2:])])
+    codes, _, *levels = (counted[c].to_numpy() for c in counted.column_names)
+    frequent = np.zeros(sketches.SIZE, np.uint8)
+    sketches._mark(frequent, codes.view(np.uint64))
+    for level in levels:
+        sketches._mark(frequent, phrases._named(codes.view(np.uint64), level))
+    make = phrases._suffixes(SimpleNamespace(value=frequent), SimpleNamespace(value=np.zeros(0, np.uint64)), 1)
+    made = pa.Table.from_batches([b for t in tasks for b in make(iter([t]))])
+    named = {tuple(r[f"w{k}"] for k in range(2)) for r in made.to_pylist()}
+    assert len(named) == 1 + 12 + 12 * 12 and made.num_rows < 5 * len(named)
+
+
 def test_no_texts(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
