@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -205,6 +206,19 @@ def test_pitman_yor_sends_each_context_of_a_message_once():
     assert known == 301 and [len(r["texts"]) for r in rows if r["texts"]] == [1]
 
 
+def test_pitman_yor_gathers_a_shard_in_little_memory():
+    """A task holds few numbers for each pair of words while it puts a shard together."""
+    draw = np.random.default_rng(1)
+    texts = [pa.array([" ".join(map(str, draw.integers(0, 3000, 100_000)))]) for _ in range(4)]
+    group = pa.Table.from_batches([pitman_yor.encode([k], np.array([False]), t, k, 1) for k, t in enumerate(texts)])
+    tracemalloc.start()
+    row = pitman_yor._gather(group).to_pylist()[0]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pitman_yor._dishes(row)[2].sum() == 400_004
+    assert most < 110 * 400_004
+
+
 def test_tables_written_apart(spark):
     """One can be deleted without the other; a value without rows has an empty table."""
     rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "kind string, n int")
