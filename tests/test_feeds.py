@@ -38,3 +38,17 @@ def test_quality_summary_bounds_what_a_task_collapses(spark, monkeypatch):
     plan = summary._jdf.queryExecution().executedPlan().toString()
     assert [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line and f", {spark.sparkContext.defaultParallelism + 4})" in line]
     assert [tuple(r) for r in summary.collect()] == [("tally_lines", 48, 24, 6, 6, 6, 6)]
+
+
+def test_stored_lines_give_the_same_records_and_rejects(spark):
+    """Made-up lines, many of them malformed, under every format."""
+    from tidemark.functions.lines import FEED_FORMATS
+    from tidemark.operators import parse
+
+    lines = [None, "", " ", "  ", "5", "5 ", "5  ", "a b 1", " b -1", "1 2 +3 4 x", "1  3", "1 2 99999999999", "1 2 3.0", "1 2 3 ", "\t1 2 3", "1 x 7", "x 1 7 8"]
+    table = spark.createDataFrame(list(enumerate(lines * 2)), "seq long, line string")
+    for fmt in FEED_FORMATS.values():
+        for taken in (parse.records, parse.rejects):
+            rows, expected = taken(parse.typed_lines(table, fmt), fmt), taken(table, fmt)
+            assert rows.columns == expected.columns
+            assert sorted(map(repr, rows.collect())) == sorted(map(repr, expected.collect())) != []

@@ -75,3 +75,28 @@ def test_totals_that_changed(spark):
     feed.arrive((1, "1 5 0"), (2, "2 6 0"))
     _, state, _ = feed.arrive((3, "2 1 0"), (4, "3 0 0"))
     assert sorted(feed.parts[1]) == [(2, 7), (3, 0)] and sorted(map(tuple, state.collect())) == [(1, 5), (2, 7), (3, 0)]
+
+
+def test_a_step_reads_typed_lines_of_its_feeds(spark):
+    """Made-up persons and salaries: lines are parsed once, as they come in, and a feed is read without the other."""
+    folder, job_dir = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    feeds, seen = ("person_lines", "salary_lines"), {}
+    arrived = [[(1, "ann 1 30"), (1, "ann 1 30"), (3, None), (5, ""), (7, "ann 1")], [(2, "1 +7 rest"), (4, " "), (6, "1 99999999999")]]
+    for feed, lines in zip(feeds, arrived):
+        rows = spark.createDataFrame(lines, "seq long, line string").selectExpr("seq", "timestamp_seconds(seq) AS arrival_ts", "line")
+        rows.write.parquet(feed_path(folder, feed))
+
+    def step(past, records):
+        for feed, rows in records.items():
+            assert "split(" not in rows._jdf.queryExecution().optimizedPlan().toString()
+            assert rows.inputFiles() and all(f"/{feed}/" in file for file in rows.inputFiles())
+            seen[feed] = [tuple(r) for r in rows.drop("arrival_ts").collect()]
+        return steps.left_join_pair_sum(past, records)
+
+    stretches.advance(spark, feeds, step, folder, job_dir)
+    assert seen == {"person_lines": [(1, "ann", 1, 30)], "salary_lines": [(2, 1, 7)]}
+    bad = stretches.read_result(spark, feeds, step, job_dir)[2]
+    assert sorted(map(tuple, bad.collect())) == [
+        ("person_lines", 3, None, "null"), ("person_lines", 7, "ann 1", "missing_field"),
+        ("salary_lines", 4, " ", "missing_field"), ("salary_lines", 6, "1 99999999999", "out_of_range"),
+    ]

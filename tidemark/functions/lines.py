quarantine_by_job: streaming jobs parse a line once, when it comes in

Symptom: Each streaming job stored raw lines and parsed them again for every pass over them, four or five times a run. Jobs with two feeds also read both feeds to get the records of one.
Evidence: On 0.12 GB of feeds quarantine_by_job took 286 CPU seconds, read 60.2 million rows and used 0.71 GB of disk. The slowest stages were scans that split lines.
Fix: Lines are parsed as they are stored, each feed in a folder of its own; steps and the quarantine read typed columns from there. The first batch of a job no longer scans its input for the lowest seq, which only later batches need. The stored layout is new, so jobs start over from their feeds once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3237 -> 1643 s, shuffle 5.57 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 11.42 -> 7.94 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 10654 -> 6484 s, shuffle 34.33 -> 33.34 GB, spill 0.00 -> 0.00 GB, read 67.70 -> 47.40 GB, longest task 22 -> 41 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2722 -> 1560 s, shuffle 5.57 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 11.39 -> 7.94 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -85,15 +85,16 @@ def token(line: Column, index: int) -> Column:
     return F.get(tokens(line), index)
 
 
-def failure_reason(line: Column, fmt: LineFormat) -> Column:
+def failure_reason(line: Column, fmt: LineFormat, parts: Column | None = None, present: Column | None = None) -> Column:
     """Why a non-empty line is not a valid record of ``fmt``; null if valid.
 
-    Fields are checked in line order and the first failing one decides.
+    Fields are checked in line order and the first failing one decides.  Columns that hold the line's
+    tokens and their number already can be given as ``parts`` and ``present``.
     """
-    present = present_token_count(line)
+    present = present_token_count(line) if present is None else present
     reason = None
     for index, (_, kind) in enumerate(fmt.fields):
-        tok = token(line, index)
+        tok = token(line, index) if parts is None else F.get(parts, index)
         checks = [(present <= index, "missing_field")]
         if kind != STRING:
             checks.append((~tok.rlike(INTEGER_PATTERN), "not_integer"))
@@ -113,10 +114,10 @@ def outcome(line: Column, reason: Column) -> Column:
     )
 
 
-def typed_fields(line: Column, fmt: LineFormat) -> list[Column]:
-    """The format's fields as typed columns (meaningful for valid lines)."""
+def typed_fields(line: Column, fmt: LineFormat, parts: Column | None = None) -> list[Column]:
+    """The format's fields as typed columns (meaningful for valid lines); ``parts`` as in ``failure_reason``."""
     cols = []
     for index, (name, kind) in enumerate(fmt.fields):
-        tok = token(line, index)
+        tok = token(line, index) if parts is None else F.get(parts, index)
         cols.append((tok if kind == STRING else tok.try_cast(kind)).alias(name))
     return cols

@@ -30,19 +30,41 @@ def classify(df: DataFrame, fmt: LineFormat, line_col: str = "line") -> DataFram
     )
 
 
+def typed_lines(df: DataFrame, fmt: LineFormat) -> DataFrame:
+    """``classify`` for lines that are stored and read again: valid ones have only their typed fields, and
+    others only their line and reason.  ``records`` and ``rejects`` take such rows as they are."""
+    line, parts, valid = F.col("line"), F.col("_parts"), F.col("outcome") == L.OUTCOME_VALID
+    # One step after the other, so that each line is split and judged once.
+    split = df.withColumns({"_parts": L.tokens(line), "_present": L.present_token_count(line)})
+    reason = F.when(line != "", L.failure_reason(line, fmt, parts, F.col("_present")))
+    judged = split.withColumn("reason", F.when(line.isNull(), F.lit("null")).otherwise(reason))
+    judged = judged.withColumn("outcome", L.outcome(line, F.col("reason")))
+    return judged.select(
+        *[c for c in df.columns if c != "line"],
+        F.when(~valid, line).alias("line"),
+        "outcome",
+        "reason",
+        *[F.when(valid, value).alias(name) for name, value in zip(fmt.field_names, L.typed_fields(line, fmt, parts))],
+    )
+
+
+def _classified(df: DataFrame, fmt: LineFormat) -> DataFrame:
+    return df if "outcome" in df.columns else classify(df, fmt)
+
+
 def records(df: DataFrame, fmt: LineFormat, *extra: str, distinct: bool = True) -> DataFrame:
     """Valid records of ``fmt``: ``seq``, any ``extra`` columns, then the fields.
 
     With ``distinct`` (the default) a redelivered arrival yields one record.
     """
-    out = classify(df, fmt).where(F.col("outcome") == L.OUTCOME_VALID)
+    out = _classified(df, fmt).where(F.col("outcome") == L.OUTCOME_VALID)
     out = out.select("seq", *extra, *fmt.field_names)
     return arrivals(out) if distinct else out
 
 
 def rejects(df: DataFrame, fmt: LineFormat, distinct: bool = True) -> DataFrame:
     """Null and malformed lines with the reason they fail (empty lines are no record)."""
-    out = classify(df, fmt).where(F.col("outcome").isin(L.OUTCOME_NULL, L.OUTCOME_MALFORMED))
+    out = _classified(df, fmt).where(F.col("outcome").isin(L.OUTCOME_NULL, L.OUTCOME_MALFORMED))
     out = out.select("seq", "line", "reason")
     return arrivals(out) if distinct else out
 

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Raise this when a job can no longer resume from what an earlier version stored.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -1,7 +1,8 @@
 """Results that grow with the feed: each run works on the lines that are new, and on what they change.
 
-Arrivals are kept in **stretches** of consecutive ``seq``.  A stretch has its lines, the result
-rows that they give, and the state after them: running totals, say, or windows still open.
+Arrivals are kept in **stretches** of consecutive ``seq``.  A stretch has its lines, parsed once as
+they come in and stored by feed, the result rows that they give, and the state after them:
+running totals, say, or windows still open.
 A batch of later lines makes a new stretch, which needs only the state before it.  Lines
 older than some stretches go into the one they belong to, and from there on results and
 states are made anew: what was published of these stretches is replaced, nothing else.
@@ -85,15 +86,19 @@ def stored(rows: DataFrame, path: str) -> dict:
     return {"path": path, "schema": rows.schema.jsonValue()}
 
 
-def _lines(spark: SparkSession, stretches: list[dict]) -> DataFrame:
-    """The lines of stretches that follow each other; a file may hold lines of several."""
-    paths = sorted({path for s in stretches for path in s["arrivals"]})
-    return spark.read.schema(ARRIVALS).parquet(*paths).where(F.col("seq").between(stretches[0]["since"], stretches[-1]["until"]))
+def _typed(lines: DataFrame, feed: str) -> DataFrame:
+    return parse.typed_lines(lines.select(*LINE_SCHEMA.names), FEED_FORMATS[feed])
+
+
+def _lines(spark: SparkSession, stretches: list[dict], feed: str) -> DataFrame:
+    """The feed's typed lines in stretches that follow each other; a file may hold lines of several."""
+    paths = sorted({f"{folder}/{feed}" for s in stretches for folder in s["arrivals"]})
+    schema = _typed(spark.createDataFrame([], LINE_SCHEMA), feed).schema
+    return spark.read.schema(schema).parquet(*paths).where(F.col("seq").between(stretches[0]["since"], stretches[-1]["until"]))
 
 
 def _records(lines: DataFrame, feed: str) -> DataFrame:
-    own = lines.where(F.col("source") == feed)
-    return parse.records(own, FEED_FORMATS[feed], "arrival_ts", distinct=False)
+    return parse.records(lines, FEED_FORMATS[feed], "arrival_ts", distinct=False)
 
 
 def _made(spark: SparkSession, feeds: tuple[str, ...], step: Step, stretch: dict, before: list[dict], folder: str) -> dict:
@@ -101,9 +106,8 @@ def _made(spark: SparkSession, feeds: tuple[str, ...], step: Step, stretch: dict
     past = Past(folder)
     if before:
         last = before[-1]
-        past = Past(folder, last["until"], stored_table(spark, last["state"]), last["marks"], lambda feed: _records(_lines(spark, before), feed))
-    lines = _lines(spark, [stretch])
-    result, state, marks = step(past, {feed: _records(lines, feed) for feed in feeds})
+        past = Past(folder, last["until"], stored_table(spark, last["state"]), last["marks"], lambda feed: _records(_lines(spark, before, feed), feed))
+    result, state, marks = step(past, {feed: _records(_lines(spark, [stretch], feed), feed) for feed in feeds})
     name = f"{folder}/{uuid.uuid4().hex}"
     return stretch | {"result": stored(result, f"{name}-result"), "state": stored(state, f"{name}-state"), "marks": marks}
 
@@ -111,19 +115,26 @@ def _made(spark: SparkSession, feeds: tuple[str, ...], step: Step, stretch: dict
 def _take(spark: SparkSession, feeds: tuple[str, ...], step: Step, job_dir: str, batch: DataFrame, number: int) -> None:
     """Add a batch of lines, some of which may have been here before."""
     log = newest_entry(spark, job_dir)
-    low = batch.agg(F.min("seq")).first()[0]
-    if number <= log["batch"] or low is None:
+    if number <= log["batch"]:
         return
     folder = f"{job_dir}/stretches/{number:012d}-{uuid.uuid4().hex[:8]}"
-    # Copies meet by seq, and lines stay in its order: sums per key and stretch of time are then small before they move.
-    lines, known = batch.repartitionByRange("seq").distinct(), [s for s in log["stretches"] if s["until"] >= low]
-    if known:
-        lines = lines.join(_lines(spark, known).select("source", "seq"), ["source", "seq"], "left_anti").select(*ARRIVALS.names)
-    seen = Observation()
-    arrived = write_table(lines.observe(seen, F.min("seq").alias("low"), F.max("seq").alias("high"), F.count("*").alias("n")), f"{folder}/arrivals")
-    if not seen.get["n"]:
+    known = []
+    if log["stretches"]:
+        low = batch.agg(F.min("seq")).first()[0]
+        known = [s for s in log["stretches"] if low is not None and s["until"] >= low]
+    arrived, ends = {}, []
+    for feed in feeds:
+        # Copies meet by seq, and lines stay in its order: sums per key and stretch of time are then small before they move.
+        lines = batch.where(F.col("source") == feed).repartitionByRange("seq").distinct()
+        if known:
+            lines = lines.join(_lines(spark, known, feed).select("seq"), "seq", "left_anti")
+        seen = Observation()
+        lines = lines.observe(seen, F.min("seq").alias("low"), F.max("seq").alias("high"))
+        arrived[feed] = write_table(_typed(lines, feed), f"{folder}/arrivals/{feed}")
+        ends += [seq for seq in (seen.get["low"], seen.get["high"]) if seq is not None]
+    if not ends:
         return
-    low, high = seen.get["low"], seen.get["high"]
+    low, high = min(ends), max(ends)
     done = [s for s in log["stretches"] if s["until"] < low]
     later = log["stretches"][len(done) :]
     # Lines from before a stretch are one of their own, as are those after the last; others join the stretch they fall into.
@@ -140,7 +151,7 @@ def _take(spark: SparkSession, feeds: tuple[str, ...], step: Step, job_dir: str,
         if stretch["since"] <= high and stretch["until"] >= low:
             stretch["arrivals"] = [*stretch["arrivals"], f"{folder}/arrivals"]
         done.append(_made(spark, feeds, step, stretch, done, folder))
-    bad = [parse.rejects(arrived.where(F.col("source") == feed), FEED_FORMATS[feed], distinct=False).withColumn("source", F.lit(feed)) for feed in feeds]
+    bad = [parse.rejects(arrived[feed], FEED_FORMATS[feed], distinct=False).withColumn("source", F.lit(feed)) for feed in feeds]
     rejected = stored(reduce(DataFrame.unionByName, bad).select("source", "seq", "line", "reason"), f"{folder}/quarantine")
     commit_entry(spark, job_dir, {"batch": number, "stretches": done, "quarantine": [*log["quarantine"], rejected]})
 
@@ -157,7 +168,7 @@ def read_result(spark: SparkSession, feeds: tuple[str, ...], step: Step, job_dir
     log = newest_entry(spark, job_dir)
     if not log["stretches"]:
         nothing = spark.createDataFrame([], ARRIVALS)
-        result, state, _ = step(Past(f"{job_dir}/empty"), {feed: _records(nothing, feed) for feed in feeds})
+        result, state, _ = step(Past(f"{job_dir}/empty"), {feed: _records(_typed(nothing, feed), feed) for feed in feeds})
         return result, state, nothing.select("source", "seq", "line", F.lit("").alias("reason"))
     whole = lambda parts: spark.read.schema(StructType.fromJson(parts[0]["schema"])).parquet(*(p["path"] for p in parts))
     return whole([s["result"] for s in log["stretches"]]), stored_table(spark, log["stretches"][-1]["state"]), whole(log["quarantine"])
