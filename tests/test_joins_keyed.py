@@ -59,3 +59,25 @@ def test_rows_move_once_for_ordered_sums(spark):
     plan = summed._jdf.queryExecution().executedPlan().toString()
     moved = re.findall(r"Exchange hashpartitioning\(([^)]*)\), (\w+)", plan)
     assert [how for _, how in moved].count("REPARTITION_BY_COL") == 1 and len(moved) == 4, plan
+
+
+def test_only_large_keys_are_split_into_blocks(spark):
+    """Small keys stay in one place and carry nothing; null keys are large here, and rows without a place come first."""
+    keys = [None if n % 2 else f"k{n % 14}" for n in range(400)]
+    rows = [(None if n == 6 else n, key, n) for n, key in enumerate(keys)]
+    table = spark.createDataFrame(rows, "seq long, key string, n int")
+    blocks = ordered.plan_blocks(table, rows_per_block=1000, keys=["key"])
+    assert len(blocks.large) == 1 and ordered.plan_blocks(table).large is None
+    blocks = ordered.Blocks(0, 50, blocks.large)
+    placed = ordered._blocked(table, ["key"], blocks, "seq").groupBy("key").agg(F.countDistinct("_block").alias("n"))
+    assert {r.key: r.n for r in placed.collect()} == {None: 8} | {f"k{n}": 1 for n in range(0, 14, 2)}
+    totals, expected = {}, []
+    for seq, key, n in sorted(rows, key=lambda r: (r[0] is not None, r[0])):
+        totals[key] = totals.get(key, 0) + n
+        expected.append((seq, key, n, totals[key]))
+    for plan in (blocks, ordered.Blocks(0, 50, ()), ordered.Blocks(0, 50)):
+        for dedupe in (False, True):
+            summed = ordered.running_sum(table.union(table) if dedupe else table, ["key"], ["seq"], "n", "total", plan, dedupe=dedupe)
+            assert sorted(map(repr, map(tuple, summed.collect()))) == sorted(map(repr, expected))
+            if plan.large == ():
+                assert summed.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

running_sum_job: split only large keys into blocks of arrivals

Symptom: The job's cost grew faster than its feed. Every key was split by blocks of about a million arrivals, and the table of what each block takes over from the one before had a row for each key and block.
Evidence: That table had 88,997 rows for 1.9 million lines and 2.2 million rows for 19 million lines. On the larger feed it was shuffled three times, 117 of 830 MB, and then joined to all rows.
Fix: The pass that plans the blocks also estimates which keys are large (approx_top_k). Only these are split; a small key stays in one place and takes nothing over. A key with a tenth of the lines is spread as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 826 -> 471 s, shuffle 1.27 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.00 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3496 -> 1486 s, shuffle 7.95 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 18.88 -> 12.14 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 933 -> 438 s, shuffle 1.27 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.00 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -20,6 +20,10 @@ Block boundaries are equal-width ranges of the ordering column, planned from
 its minimum, maximum and count (``plan_blocks``) so a block holds about
 ``rows_per_block`` rows when the column is spread evenly, as arrival positions
 are.  Results never depend on the plan: only the parallelism does.
+
+Most keys are small, and splitting them too would give the block table nearly as many rows as
+there are, the more blocks the more rows.  A plan that knows the keys (``plan_blocks`` with
+``keys``) splits only large ones; a small key stays in one place and needs nothing carried to it.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ from pyspark.sql import functions as F
 
 ROWS_PER_BLOCK = 1 << 20
 MAX_BLOCKS = 1 << 16
+#: With planned keys, only those with more than this part of a block's rows are split, and so many at most.
+SMALL_KEY, LARGE_KEYS = 1 / 16, 4096
 
 # Session settings that override the defaults above (for example to test many
 # small blocks, or to size blocks for a cluster's executors).
@@ -45,32 +51,46 @@ BLOCK = "_block"
 
 @dataclass(frozen=True)
 class Blocks:
-    """Equal-width ranges of an ordering column: block = (value - origin) div width."""
+    """Equal-width ranges of an ordering column: block = (value - origin) div width.
+    ``large`` has the hashes of the keys to split, None for all."""
 
     origin: int
     width: int
+    large: tuple[int, ...] | None = None
 
     def of(self, col: str) -> Column:
         return F.expr(f"(`{col}` - ({self.origin})) div {self.width}")
 
+    def splits(self, keys: list[str]) -> Column:
+        return F.lit(True) if self.large is None or not keys else F.xxhash64(*keys).isin(*self.large)
+
 
 def plan_blocks(
-    df: DataFrame, order_col: str = "seq", rows_per_block: int | None = None, max_blocks: int | None = None
+    df: DataFrame,
+    order_col: str = "seq",
+    rows_per_block: int | None = None,
+    max_blocks: int | None = None,
+    keys: list[str] | None = None,
 ) -> Blocks:
     """Plan blocks of ``order_col`` from one small aggregate over ``df``.
 
     Pass the cheapest frame that spans the same values (for example the raw
-    feed's ``seq`` column rather than parsed, deduplicated records).
+    feed's ``seq`` column rather than parsed, deduplicated records).  With ``keys``, the same
+    aggregate estimates which of them are large, and only those are split.
     """
     conf = df.sparkSession.conf
     rows_per_block = rows_per_block or int(conf.get(ROWS_PER_BLOCK_CONF, str(ROWS_PER_BLOCK)))
     max_blocks = max_blocks or int(conf.get(MAX_BLOCKS_CONF, str(MAX_BLOCKS)))
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    stats = [F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")]
+    if keys:
+        stats.append(F.expr(f"approx_top_k(xxhash64({', '.join(f'`{key}`' for key in keys)}), {LARGE_KEYS}, {LARGE_KEYS})").alias("top"))
+    row = df.agg(*stats).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
         return Blocks(0, 1)
     n_blocks = min(max_blocks, max(1, math.ceil(row["n"] / rows_per_block)))
     width = max(1, math.ceil((row["hi"] - row["lo"] + 1) / n_blocks))
-    return Blocks(int(row["lo"]), int(width))
+    large = tuple(key["item"] for key in row["top"] if key["count"] > rows_per_block * SMALL_KEY) if keys else None
+    return Blocks(int(row["lo"]), int(width), large)
 
 
 def _place(keys: list[str]) -> list[str]:
@@ -82,7 +102,7 @@ def _blocked(df: DataFrame, keys: list[str], blocks: Blocks, block_col: str) ->
     combined map-side before the shuffle: where a task reads rows that came after each
     other, about one partial row per (key, block) moves."""
     # Rows without a place in the order come first.
-    rows = df.withColumn(BLOCK, F.coalesce(blocks.of(block_col), F.lit(-(2**63))))
+    rows = df.withColumn(BLOCK, F.coalesce(F.when(blocks.splits(keys), blocks.of(block_col)), F.lit(-(2**63))))
     return rows.withColumn(GROUP, F.struct(*keys)) if keys else rows
 
 
@@ -94,7 +114,9 @@ def _clustered_rows(df: DataFrame, keys: list[str], blocks: Blocks, block_col: s
     ``dedupe``, identical redelivered rows are dropped inside the same
     exchange: copies share every column, hence their (key, block) partition.
     """
-    rows = _blocked(df, keys, blocks, block_col).drop(*keys).repartition(*_place(keys))
+    # Where no key is split, the block is the same for all rows, and windows ask for the group alone.
+    place = [GROUP] if keys and blocks.large == () else _place(keys)
+    rows = _blocked(df, keys, blocks, block_col).drop(*keys).repartition(*place)
     rows = rows.distinct() if dedupe else rows
     return rows.select(*[F.col(GROUP)[c].alias(c) if c in keys else F.col(c) for c in df.columns], *_place(keys))
 
@@ -127,7 +149,7 @@ def running_sums(
     rows = _clustered_rows(df, keys, blocks, block_col, dedupe)
     # Copies count once, so their sums can only be made after they have met.
     summed = rows if dedupe else _blocked(df, keys, blocks, block_col)
-    per_block = summed.groupBy(*_place(keys)).agg(
+    per_block = summed.where(blocks.splits(keys)).groupBy(*_place(keys)).agg(
         *[F.sum(F.col(value).cast("bigint")).alias(f"_block_{out}") for out, value in sums.items()]
     )
     before = _block_window(keys).rowsBetween(Window.unboundedPreceding, -1)

@@ -39,7 +39,7 @@ def _new(past: Past, rows: DataFrame, seq: str = "seq") -> DataFrame:
 def running_sum(past: Past, records: dict[str, DataFrame]) -> Outcome:
     """State: each key's total."""
     rows = _after_totals(past, records["amount_lines"].select("seq", "key", "label", "amount"), "key", "amount")
-    totals = keyed.running_total(rows, "key", "amount", plan_blocks(rows))
+    totals = keyed.running_total(rows, "key", "amount", plan_blocks(rows, keys=["key"]))
     result = _new(past, totals).select("seq", "key", "label", F.col("amount").cast("int").alias("amount"), "total")
     return result, changelog.group_sum(rows, "key", "amount"), {}
 
